@@ -13,18 +13,25 @@ Jobs that persist data write under the shared folder named by the session's
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.plans import analytics, arrivals, estimates, learning, network, quality, reports, warehouse
+from skyledger.plans import customers as cust
 from skyledger.plans import history as hist
-from skyledger.plans import reports, warehouse
-from skyledger.sources.catalog import SOURCE_TABLES, read_source, read_sources, source_path
+from skyledger.sources import staging
+from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path, source_schema
 from skyledger.sources.staging import mirror_sources
-from skyledger.sources.tables import latest_entry, materialize, publish, table_path
+from skyledger.sources.tables import latest_entry, materialize, publish, read_published, table_path
 from skyledger.sources.workspace import job_root
+from skyledger.streaming import jobs as streams
+
+FIRST_MERGE_TIME = _dt.datetime(2019, 7, 1)  # the first customer extract applied by the merge job
+AS_OF_REPORT_TIME = _dt.datetime(2022, 1, 1)  # the point in time reconstructed by the as-of job
 
 
 # --------------------------------------------------------------------------- helpers
@@ -218,3 +225,271 @@ def monthly_hotel_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_history_first10(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_history_first(warehouse_tables(spark, source_dir)["dim_customer"], 10)
+
+
+# --------------------------------------------------------------------------- customer history
+
+
+def scd2_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First snapshot of the customers; written only if this history does not exist yet."""
+    root = job_root(spark, source_dir, "history_first_load")
+    customers = read_source(spark, source_dir, "customers")
+    return hist.apply_batches(spark, root, [(hist.FIRST_LOAD_TIME, customers)])
+
+
+def scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first snapshot followed by the extract taken at 2019-07-01."""
+    root = job_root(spark, source_dir, "history_first_merge")
+    customers = read_source(spark, source_dir, "customers")
+    extracts = read_source(spark, source_dir, "customer_extracts")
+    batch = extracts.filter(F.col("extracted_at") == F.lit(FIRST_MERGE_TIME).cast("timestamp_ntz"))
+    return hist.apply_batches(
+        spark, root, [(hist.FIRST_LOAD_TIME, customers), (FIRST_MERGE_TIME, batch.select(*CUSTOMER_COLUMNS))]
+    )
+
+
+def customer_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_history_table(spark, source_dir)
+
+
+def customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.customers_as_of(warehouse_tables(spark, source_dir)["dim_customer"], AS_OF_REPORT_TIME)
+
+
+def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.customer_change_log(customer_history_table(spark, source_dir))
+
+
+def point_in_time_flight_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    flights = read_source(spark, source_dir, "flight_bookings")
+    return cust.point_in_time_customer(flights, warehouse_tables(spark, source_dir)["dim_customer"])
+
+
+def customer_versions_per_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ("customers", "customer_extracts"))
+    return cust.versions_per_batch(hist.batches_table(src["customers"], src["customer_extracts"]))
+
+
+# --------------------------------------------------------------------------- staging
+
+
+def extract_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "flight_bookings")
+
+
+def discover_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.discover_schema(spark, source_dir)
+
+
+def create_staging_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create missing staging tables and list every staging column."""
+    root = job_root(spark, source_dir, "staging")
+    rows_ = []
+    for name in SOURCE_TABLES:
+        schema = staging.create_staging_table(spark, root, name, source_schema(name))
+        rows_ += [r[:4] for r in staging.schema_rows(name, schema)]
+    return spark.createDataFrame(rows_, "table_name STRING, column_position INT, column_name STRING, data_type STRING")
+
+
+def truncate_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, _ = staging.load_source(spark, source_dir, job_root(spark, source_dir, "staging"), "flight_bookings")
+    return table
+
+
+def mirror_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, report = mirror_sources(spark, source_dir, job_root(spark, source_dir, "staging"))
+    return report
+
+
+# --------------------------------------------------------------------------- data quality
+
+
+def booking_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine flight rows with missing or dangling references into their own table."""
+    src = read_sources(spark, source_dir)
+    customer_ids = src["customers"].select("customer_id").unionByName(src["customer_extracts"].select("customer_id"))
+    orphans = quality.orphan_flights(
+        src["flight_bookings"], customer_ids, src["airlines"], src["aircrafts"], src["airports"]
+    )
+    return _model(spark, source_dir, "quarantined_flight_bookings", orphans)
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_tables(read_sources(spark, source_dir))
+
+
+def duplicate_seat_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_seats(read_source(spark, source_dir, "flight_bookings"))
+
+
+def upsert_flight_seats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the flight rows into the seat table: one current row per seat key."""
+    root = job_root(spark, source_dir, "seats")
+    incoming = read_source(spark, source_dir, "flight_bookings")
+    current = read_published(spark, root, "flight_seats")
+    merged_input = incoming if current is None else current.unionByName(incoming)
+    version = publish(spark, root, {"flight_seats": quality.latest_seat_rows(merged_input)})
+    return spark.read.parquet(table_path(root, "flight_seats", version))
+
+
+# --------------------------------------------------------------------------- analytics over sources
+
+
+def _flights(spark, source_dir):
+    return read_source(spark, source_dir, "flight_bookings")
+
+
+def _stays(spark, source_dir):
+    return read_source(spark, source_dir, "hotel_bookings")
+
+
+def bookings_made_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.bookings_made_per_day(_flights(spark, source_dir), _stays(spark, source_dir))
+
+
+def booking_lead_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.booking_lead_time_stats(_flights(spark, source_dir))
+
+
+def seat_fill_per_flight(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.seat_fill_per_flight(_flights(spark, source_dir))
+
+
+def class_mix_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.class_mix_by_airline(_flights(spark, source_dir))
+
+
+def airline_monthly_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.airline_monthly_market_share(_flights(spark, source_dir))
+
+
+def price_percentiles_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_percentiles_by_class(_flights(spark, source_dir))
+
+
+def route_distance_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.route_distance_price(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def route_monthly_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.route_monthly_price_trend(_flights(spark, source_dir))
+
+
+def airport_monthly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.airport_monthly_traffic(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def trip_packages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.trip_packages(_flights(spark, source_dir), _stays(spark, source_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_value(_flights(spark, source_dir), _stays(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_flights(spark, source_dir))
+
+
+def customer_rebooking_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_rebooking_gaps(_flights(spark, source_dir))
+
+
+def customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = warehouse_tables(spark, source_dir)["dim_customer"]
+    return analytics.customer_demographics(_flights(spark, source_dir), warehouse.current_customers(dim))
+
+
+def hotel_nightly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hotel_nightly_occupancy(_stays(spark, source_dir))
+
+
+# --------------------------------------------------------------------------- analytics over the warehouse
+
+
+def top_airlines_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_airlines_per_month(monthly_ticket_price_by_airline(spark, source_dir))
+
+
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse_tables(spark, source_dir)
+    return analytics.revenue_rollup(reports.daily_booking_volumes(w["fct_daily_bookings"], w["dim_date"]), w["dim_date"])
+
+
+def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_revenue_running_total(daily_booking_volumes(spark, source_dir))
+
+
+def weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse_tables(spark, source_dir)
+    daily = reports.daily_booking_volumes(w["fct_daily_bookings"], w["dim_date"])
+    return analytics.weekend_vs_weekday(daily, w["dim_date"])
+
+
+def stay_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stay_length_histogram(warehouse_tables(spark, source_dir)["fct_hotel_bookings"])
+
+
+def export_partitioned_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the flight fact partitioned by departure year and month; rows per written partition."""
+    fact = warehouse_tables(spark, source_dir)["fct_flight_bookings"]
+    key = F.col("departure_date_key")
+    parted = fact.withColumn("year", F.floor(key / 10000).cast("int")).withColumn(
+        "month", (F.floor(key / 100) % 100).cast("int")
+    )
+    root = job_root(spark, source_dir, "exports")
+    version = publish(spark, root, {"fct_flight_bookings": parted}, partition_by={"fct_flight_bookings": ["year", "month"]})
+    back = spark.read.parquet(table_path(root, "fct_flight_bookings", version))
+    return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
+# --------------------------------------------------------------------------- estimates, samples, network, models
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_per_month(_flights(spark, source_dir))
+
+
+def approx_price_quantiles_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_price_quantiles_by_class(_flights(spark, source_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.heavy_routes(_flights(spark, source_dir))
+
+
+def stratified_booking_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.stratified_booking_sample(_flights(spark, source_dir))
+
+
+def route_connected_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.route_connected_components(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def airport_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.airport_hop_distance(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def airport_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.airport_pagerank(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def ticket_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.ticket_price_model(_flights(spark, source_dir))
+
+
+def booking_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.forecast_daily_seats(_flights(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.customer_segments(
+        _flights(spark, source_dir), _stays(spark, source_dir), read_source(spark, source_dir, "customers")
+    )
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booking rows that arrived more than a day behind the arrival clock, per arrival day."""
+    return arrivals.late_arrivals(_flights(spark, source_dir), _stays(spark, source_dir))

@@ -115,11 +115,11 @@ def pagerank(
     n = ids.count()
     if n == 0:
         return ids.select(F.col("id").alias(node), F.lit(None).cast("double").alias("rank"))
-    w = weighted_edges.select("src", "dst", F.col("w").cast("double").alias("w"))
-    out_weight = w.groupBy("src").agg(F.sum("w").alias("W"))
+    weights = weighted_edges.select("src", "dst", F.col("w").cast("double").alias("weight"))
+    out_weight = weights.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     probs = (
-        w.join(out_weight, "src")
-        .select(F.col("src").alias("u"), F.col("dst").alias("v"), (F.col("w") / F.col("W")).alias("p"))
+        weights.join(out_weight, "src")
+        .select(F.col("src").alias("u"), F.col("dst").alias("v"), (F.col("weight") / F.col("out_weight")).alias("p"))
         .checkpoint(eager=True)
     )
     base = (1.0 - damping) / n
