@@ -96,9 +96,10 @@ def pagerank(
     weighted_edges: DataFrame,
     node: str = "id",
     damping: float = 0.85,
-    tol: float = 1e-11,
+    tol: float = 1e-8,
     block: int = 10,
     max_blocks: int = 100,
+    edges_per_task: int = 500_000,
 ) -> DataFrame:
     """PageRank with uniform teleport and uniform redistribution of dangling mass.
 
@@ -107,28 +108,37 @@ def pagerank(
     ranks are x scaled to sum to 1.  This form needs no global sum per
     iteration, so ``block`` iterations are chained in one plan before each
     checkpoint.  Stops when the largest relative change in a block's last
-    iteration is below ``tol``.  ``weighted_edges`` has ``src``, ``dst``, ``w``.
+    iteration is below ``tol``; the remaining error is then about
+    d / (1 - d) times that change.  ``weighted_edges`` has ``src``, ``dst``, ``w``.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    ids = nodes.select(F.col(node).alias("id")).distinct().checkpoint(eager=True)
+    weights = weighted_edges.select("src", "dst", F.col("w").cast("double").alias("weight")).checkpoint(eager=True)
+    # Partitions sized to the edge count: a small graph iterates in few tasks.
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), weights.count() // edges_per_task + 1))
+    # Nodes and transition probabilities are hash-partitioned once on the
+    # node id; each iteration then joins without moving them and shuffles
+    # only the per-node sums.
+    ids = nodes.select(F.col(node).alias("id")).distinct().repartition(parts, "id").checkpoint(eager=True)
     n = ids.count()
     if n == 0:
         return ids.select(F.col("id").alias(node), F.lit(None).cast("double").alias("rank"))
-    weights = weighted_edges.select("src", "dst", F.col("w").cast("double").alias("weight"))
     out_weight = weights.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     probs = (
         weights.join(out_weight, "src")
-        .select(F.col("src").alias("u"), F.col("dst").alias("v"), (F.col("weight") / F.col("out_weight")).alias("p"))
+        .select(F.col("src").alias("id"), F.col("dst").alias("v"), (F.col("weight") / F.col("out_weight")).alias("p"))
+        .repartition(parts, "id")
         .checkpoint(eager=True)
     )
     base = (1.0 - damping) / n
 
+    zero = ids.select("id", F.lit(0.0).alias("c"))
+
     def step(x: DataFrame) -> DataFrame:
-        flow = x.join(probs, x["id"] == probs["u"]).groupBy(F.col("v").alias("id")).agg(
-            F.sum(F.col("x") * F.col("p")).alias("c")
-        )
-        return ids.join(flow, "id", "left").select("id", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("x"))
+        # Every node receives at least a zero contribution, so one aggregation
+        # per iteration yields all nodes.
+        flow = x.join(probs, "id").select(F.col("v").alias("id"), (F.col("x") * F.col("p")).alias("c"))
+        return flow.unionByName(zero).groupBy("id").agg((F.lit(base) + damping * F.sum("c")).alias("x"))
 
     x = ids.select("id", F.lit(base).alias("x"))
     for b in range(max_blocks):

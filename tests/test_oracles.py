@@ -1,0 +1,45 @@
+"""Every job with a SQL statement of its result matches DuckDB on small tables.
+
+Runs on the smallest scale and on the odd set (NULLs, repeated rows and
+repeated keys).  Results are compared as multisets, floats to 6 places.
+"""
+
+import pytest
+
+from compare import diff, duckdb_rows
+from skyledger import jobs
+from skyledger.plans.oracles import ORACLES
+
+JOB_FUNCTIONS = {
+    "mirror_sources": jobs.mirror_sources_job,
+}
+
+
+def job_for(name):
+    return JOB_FUNCTIONS.get(name) or getattr(jobs, name, None)
+
+
+CASES = [(n, s) for s in ("sf0.001", "odd") for n in sorted(ORACLES) if not n.startswith("streaming_")]
+
+
+@pytest.mark.parametrize("name,scale", CASES)
+def test_job_matches_sql(spark, data_dir, name, scale):
+    source_dir = f"{data_dir}/{scale}"
+    fn = job_for(name)
+    assert fn is not None, name
+    df = fn(spark, source_dir)
+    cols, expected = duckdb_rows(source_dir, ORACLES[name])
+    assert df.columns == cols
+    problem = diff([tuple(r) for r in df.collect()], expected)
+    assert problem is None, problem
+
+
+def test_sorted_reports_keep_their_order(spark, data_dir):
+    source_dir = f"{data_dir}/sf0.001"
+    rows = jobs.daily_booking_volumes(spark, source_dir).collect()
+    keys = [(r["full_date"], r["booking_type"]) for r in rows]
+    assert keys == sorted(keys)
+    monthly = [(r["year"], r["month"]) for r in jobs.monthly_ticket_price(spark, source_dir).collect()]
+    assert monthly == sorted(monthly)
+    classes = [r["total_bookings"] for r in jobs.travel_class_summary(spark, source_dir).collect()]
+    assert classes == sorted(classes, reverse=True)
