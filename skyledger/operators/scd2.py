@@ -54,7 +54,7 @@ def initial_history(source: DataFrame, key: str, attributes: Sequence[str], as_o
     grouped = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.any_value(row).alias("_row"))
     bad = F.col(key).isNull() | (F.col("_n") > 1)
     checked = F.when(
-        bad, F.raise_error(F.concat(F.lit(f"initial snapshot: NULL or repeated {key} "), F.col(key).cast("string")))
+        bad, F.raise_error(F.concat(F.lit(f"initial snapshot: NULL or repeated {key} "), F.coalesce(F.col(key).cast("string"), F.lit("NULL"))))
     ).otherwise(F.col("_row"))
     return grouped.select(key, checked.alias("_row")).select(
         key,
@@ -76,7 +76,7 @@ def collapse_batch(batch: DataFrame, key: str, attributes: Sequence[str]) -> Dat
     conflict = F.col(key).isNull() | ~F.col("_lo").eqNullSafe(F.col("_hi"))
     checked = F.when(
         conflict,
-        F.raise_error(F.concat(F.lit(f"conflicting batch rows for {key} "), F.col(key).cast("string"))),
+        F.raise_error(F.concat(F.lit(f"conflicting batch rows for {key} "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))),
     ).otherwise(F.col("_lo"))
     return grouped.select(key, checked.alias("_row")).select(key, *[F.col(f"_row.{a}").alias(a) for a in attributes])
 
@@ -114,7 +114,7 @@ def merge_batch(
     backwards = changed & (F.col("_old.valid_from") >= t)
     old_end = F.when(
         backwards,
-        F.raise_error(F.concat(F.lit(f"batch time is not after the open version of {key} "), F.col(key).cast("string"))),
+        F.raise_error(F.concat(F.lit(f"batch time is not after the open version of {key} "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))),
     ).when(changed, t)
 
     kept = F.struct(

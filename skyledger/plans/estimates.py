@@ -52,5 +52,5 @@ def heavy_routes(flights: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def stratified_booking_sample(flights: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible 1% Bernoulli sample of flight rows within (departure year, travel class)."""
-    return stratified_sample(flights, [F.year("departure_date"), "travel_class"], fraction, seed)
+    """Reproducible 1% sample of flight rows within each (departure year, travel class)."""
+    return stratified_sample(flights, [F.year("departure_date"), F.col("travel_class")], fraction, seed)

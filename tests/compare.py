@@ -65,3 +65,8 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str | None:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"rows spark={len(a)} duckdb={len(b)}; only spark: {only_a}; only duckdb: {only_b}"
+
+
+def rows_of(df) -> list[tuple]:
+    """A DataFrame's rows as sorted, normalised tuples (NULLs sort last)."""
+    return normalized([tuple(r) for r in df.collect()])
