@@ -13,9 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.scd2 import history_from_batches, initial_history, merge_batch
+from skyledger.operators.scd2 import history_as_of, history_from_batches, initial_history, merge_batches
 from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS
-from skyledger.sources.tables import latest_entry, publish, table_path
+from skyledger.sources.tables import latest_entry, publish_steps, table_path
 
 FIRST_LOAD_TIME = _dt.datetime(2019, 1, 1)
 HISTORY = "history"
@@ -49,32 +49,41 @@ def apply_batches(
 ) -> DataFrame:
     """Apply the batches not yet in the history under ``root``; return the history.
 
-    Each applied batch is published as a new history version whose log entry
-    lists every applied batch time.  ``stop_after`` limits how many batches
+    All pending batches are applied in one pass (``merge_batches``) from the
+    persisted history, and the history after each batch is persisted as its
+    own version.  One commit-log append then records every new version, each
+    with the list of batch times applied up to it, so a stop before the
+    commit leaves the previous history and the next call redoes the same
+    batches, never one twice.  ``stop_after`` limits how many pending batches
     this call applies (a planned stop); the next call resumes.
     """
     entry = latest_entry(spark, root)
     applied = _applied(entry)
     done = set(applied)
     pending = sorted(((t, b) for t, b in batches if t.isoformat() not in done), key=lambda tb: tb[0])
-    if applied and pending and pending[0][0].isoformat() < max(applied):
-        raise ValueError(f"batch {pending[0][0]} is older than the newest applied batch {max(applied)}")
-    count = 0
+    if applied and pending and pending[0][0].isoformat() <= max(applied):
+        raise ValueError(f"batch {pending[0][0]} is not newer than the newest applied batch {max(applied)}")
+    if stop_after is not None:
+        pending = pending[:stop_after]
     version = entry["version"] if entry else None
-    for t, batch in pending:
-        if stop_after is not None and count >= stop_after:
-            break
-        current = None if version is None else spark.read.parquet(table_path(root, HISTORY, version))
-        if current is None:
-            new_history = initial_history(batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
-        else:
-            new_history = merge_batch(current, batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
-        applied = applied + [t.isoformat()]
-        version = publish(spark, root, {HISTORY: new_history}, note={"applied": applied, "batch": t.isoformat()})
-        count += 1
+    if not pending:
+        if version is None:
+            raise ValueError("no customer batch has been applied")
+        return spark.read.parquet(table_path(root, HISTORY, version))
+
     if version is None:
-        raise ValueError("no customer batch has been applied")
-    return spark.read.parquet(table_path(root, HISTORY, version))
+        (t0, first), rest = pending[0], pending[1:]
+        base = initial_history(first, "customer_id", CUSTOMER_ATTRIBUTES, t0)
+    else:
+        base, rest = spark.read.parquet(table_path(root, HISTORY, version)), pending
+    final = merge_batches(base, rest, "customer_id", CUSTOMER_ATTRIBUTES).checkpoint(eager=True)
+
+    steps = []
+    for t, _ in pending:
+        applied = applied + [t.isoformat()]
+        steps.append(({HISTORY: history_as_of(final, t)}, {"applied": applied, "batch": t.isoformat()}))
+    versions = publish_steps(spark, root, steps)
+    return spark.read.parquet(table_path(root, HISTORY, versions[-1]))
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[str]:

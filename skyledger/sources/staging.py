@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.catalog import SOURCE_TABLES, read_source, source_path
-from skyledger.sources.tables import latest_entry, publish, table_path
+from skyledger.sources.tables import latest_entry, publish, run_concurrently, table_path
 
 SCHEMA_DDL = "table_name STRING, column_position INT, column_name STRING, data_type STRING, is_nullable BOOLEAN"
 
@@ -93,19 +93,34 @@ def load_source(spark: SparkSession, source_dir: str, staging_root: str, name: s
     return truncate_and_load(spark, staging_root, name, source)
 
 
+def _load_one(spark: SparkSession, source_dir: str, staging_root: str, name: str) -> tuple[DataFrame, int]:
+    """Load ``name``: the first load of a missing staging table creates it with the source schema."""
+    source = read_source(spark, source_dir, name)
+    root = _table_root(staging_root, name)
+    current = staging_table(spark, staging_root, name)
+    if current is not None and not same_columns(current.schema, source.schema):
+        raise ValueError(f"schema of source {name} differs from staging")
+    counter = Observation(f"mirror_{name}")
+    version = publish(spark, root, {name: source.observe(counter, F.count(F.lit(1)).alias("rows"))})
+    return spark.read.parquet(table_path(root, name, version)), int(counter.get["rows"])
+
+
 def mirror_sources(
     spark: SparkSession, source_dir: str, staging_root: str, names=SOURCE_TABLES, register_views: bool = True
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load every source into staging, each committed on its own.
 
-    Returns the staging tables read back and a (table_name, rows_loaded)
-    report.  A failing table stops the job; tables already loaded stay loaded.
+    The loads run as concurrent Spark jobs.  Returns the staging tables read
+    back and a (table_name, rows_loaded) report.  A failing table fails the
+    job; tables already loaded stay loaded and the failed one keeps its
+    previous rows.
     """
+    names = list(names)
+    loaded = run_concurrently(lambda n: _load_one(spark, source_dir, staging_root, n), names)
     tables, report = {}, []
-    for name in names:
-        table, loaded = load_source(spark, source_dir, staging_root, name)
+    for name, (table, rows) in zip(names, loaded):
         tables[name] = table
-        report.append((name.lower(), loaded))
+        report.append((name.lower(), rows))
         if register_views:
             table.createOrReplaceTempView(name)
     return tables, spark.createDataFrame(report, "table_name STRING, rows_loaded BIGINT")

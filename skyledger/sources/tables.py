@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,16 +66,21 @@ def publish(
 ) -> str:
     """Write ``tables`` as one new version under ``root`` and commit it.
 
-    Each DataFrame is written once; the commit log entry is appended only after
-    all writes succeeded.  Returns the version id.
+    The tables are written as concurrent Spark jobs (they are independent, and
+    small tables would otherwise leave most executors idle); the commit log
+    entry is appended only after all writes succeeded.  Returns the version id.
     """
     version = new_version()
     partition_by = partition_by or {}
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{name}/{version}")
+
+    run_concurrently(write, list(tables.items()))
     entry = spark.createDataFrame(
         [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), sorted(tables), json.dumps(note or {}))],
         LOG_DDL,
@@ -83,6 +89,32 @@ def publish(
     return version
 
 
+def publish_steps(spark: SparkSession, root: str, steps: list[tuple[dict[str, DataFrame], dict]]) -> list[str]:
+    """Publish several versions in order with a single commit-log append.
+
+    ``steps`` is a list of (tables, note).  All versions are written first
+    (concurrently); then one append records them all, so either every step
+    becomes visible or none does.  Returns the version ids in step order.
+    """
+    base = new_version()
+    versions = [f"{base}-{i:05d}" for i in range(len(steps))]
+    work = [(f"{root}/{name}/{v}", df) for v, (tables, _) in zip(versions, steps) for name, df in tables.items()]
+    run_concurrently(lambda item: item[1].write.mode("errorifexists").parquet(item[0]), work)
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    entries = [(v, now, sorted(tables), json.dumps(note or {})) for v, (tables, note) in zip(versions, steps)]
+    spark.createDataFrame(entries, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{root}/_log")
+    return versions
+
+
+def run_concurrently(fn, items: list, max_workers: int = 8) -> list:
+    """Apply ``fn`` to every item as concurrent Spark jobs; re-raise the first failure."""
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        return [f.result() for f in futures]
+
+
 def table_path(root: str, name: str, version: str) -> str:
     return f"{root}/{name}/{version}"
 
