@@ -97,7 +97,7 @@ def pagerank(
     node: str = "id",
     damping: float = 0.85,
     tol: float = 1e-8,
-    block: int = 10,
+    block: int = 20,
     max_blocks: int = 100,
     edges_per_task: int = 500_000,
 ) -> DataFrame:

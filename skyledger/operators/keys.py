@@ -57,7 +57,7 @@ def with_surrogate_key(
     key: str,
     order_by: Sequence[str],
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Prepend ``key`` = 1..n following ``order_by`` and then all other columns.
 
@@ -67,6 +67,8 @@ def with_surrogate_key(
     Larger inputs take the distributed path, whose result is backed by a
     checkpoint so its keys never change when it is re-read.
     """
+    if single_task_rows is None:
+        single_task_rows = SINGLE_TASK_ROWS
     if single_task_rows > 0 and df.count() <= single_task_rows:
         return with_bounded_row_number(df, key, order_by)
     return _distributed_surrogate_key(df, key, order_by, partitions)

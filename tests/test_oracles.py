@@ -43,3 +43,17 @@ def test_sorted_reports_keep_their_order(spark, data_dir):
     assert monthly == sorted(monthly)
     classes = [r["total_bookings"] for r in jobs.travel_class_summary(spark, source_dir).collect()]
     assert classes == sorted(classes, reverse=True)
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "fct_flight_bookings", "fct_hotel_bookings", "fct_daily_bookings"])
+def test_distributed_keys_match_sql(spark, data_dir, monkeypatch, name):
+    """The same tables with every surrogate key assigned by the distributed path."""
+    from skyledger.operators import keys
+
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
+    source_dir = f"{data_dir}/odd"
+    df = getattr(jobs, name)(spark, source_dir)
+    cols, expected = duckdb_rows(source_dir, ORACLES[name])
+    assert df.columns == cols
+    problem = diff([tuple(r) for r in df.collect()], expected)
+    assert problem is None, problem
