@@ -28,7 +28,6 @@ from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_sour
 from skyledger.sources.staging import mirror_sources
 from skyledger.sources.tables import latest_entry, materialize, publish, read_published, table_path
 from skyledger.sources.workspace import job_root
-from skyledger.streaming import jobs as streams
 
 FIRST_MERGE_TIME = _dt.datetime(2019, 7, 1)  # the first customer extract applied by the merge job
 AS_OF_REPORT_TIME = _dt.datetime(2022, 1, 1)  # the point in time reconstructed by the as-of job
@@ -493,3 +492,19 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking rows that arrived more than a day behind the arrival clock, per arrival day."""
     return arrivals.late_arrivals(_flights(spark, source_dir), _stays(spark, source_dir))
+
+
+def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mirror the sources and expose each staging table as a view under its own name.
+
+    Returns one row per view with the rows it shows, counted through the view.
+    """
+    tables, _ = mirror_sources(spark, source_dir, job_root(spark, source_dir, "staging"), register_views=True)
+    return reports.table_row_counts({name: spark.table(name) for name in tables}).withColumnRenamed(
+        "table_name", "view_name"
+    )
+
+
+def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the daily booking volumes report as a table, replacing the previous one, and read it back."""
+    return _model(spark, source_dir, "daily_booking_volumes", daily_booking_volumes(spark, source_dir))

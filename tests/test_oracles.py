@@ -12,6 +12,7 @@ from skyledger.plans.oracles import ORACLES
 
 JOB_FUNCTIONS = {
     "mirror_sources": jobs.mirror_sources_job,
+    "customer_history": jobs.customer_history_first10,
 }
 
 
