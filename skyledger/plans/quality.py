@@ -59,19 +59,22 @@ def orphan_flights(
 def duplicate_seats(flights: DataFrame) -> DataFrame:
     """Seat keys with more than one row: occurrences, distinct full-row versions, distinct prices.
 
-    Exact copies are collapsed first (partial aggregation), so a large group of
-    copies shuffles as one row per task.
+    Rows per seat key are counted first on the three key columns (partial
+    aggregation); only rows of repeated keys are then grouped on all columns,
+    where exact copies collapse before the shuffle.
     """
     cols = flights.columns
-    versions = flights.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy(*FLIGHT_SEAT_KEY)
-        .agg(
-            F.sum("_copies").cast("long").alias("occurrences"),
-            F.count(F.lit(1)).alias("distinct_versions"),
-            F.count_distinct("price").alias("distinct_prices"),
-        )
-        .filter(F.col("occurrences") > 1)
+    counts = flights.groupBy(*FLIGHT_SEAT_KEY).agg(F.count(F.lit(1)).alias("occurrences")).filter(
+        F.col("occurrences") > 1
+    )
+    f, c = flights.alias("f"), counts.alias("c")
+    on = [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in FLIGHT_SEAT_KEY]
+    repeated = f.join(c, on, "inner").select(*[F.col(f"f.{x}") for x in cols], F.col("c.occurrences"))
+    versions = repeated.groupBy(*cols, "occurrences").agg(F.lit(1).alias("_one"))
+    return versions.groupBy(*FLIGHT_SEAT_KEY).agg(
+        F.first("occurrences").cast("long").alias("occurrences"),
+        F.count(F.lit(1)).alias("distinct_versions"),
+        F.count_distinct("price").alias("distinct_prices"),
     )
 
 

@@ -79,3 +79,39 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_sources(spark: SparkSession, source_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     """Read several source tables, keyed by name."""
     return {name: read_source(spark, source_dir, name) for name in names}
+
+
+def read_jdbc_source(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    fetchsize: int = 10_000,
+) -> DataFrame:
+    """Read source table ``name`` from a database over JDBC, typed as declared.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries that executors run in parallel; rows
+    stream in batches of ``fetchsize`` and never pass through the driver.
+    Columns are selected by name and cast to the declared types, so a
+    missing column fails the read.
+    """
+    options = dict(properties or {})
+    options["fetchsize"] = str(fetchsize)
+    reader = spark.read.options(**options)
+    if partition_column is not None:
+        df = reader.jdbc(
+            url,
+            name,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+        )
+    else:
+        df = reader.jdbc(url, name)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in source_schema(name).fields])
