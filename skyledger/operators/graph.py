@@ -97,7 +97,7 @@ def pagerank(
     node: str = "id",
     damping: float = 0.85,
     tol: float = 1e-8,
-    block: int = 20,
+    block: int = 6,
     max_blocks: int = 100,
     edges_per_task: int = 500_000,
 ) -> DataFrame:
@@ -142,14 +142,29 @@ def pagerank(
 
     x = ids.select("id", F.lit(base).alias("x"))
     for b in range(max_blocks):
-        for _ in range(block - 1):
+        for _ in range(block - 2):
             x = step(x)
-        prev = x.withColumnRenamed("x", "_prev")
-        last = step(x).join(prev, "id")
-        change = F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x"))
-        x, delta = _checkpoint_observed(last, f"pagerank_{b}", change)
-        x = x.drop("_prev")
+        x1 = step(x)
+        x2 = step(x1)
+        trio = (
+            x2.join(x1.withColumnRenamed("x", "_x1"), "id").join(x.withColumnRenamed("x", "_x0"), "id")
+            .withColumn("_d1", F.col("_x1") - F.col("_x0"))
+            .withColumn("_d2", F.col("x") - F.col("_x1"))
+        )
+        # Aitken's delta-squared step per node removes the slowest geometric
+        # error component; it is applied only where the last two changes
+        # shrink with the same sign, and the stopping test always uses the
+        # plain iterates, so it can speed up but not falsify convergence.
+        ratio = F.try_divide(F.col("_d2"), F.col("_d1"))
+        jump = F.when(
+            (ratio > 0) & (ratio < 1),
+            F.col("x") - F.try_divide(F.col("_d2") * F.col("_d2"), F.col("_d2") - F.col("_d1")),
+        ).otherwise(F.col("x"))
+        staged = trio.select("id", "x", jump.alias("_jump"), F.try_divide(F.abs(F.col("_d2")), F.col("x")).alias("_change"))
+        staged, delta = _checkpoint_observed(staged, f"pagerank_{b}", F.max("_change"))
         if delta is None or delta < tol:
+            x = staged.select("id", "x")
             break
+        x = staged.select("id", F.col("_jump").alias("x"))
     total = x.agg(F.sum("x")).scalar()
     return x.select(F.col("id").alias(node), (F.col("x") / total).alias("rank"))
