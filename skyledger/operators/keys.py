@@ -6,7 +6,9 @@ every row into a single task, which does not survive a large table.
 here gives exactly 1..n in sort order while every step stays distributed:
 
 1. Collapse exact copies into one row with a copy count (partial aggregation
-   runs before the shuffle, so a huge group of copies costs one row per task).
+   runs before the shuffle, so a huge group of copies costs one row per task)
+   and checkpoint that, so the input plan (for a fact: all its lookups) runs
+   once whichever path follows.
 2. Expand the copies again with a copy ordinal.  Now every row has a unique
    sort key (all columns plus the ordinal), so range partitioning can split
    any hot key or group of copies across tasks.
@@ -61,29 +63,35 @@ def with_surrogate_key(
 ) -> DataFrame:
     """Prepend ``key`` = 1..n following ``order_by`` and then all other columns.
 
-    Every sort column is ascending with NULLs last.  The input is counted
-    first: up to ``single_task_rows`` rows a plain window numbers it in one
-    task (cheap, and deterministic because only identical rows can tie).
-    Larger inputs take the distributed path, whose result is backed by a
-    checkpoint so its keys never change when it is re-read.
+    Every sort column is ascending with NULLs last.  The input plan runs
+    exactly once: its rows are collapsed into (distinct row, copies) and
+    checkpointed, and the total is read from that checkpoint.  Up to
+    ``single_task_rows`` rows a plain window numbers the expanded rows in one
+    task (deterministic, because only identical rows can tie); larger inputs
+    take the distributed path, whose result is checkpointed as well, so keys
+    never change when the result is re-read.
     """
+    spark = df.sparkSession
+    shared_dir(spark)
     if single_task_rows is None:
         single_task_rows = SINGLE_TASK_ROWS
-    if single_task_rows > 0 and df.count() <= single_task_rows:
-        return with_bounded_row_number(df, key, order_by)
-    return _distributed_surrogate_key(df, key, order_by, partitions)
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
+    total = counted.agg(F.sum("_copies")).first()[0] or 0
+    expanded = _expand_copies(counted, "_copies", "_copy")
+    if total <= single_task_rows:
+        return with_bounded_row_number(expanded.drop("_copy"), key, order_by)
+    return _distributed_surrogate_key(expanded, columns, key, order_by, partitions)
 
 
-def _distributed_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    shared_dir(spark)
-    columns = df.columns
-    sort_cols = _sort_columns(df, order_by)
+def _distributed_surrogate_key(
+    expanded: DataFrame, columns: list[str], key: str, order_by: Sequence[str], partitions: int | None
+) -> DataFrame:
+    spark = expanded.sparkSession
+    sort_cols = list(order_by) + [c for c in columns if c not in order_by]
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    expanded = _expand_copies(counted, "_copies", "_copy")
     ordering = [F.col(c).asc_nulls_last() for c in sort_cols] + [F.col("_copy").asc()]
     ranged = (
         expanded.repartitionByRange(max(1, partitions), *ordering)
