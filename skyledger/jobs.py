@@ -26,7 +26,7 @@ from skyledger.plans import history as hist
 from skyledger.sources import staging
 from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path, source_schema
 from skyledger.sources.staging import mirror_sources
-from skyledger.sources.tables import latest_entry, materialize, publish, read_published, table_path
+from skyledger.sources.tables import latest_entry, materialize, publish, read_published, run_concurrently, table_path
 from skyledger.sources.workspace import job_root
 
 FIRST_MERGE_TIME = _dt.datetime(2019, 7, 1)  # the first customer extract applied by the merge job
@@ -58,29 +58,39 @@ def customer_history_table(spark: SparkSession, source_dir: str, customers=None,
 
 
 def build_warehouse(spark: SparkSession, src: dict[str, DataFrame], history: DataFrame) -> dict[str, DataFrame]:
-    """All nine tables from source DataFrames and the customer history."""
-    d_date = warehouse.dim_date(src["flight_bookings"], src["hotel_bookings"])
-    d_customer = warehouse.dim_customer(history)
-    d_airline = warehouse.dim_airline(src["airlines"])
-    d_aircraft = warehouse.dim_aircraft(src["aircrafts"])
-    d_airport = warehouse.dim_airport(src["airports"])
-    d_hotel = warehouse.dim_hotel(src["hotel"])
-    f_flight = warehouse.fct_flight_bookings(
-        src["flight_bookings"], d_customer, d_airline, d_aircraft, d_airport, d_date
-    )
-    f_hotel = warehouse.fct_hotel_bookings(src["hotel_bookings"], d_customer, d_hotel, d_date)
-    f_daily = warehouse.fct_daily_bookings(f_flight, f_hotel)
-    return {
-        "dim_date": d_date,
-        "dim_customer": d_customer,
-        "dim_airline": d_airline,
-        "dim_aircraft": d_aircraft,
-        "dim_airport": d_airport,
-        "dim_hotel": d_hotel,
-        "fct_flight_bookings": f_flight,
-        "fct_hotel_bookings": f_hotel,
-        "fct_daily_bookings": f_daily,
+    """All nine tables from source DataFrames and the customer history.
+
+    Key assignment is eager (it checkpoints), so the independent dimensions
+    are built as concurrent Spark jobs, then the two transaction facts.
+    """
+    dim_builders = {
+        "dim_customer": lambda: warehouse.dim_customer(history),
+        "dim_airline": lambda: warehouse.dim_airline(src["airlines"]),
+        "dim_aircraft": lambda: warehouse.dim_aircraft(src["aircrafts"]),
+        "dim_airport": lambda: warehouse.dim_airport(src["airports"]),
+        "dim_hotel": lambda: warehouse.dim_hotel(src["hotel"]),
+    }
+    names = list(dim_builders)
+    dims = dict(zip(names, run_concurrently(lambda n: dim_builders[n](), names)))
+    dims["dim_date"] = warehouse.dim_date(src["flight_bookings"], src["hotel_bookings"])
+    fact_builders = {
+        "fct_flight_bookings": lambda: warehouse.fct_flight_bookings(
+            src["flight_bookings"],
+            dims["dim_customer"],
+            dims["dim_airline"],
+            dims["dim_aircraft"],
+            dims["dim_airport"],
+            dims["dim_date"],
+        ),
+        "fct_hotel_bookings": lambda: warehouse.fct_hotel_bookings(
+            src["hotel_bookings"], dims["dim_customer"], dims["dim_hotel"], dims["dim_date"]
+        ),
     }
+    fact_names = list(fact_builders)
+    facts = dict(zip(fact_names, run_concurrently(lambda n: fact_builders[n](), fact_names)))
+    daily = warehouse.fct_daily_bookings(facts["fct_flight_bookings"], facts["fct_hotel_bookings"])
+    tables = {**dims, **facts, "fct_daily_bookings": daily}
+    return {name: tables[name] for name in warehouse.WAREHOUSE_TABLES}
 
 
 def _published(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
