@@ -48,7 +48,7 @@ def late_arrivals(flights: DataFrame, stays: DataFrame, threshold_hours: float =
 
     def one(df: DataFrame, kind: str) -> DataFrame:
         clocked = arrival_clock(df.select("booked_at"))
-        delay = (F.unix_micros(F.col("arrival_clock").cast("timestamp")) - F.unix_micros(F.col("booked_at").cast("timestamp"))) / 3.6e9
+        delay = F.timestamp_diff("MICROSECOND", F.col("booked_at"), F.col("arrival_clock")) / 3.6e9
         return clocked.select(
             F.to_date("arrival_clock").alias("arrival_date"),
             F.lit(kind).alias("booking_type"),

@@ -95,11 +95,16 @@ def booking_streams(flights: DataFrame, stays: DataFrame, flight_cols: dict, sta
     return f.unionByName(s)
 
 
+def hour_start(ts: F.Column) -> F.Column:
+    """The whole hour a zone-less timestamp falls in, computed from its fields (no time zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_bookings(both: DataFrame) -> DataFrame:
     """Bookings and revenue per hour of booking time; every row counts however late it comes."""
     return (
         both.filter(F.col("booked_at").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("booked_at")).cast("timestamp_ntz").alias("window_start"), "booking_type")
+        .groupBy(hour_start(F.col("booked_at")).alias("window_start"), "booking_type")
         .agg(rows().alias("bookings"), F.sum("price").cast("long").alias("revenue"))
     )
 
