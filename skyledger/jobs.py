@@ -161,8 +161,20 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_flight_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the five dimensions it needs in the same run, then the fact."""
     src = read_sources(spark, source_dir)
-    d = build_warehouse(spark, src, customer_history_table(spark, source_dir))
-    return _model(spark, source_dir, "fct_flight_bookings", d["fct_flight_bookings"])
+    history = customer_history_table(spark, source_dir)
+    builders = {
+        "customer": lambda: warehouse.dim_customer(history),
+        "airline": lambda: warehouse.dim_airline(src["airlines"]),
+        "aircraft": lambda: warehouse.dim_aircraft(src["aircrafts"]),
+        "airport": lambda: warehouse.dim_airport(src["airports"]),
+    }
+    names = list(builders)
+    d = dict(zip(names, run_concurrently(lambda n: builders[n](), names)))
+    d_date = warehouse.dim_date(src["flight_bookings"], src["hotel_bookings"])
+    fact = warehouse.fct_flight_bookings(
+        src["flight_bookings"], d["customer"], d["airline"], d["aircraft"], d["airport"], d_date
+    )
+    return _model(spark, source_dir, "fct_flight_bookings", fact)
 
 
 def fct_hotel_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
