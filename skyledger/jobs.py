@@ -530,3 +530,11 @@ def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the daily booking volumes report as a table, replacing the previous one, and read it back."""
     return _model(spark, source_dir, "daily_booking_volumes", daily_booking_volumes(spark, source_dir))
+
+
+def airline_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.airline_route_share(_flights(spark, source_dir))
+
+
+def daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_active_customers(_flights(spark, source_dir), _stays(spark, source_dir))

@@ -392,3 +392,34 @@ def stay_length_histogram(fct_hotel_bookings: DataFrame) -> DataFrame:
         .agg(rows().alias("stays"), mean_of("price").alias("avg_price"))
         .orderBy(F.col("stay_duration_days").asc_nulls_last())
     )
+
+
+def airline_route_share(flights: DataFrame) -> DataFrame:
+    """Each airline id's share of the seats on each directed airport route, with its rank there.
+
+    Seats are counted per (route, airline) with partial aggregation first; the
+    window then holds one row per airline flying the route.
+    """
+    per_airline = flights.groupBy("airport_src", "airport_dst", "airline_id").agg(rows().alias("seats"))
+    route = Window.partitionBy("airport_src", "airport_dst")
+    ranked = route.orderBy(F.col("seats").desc())
+    return per_airline.select(
+        "airport_src",
+        "airport_dst",
+        "airline_id",
+        "seats",
+        (F.col("seats") / F.sum("seats").over(route)).cast("double").alias("share"),
+        F.rank().over(ranked).cast("int").alias("rank_on_route"),
+    )
+
+
+def daily_active_customers(flights: DataFrame, stays: DataFrame) -> DataFrame:
+    """Distinct customers travelling per day (departure or check-in) and booking type, with bookings."""
+    days = flights.select(
+        F.col("departure_date").alias("travel_date"), "customer_id", F.lit("flight").alias("booking_type")
+    ).unionByName(stays.select(F.col("check_in_date").alias("travel_date"), "customer_id", F.lit("hotel").alias("booking_type")))
+    return (
+        days.filter(F.col("travel_date").isNotNull())
+        .groupBy("travel_date", "booking_type")
+        .agg(F.count_distinct("customer_id").alias("active_customers"), rows().alias("bookings"))
+    )
