@@ -46,3 +46,25 @@ def test_empty_or_inverted_gives_no_rows(spark):
     assert warehouse.dim_date(flights(spark, []), stays(spark, [])).count() == 0
     inverted = stays(spark, [(dt.date(2020, 1, 5), dt.date(2020, 1, 3))])
     assert warehouse.dim_date(flights(spark, []), inverted).count() == 0
+
+
+def test_age_counts_birthdays_on_the_day_and_leap_birthdays_on_march_first(spark):
+    from pyspark.sql import functions as F
+
+    from skyledger.functions.calendar import age_in_years
+    from skyledger.plans.analytics import age_band
+
+    cases = [
+        (dt.date(2000, 2, 29), dt.date(2001, 2, 28), 0),
+        (dt.date(2000, 2, 29), dt.date(2001, 3, 1), 1),
+        (dt.date(2000, 2, 29), dt.date(2004, 2, 29), 4),
+        (dt.date(1990, 6, 15), dt.date(2008, 6, 15), 18),
+        (dt.date(1990, 6, 15), dt.date(2008, 6, 14), 17),
+    ]
+    df = spark.createDataFrame([(b, o) for b, o, _ in cases], "b date, o date")
+    got = [r[0] for r in df.select(age_in_years(F.col("b"), F.col("o"))).collect()]
+    assert got == [a for _, _, a in cases]
+    bands = spark.createDataFrame([(17,), (18,), (29,), (30,), (44,), (45,), (64,), (65,), (None,)], "a int")
+    assert [r[0] for r in bands.select(age_band(F.col("a"))).collect()] == [
+        "0-17", "18-29", "18-29", "30-44", "30-44", "45-64", "45-64", "65+", None
+    ]
