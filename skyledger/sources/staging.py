@@ -15,6 +15,8 @@ Each staging table lives under ``<staging_root>/<table>`` with its own log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,22 +46,38 @@ def _table_root(staging_root: str, name: str) -> str:
     return f"{staging_root}/{name}"
 
 
+def _entry(spark: SparkSession, staging_root: str, name: str) -> dict | None:
+    return latest_entry(spark, _table_root(staging_root, name))
+
+
 def staging_table(spark: SparkSession, staging_root: str, name: str) -> DataFrame | None:
     """The current staging table ``name``, or None if it was never created."""
-    root = _table_root(staging_root, name)
-    entry = latest_entry(spark, root)
+    entry = _entry(spark, staging_root, name)
     if entry is None:
         return None
-    return spark.read.parquet(table_path(root, name, entry["version"]))
-
-
-def create_staging_table(spark: SparkSession, staging_root: str, name: str, schema: StructType) -> StructType:
-    """Create an empty staging table with ``schema`` unless one exists; return the staging schema."""
+    return spark.read.parquet(table_path(_table_root(staging_root, name), name, entry["version"]))
+
+
+def create_staging_table(
+    spark: SparkSession,
+    staging_root: str,
+    name: str,
+    schema: StructType,
+    required: Sequence[str] = (),
+    max_lengths: dict[str, int] | None = None,
+) -> StructType:
+    """Create an empty staging table with ``schema`` unless one exists; return the staging schema.
+
+    ``required`` columns must never be NULL and ``max_lengths`` bounds the
+    length of text columns (the source's NOT NULL and VARCHAR(n)); both are
+    kept with the table and enforced by every later load.
+    """
     existing = staging_table(spark, staging_root, name)
     if existing is not None:
         return existing.schema
     empty = spark.createDataFrame([], schema)
-    publish(spark, _table_root(staging_root, name), {name: empty}, note={"rows": 0, "created": True})
+    note = {"rows": 0, "created": True, "required": list(required), "max_lengths": dict(max_lengths or {})}
+    publish(spark, _table_root(staging_root, name), {name: empty}, note=note)
     return schema
 
 
@@ -68,24 +86,57 @@ def same_columns(a: StructType, b: StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def truncate_and_load(spark: SparkSession, staging_root: str, name: str, source: DataFrame) -> tuple[DataFrame, int]:
-    """Replace every row of staging table ``name`` with ``source``; return (table, rows loaded)."""
-    current = staging_table(spark, staging_root, name)
-    if current is None:
-        raise ValueError(f"staging table {name} does not exist; create it first")
-    if not same_columns(current.schema, source.schema):
-        raise ValueError(
-            f"schema of source {name} differs from staging: {source.schema.simpleString()} "
-            f"vs {current.schema.simpleString()}"
-        )
+def enforce_constraints(df: DataFrame, name: str, required: Sequence[str], max_lengths: dict[str, int]) -> DataFrame:
+    """Fail the load on a NULL in a required column or an over-long text value.
+
+    The checks run inside the write job (``raise_error``), so a violating load
+    fails before its commit and readers keep the previous rows.
+    """
+    if not required and not max_lengths:
+        return df
+    out = []
+    for c in df.columns:
+        col = F.col(c)
+        checked = col
+        if c in max_lengths:
+            limit = int(max_lengths[c])
+            checked = F.when(
+                F.length(col) > limit, F.raise_error(F.lit(f"{name}.{c} is longer than {limit} characters"))
+            ).otherwise(checked)
+        if c in required:
+            checked = F.when(col.isNull(), F.raise_error(F.lit(f"{name}.{c} is NULL"))).otherwise(checked)
+        out.append(checked.alias(c) if checked is not col else col)
+    return df.select(*out)
+
+
+def _replace(spark: SparkSession, staging_root: str, name: str, source: DataFrame, entry: dict | None):
+    """Write ``source`` as the next version of staging ``name`` and commit it; return (table, rows)."""
+    note = entry["note"] if entry else {}
+    required, max_lengths = note.get("required", []), note.get("max_lengths", {})
+    if entry is not None:
+        current = spark.read.parquet(table_path(_table_root(staging_root, name), name, entry["version"]))
+        if not same_columns(current.schema, source.schema):
+            raise ValueError(
+                f"schema of source {name} differs from staging: {source.schema.simpleString()} "
+                f"vs {current.schema.simpleString()}"
+            )
     counter = Observation(f"load_{name}")
-    observed = source.observe(counter, F.count(F.lit(1)).alias("rows"))
+    checked = enforce_constraints(source, name, required, max_lengths)
+    observed = checked.observe(counter, F.count(F.lit(1)).alias("rows"))
     root = _table_root(staging_root, name)
-    version = publish(spark, root, {name: observed})
+    version = publish(spark, root, {name: observed}, note={"required": required, "max_lengths": max_lengths})
     loaded = int(counter.get["rows"])
     return spark.read.parquet(table_path(root, name, version)), loaded
 
 
+def truncate_and_load(spark: SparkSession, staging_root: str, name: str, source: DataFrame) -> tuple[DataFrame, int]:
+    """Replace every row of staging table ``name`` with ``source``; return (table, rows loaded)."""
+    entry = _entry(spark, staging_root, name)
+    if entry is None:
+        raise ValueError(f"staging table {name} does not exist; create it first")
+    return _replace(spark, staging_root, name, source, entry)
+
+
 def load_source(spark: SparkSession, source_dir: str, staging_root: str, name: str) -> tuple[DataFrame, int]:
     """Create staging ``name`` if needed, then load it from its source."""
     source = read_source(spark, source_dir, name)
@@ -96,13 +147,7 @@ def load_source(spark: SparkSession, source_dir: str, staging_root: str, name: s
 def _load_one(spark: SparkSession, source_dir: str, staging_root: str, name: str) -> tuple[DataFrame, int]:
     """Load ``name``: the first load of a missing staging table creates it with the source schema."""
     source = read_source(spark, source_dir, name)
-    root = _table_root(staging_root, name)
-    current = staging_table(spark, staging_root, name)
-    if current is not None and not same_columns(current.schema, source.schema):
-        raise ValueError(f"schema of source {name} differs from staging")
-    counter = Observation(f"mirror_{name}")
-    version = publish(spark, root, {name: source.observe(counter, F.count(F.lit(1)).alias("rows"))})
-    return spark.read.parquet(table_path(root, name, version)), int(counter.get["rows"])
+    return _replace(spark, staging_root, name, source, _entry(spark, staging_root, name))
 
 
 def mirror_sources(

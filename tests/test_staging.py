@@ -50,3 +50,18 @@ def test_mirror_reports_rows_per_table(spark, data_dir, scratch_dir):
     counts = {r["table_name"]: r["rows_loaded"] for r in report.collect()}
     assert set(counts) == set(tables)
     assert counts["flight_bookings"] == read_source(spark, f"{data_dir}/sf0.001", "flight_bookings").count()
+
+
+def test_required_and_length_constraints_fail_the_load(spark, data_dir, scratch_dir):
+    src = read_source(spark, f"{data_dir}/sf0.001", "airports")
+    staging.create_staging_table(
+        spark, scratch_dir, "airports", src.schema, required=["airport_id"], max_lengths={"airport_name": 200}
+    )
+    staging.truncate_and_load(spark, scratch_dir, "airports", src)
+    nulls = src.withColumn("airport_id", F.when(F.col("airport_id") > 0, F.lit(None)).otherwise(F.col("airport_id")).cast("bigint"))
+    with pytest.raises(Exception, match="is NULL"):
+        staging.truncate_and_load(spark, scratch_dir, "airports", nulls)
+    long_names = src.withColumn("airport_name", F.repeat(F.lit("x"), 201))
+    with pytest.raises(Exception, match="longer than 200"):
+        staging.truncate_and_load(spark, scratch_dir, "airports", long_names)
+    assert staging.staging_table(spark, scratch_dir, "airports").count() == src.count()
