@@ -105,14 +105,29 @@ def run_refresh(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     tables = build_warehouse(spark, staged, history)
     root = job_root(spark, source_dir, "warehouse")
     version = publish(spark, root, tables, note={"sources": fingerprint})
+    _SEEN[root] = (fingerprint, version)
     return _published(spark, root, version)
 
 
+# warehouse root -> (source fingerprint, version) of the last publish seen by this process
+_SEEN: dict[str, tuple[str, str]] = {}
+
+
 def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The published warehouse for the current sources, refreshed first if it is stale."""
+    """The published warehouse for the current sources, refreshed first if it is stale.
+
+    A version published for the same source files stays valid (tables are
+    never changed in place), so the last one seen is reused without
+    re-reading the commit log.
+    """
     root = job_root(spark, source_dir, "warehouse")
+    fingerprint = source_fingerprint(spark, source_dir)
+    seen = _SEEN.get(root)
+    if seen and seen[0] == fingerprint:
+        return _published(spark, root, seen[1])
     entry = latest_entry(spark, root)
-    if entry is not None and entry["note"].get("sources") == source_fingerprint(spark, source_dir):
+    if entry is not None and entry["note"].get("sources") == fingerprint:
+        _SEEN[root] = (fingerprint, entry["version"])
         return _published(spark, root, entry["version"])
     return run_refresh(spark, source_dir)
 
