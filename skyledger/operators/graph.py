@@ -30,9 +30,12 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_iter: int = 1000) -> DataFrame:
     """Label every node with the smallest node id reachable from it (undirected).
 
-    Min-label propagation: each round a node takes the least label among
-    itself and its neighbours; it stops when no label changes.  ``edges``
-    has columns ``src`` and ``dst``; ends that are not nodes are ignored.
+    Min-label propagation with pointer jumping: each round a node takes the
+    least label among itself and its neighbours, then the label of its label
+    (labels are node ids of the same component and never exceed the node's
+    own id, so this only shortens long chains); it stops when no label
+    changes.  ``edges`` has columns ``src`` and ``dst``; ends that are not
+    nodes are ignored.
     """
     shared_dir(nodes.sparkSession)
     ids = nodes.select(F.col(node).alias("id")).distinct()
@@ -49,11 +52,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", m
         )
         updated = labels.join(offered, "id", "left").select(
             "id",
+            F.col("label").alias("_before"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"),
         )
-        labels, moved = _checkpoint_observed(updated, f"cc_{i}", F.count(F.when(F.col("_moved"), 1)))
-        labels = labels.drop("_moved")
+        parents = updated.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
+        jumped = updated.join(parents, "label", "left").select(
+            "id", "_before", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        )
+        labels, moved = _checkpoint_observed(jumped, f"cc_{i}", F.count(F.when(F.col("label") < F.col("_before"), 1)))
+        labels = labels.drop("_before")
         if not moved:
             break
     return labels.select(F.col("id").alias(node), F.col("label").alias("component_id"))

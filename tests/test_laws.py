@@ -199,3 +199,17 @@ def test_duration_parser(spark):
 
     assert [r[0] for r in df.select(duration_minutes(F.col("d"))).collect()] == [125, 125, None, None]
     assert learning.PRICE_TEST_FROM.year == 2025
+
+
+def test_components_on_long_chains_and_isolated_nodes(spark):
+    from skyledger.operators.graph import connected_components
+
+    # two chains laid out in scrambled id order, plus isolated nodes
+    chain_a = [7, 3, 11, 2, 19, 5, 23, 13]
+    chain_b = [40, 31, 37, 30, 33]
+    edges = [(chain_a[i], chain_a[i + 1]) for i in range(len(chain_a) - 1)]
+    edges += [(chain_b[i + 1], chain_b[i]) for i in range(len(chain_b) - 1)]
+    nodes = spark.createDataFrame([(n,) for n in chain_a + chain_b + [50, 51]], "id long")
+    got = {r["id"]: r["component_id"] for r in connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    expected = {n: min(chain_a) for n in chain_a} | {n: min(chain_b) for n in chain_b} | {50: 50, 51: 51}
+    assert got == expected
