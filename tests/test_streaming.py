@@ -80,3 +80,30 @@ def test_sessions_match_brute_force(spark, src):
 def test_customer_snapshot_equals_batch_replay(spark, src):
     streamed = rows_of(travel.streaming_customer_snapshot(spark, src))
     assert streamed == rows_of(jobs.customer_history_replay(spark, src))
+
+
+def test_restarts_resume_without_losing_or_doubling_rows(spark, src, scratch_dir):
+    from skyledger.streaming import jobs as sj
+
+    fb = read_source(spark, src, "flight_bookings")
+    parts = fb.randomSplit([1.0, 1.0, 1.0], seed=3)
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    hourly_root, hourly_ck = f"{scratch_dir}/hourly", f"{scratch_dir}/hourly_ck"
+    for i, part in enumerate(parts):
+        # a new file lands, then the job runs again from its checkpoint
+        part.write.parquet(f"{landing}/run{i}")
+        stream = sj.read_stream_path(spark, f"{landing}/*", "flight_bookings", max_files_per_trigger=1)
+        ingested = sj.ingest(spark, stream, out, ck)
+        both = sj.read_stream_path(spark, f"{landing}/*", "flight_bookings").select(
+            "booked_at", "price", F.lit("flight").alias("booking_type")
+        )
+        sj.publish_each_batch(sj.hourly_bookings(both), hourly_root, "hourly", hourly_ck)
+    assert rows_of(ingested) == rows_of(fb)
+    expected = (
+        fb.filter("booked_at is not null")
+        .groupBy(F.date_trunc("hour", "booked_at").cast("timestamp_ntz"), F.lit("flight"))
+        .agg(F.count(F.lit(1)), F.sum("price").cast("long"))
+    )
+    from skyledger.sources.tables import read_published
+
+    assert rows_of(read_published(spark, hourly_root, "hourly")) == rows_of(expected)
