@@ -22,12 +22,13 @@ from skyledger.sources.tables import publish, read_published
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Source file ``<name>.parquet`` of ``source_dir`` as a file stream with its declared schema.
+    """Files of table ``name`` in ``source_dir`` as a file stream with its declared schema.
 
-    The stream watches the folder and picks the table's file by name, so a
-    new file with the same name pattern is picked up as new input.
+    The stream watches the folder and takes ``<name>.parquet`` and every file
+    that arrives later as ``<name>-<anything>.parquet``.
     """
-    reader = spark.readStream.schema(source_schema(name)).option("pathGlobFilter", f"{name}.parquet")
+    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+    reader = spark.readStream.schema(source_schema(name)).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir.rstrip("/"))

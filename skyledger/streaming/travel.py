@@ -76,7 +76,9 @@ def streaming_booking_sessions(spark: SparkSession, source_dir: str) -> DataFram
     return read_published(spark, out, "booking_sessions")
 
 
-def streaming_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_customer_snapshot(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Apply customer extracts to a history as they stream in.
 
     Stream batches land in an inbox (one folder per micro-batch id, rewritten
@@ -107,7 +109,7 @@ def streaming_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFra
         batch.write.mode("overwrite").parquet(f"{inbox}/batch_id={batch_id}")
         apply_received(final=False)
 
-    stream = sj.read_stream(spark, source_dir, "customer_extracts")
+    stream = sj.read_stream(spark, source_dir, "customer_extracts", max_files_per_trigger)
     sj.run(stream.writeStream.option("checkpointLocation", ck).foreachBatch(sink))
     apply_received(final=True)
     return read_published(spark, history_root, hist.HISTORY)

@@ -107,3 +107,21 @@ def test_restarts_resume_without_losing_or_doubling_rows(spark, src, scratch_dir
     from skyledger.sources.tables import read_published
 
     assert rows_of(read_published(spark, hourly_root, "hourly")) == rows_of(expected)
+
+
+def test_customer_snapshot_with_extracts_split_over_files_and_copies(spark, src, scratch_dir):
+    import pyarrow.parquet as pq
+
+    from skyledger.plans import history as hist
+
+    customers = pq.read_table(f"{src}/customers.parquet")
+    extracts = pq.read_table(f"{src}/customer_extracts.parquet").sort_by("extracted_at")
+    pq.write_table(customers, f"{scratch_dir}/customers.parquet")
+    n = extracts.num_rows
+    # later files: an extract time split across two files, and some rows sent twice
+    pieces = [extracts.slice(0, n // 3), extracts.slice(n // 3, n // 3), extracts.slice(2 * (n // 3)), extracts.slice(0, 5)]
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, f"{scratch_dir}/customer_extracts-{i:02d}.parquet")
+    streamed = travel.streaming_customer_snapshot(spark, scratch_dir, max_files_per_trigger=1)
+    replayed = hist.history_in_one_pass(read_source(spark, src, "customers"), read_source(spark, src, "customer_extracts"))
+    assert rows_of(streamed) == rows_of(replayed.select(streamed.columns))
