@@ -77,27 +77,36 @@ def forecast_daily_seats(
     flights: DataFrame,
     start: _dt.date = _dt.date(2025, 7, 1),
     end: _dt.date = _dt.date(2025, 12, 31),
-    years: int = 6,
 ) -> DataFrame:
     """Seats per departure day from ``start`` to ``end`` from days before ``start``.
 
-    Each day is forecast as the mean of the same weekday 52, 104, ... weeks
-    earlier (up to ``years`` of them, those before ``start``; a day without
-    rows counts 0).  Averaging several aligned years cancels much of the
-    single-year noise that a one-year seasonal copy carries.
+    Demand follows the calendar (peak months and their exact boundaries recur
+    on the same dates every year, while weekdays barely differ), so each day
+    is forecast as the mean seat count of the same calendar date (month and
+    day) in all earlier years, a day without rows counting 0.  Averaging
+    several years cancels most of the noise a one-year copy carries, and
+    aligning on the date instead of a fixed 364-day lag keeps season
+    boundaries in place.  Both steps are grouped aggregates over at most 366
+    calendar keys.
     """
-    history = daily_seats(flights.filter(F.col("departure_date") < F.lit(start)))
-    first_day = flights.agg(F.min("departure_date")).scalar()
-    targets = flights.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("departure_date")
+    dated = flights.filter(F.col("departure_date").isNotNull())
+    before = dated.filter(F.col("departure_date") < F.lit(start))
+    counts = daily_seats(before)
+    first_day = dated.agg(F.min("departure_date")).scalar()
+    spark = flights.sparkSession
+    last_day = F.date_sub(F.lit(start), 1)
+    calendar = spark.range(1).select(
+        F.explode(F.when(first_day <= last_day, F.sequence(first_day, last_day))).alias("departure_date")
     )
-    lags = targets.select("departure_date", F.explode(F.sequence(F.lit(1), F.lit(years))).alias("k")).withColumn(
-        "past", F.date_sub("departure_date", F.col("k") * 364)
+    history = calendar.join(counts, "departure_date", "left").select(
+        F.month("departure_date").alias("m"),
+        F.dayofmonth("departure_date").alias("d"),
+        F.coalesce("seats", F.lit(0)).alias("seats"),
     )
-    lags = lags.filter((F.col("past") >= first_day) & (F.col("past") < F.lit(start)))
-    past = lags.join(history.withColumnRenamed("departure_date", "past"), "past", "left")
-    fc = past.groupBy("departure_date").agg(F.avg(F.coalesce("seats", F.lit(0))).alias("forecast_seats"))
-    return targets.join(fc, "departure_date", "left").select(
+    by_date = history.groupBy("m", "d").agg(F.avg("seats").alias("forecast_seats"))
+    targets = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("departure_date"))
+    keyed = targets.select("departure_date", F.month("departure_date").alias("m"), F.dayofmonth("departure_date").alias("d"))
+    return keyed.join(by_date, ["m", "d"], "left").select(
         "departure_date", F.coalesce("forecast_seats", F.lit(0.0)).cast("double").alias("forecast_seats")
     )
 
