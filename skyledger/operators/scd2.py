@@ -30,19 +30,6 @@ def _ts(as_of: _dt.datetime):
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def check_unique_keys(source: DataFrame, key: str, what: str) -> None:
-    """Raise if ``key`` is NULL or repeated in ``source`` (one small aggregate job)."""
-    bad = (
-        source.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col(key).isNull() | (F.col("n") > 1))
-        .limit(1)
-        .collect()
-    )
-    if bad:
-        raise ValueError(f"{what}: {key} {bad[0][key]!r} is NULL or repeated ({bad[0]['n']} rows)")
-
-
 def initial_history(source: DataFrame, key: str, attributes: Sequence[str], as_of: _dt.datetime) -> DataFrame:
     """First snapshot: every source row opens a version stamped ``as_of``.
 

@@ -11,14 +11,12 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import rows
 from skyledger.sources.catalog import source_schema
-from skyledger.sources.tables import publish, read_published
+from skyledger.sources.tables import publish
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -136,8 +134,3 @@ def booking_sessions(both: DataFrame) -> DataFrame:
         rows().alias("bookings"),
         F.count(F.when(F.col("booking_type") == "flight", 1)).alias("flight_rows"),
     )
-
-
-def latest(spark: SparkSession, root: str, name: str, select: Callable[[DataFrame], DataFrame] | None = None):
-    df = read_published(spark, root, name)
-    return select(df) if (df is not None and select) else df
