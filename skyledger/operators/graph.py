@@ -9,6 +9,8 @@ an iteration costs one Spark job.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """Label every node with the smallest node id reachable from it (undirected).
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -46,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", m
         .checkpoint(eager=True)
     )
     labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for i in range(max_iter):
+    for i in count():
         offered = labels.join(links, labels["id"] == links["a"]).groupBy(F.col("b").alias("id")).agg(
             F.min("label").alias("offer")
         )
@@ -66,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", m
     return labels.select(F.col("id").alias(node), F.col("label").alias("component_id"))
 
 
-def hop_distances(nodes: DataFrame, edges: DataFrame, origin, node: str = "id", max_iter: int = 100000) -> DataFrame:
+def hop_distances(nodes: DataFrame, edges: DataFrame, origin, node: str = "id") -> DataFrame:
     """Fewest directed edges from ``origin`` to each node; NULL when unreachable.
 
     Breadth-first search: each round expands the frontier by one hop through
@@ -83,7 +85,7 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, origin, node: str = "id",
     )
     reached = ids.filter(F.col("id") == F.lit(origin)).select("id", F.lit(0).alias("hops")).checkpoint(eager=True)
     frontier = reached
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         nxt = (
             frontier.join(links, frontier["id"] == links["a"])
             .select(F.col("b").alias("id"))
@@ -105,7 +107,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-8,
     block: int = 6,
-    max_blocks: int = 100,
     edges_per_task: int = 500_000,
 ) -> DataFrame:
     """PageRank with uniform teleport and uniform redistribution of dangling mass.
@@ -148,7 +149,7 @@ def pagerank(
         return flow.unionByName(zero).groupBy("id").agg((F.lit(base) + damping * F.sum("c")).alias("x"))
 
     x = ids.select("id", F.lit(base).alias("x"))
-    for b in range(max_blocks):
+    for b in count():
         for _ in range(block - 2):
             x = step(x)
         x1 = step(x)
