@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.common import new_folder
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.token_files import read_token_files, write_token_files
 
 
@@ -32,3 +33,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
     packed = pack_documents(_read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints of three-word shingles differ in at most three bits."""
+    return near_duplicates(_read(spark, source_dir, "documents"), words=3, radius=3)
