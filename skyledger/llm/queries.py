@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.common import new_folder
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.quality import judged_documents
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.token_files import read_token_files, write_token_files
 
@@ -38,3 +39,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints of three-word shingles differ in at most three bits."""
     return near_duplicates(_read(spark, source_dir, "documents"), words=3, radius=3)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure every document and judge it by its repetition and by the lines its source repeats."""
+    judged = judged_documents(_read(spark, source_dir, "documents"), host="source")
+    return judged.drop("removed_lines", "_host", "_key")
