@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.common import new_folder
+from skyledger.llm.hilbert import hilbert_shards
+from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import judged_documents
 from skyledger.llm.simhash import near_duplicates
@@ -45,3 +47,20 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure every document and judge it by its repetition and by the lines its source repeats."""
     judged = judged_documents(_read(spark, source_dir, "documents"), host="source")
     return judged.drop("removed_lines", "_host", "_key")
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rake all documents to tempered source, language and topic shares: each one's probability and draw."""
+    docs = _read(spark, source_dir, "documents")
+    mixed = mixed_documents(docs, topic_of(F.col("text"), topic_words(docs)))
+    return mixed.drop("text", "n_chars")
+
+
+def hilbert_sharding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal all documents out to 40 shards along the Hilbert curve over source, language and id."""
+    sharded = hilbert_shards(_read(spark, source_dir, "documents"), ["source", "lang", "doc_id"], shards=40)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang",
+    )
