@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.common import new_folder
 from skyledger.llm.hilbert import hilbert_shards
+from skyledger.llm.lm_scoring import scored_documents
 from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import judged_documents
@@ -64,3 +65,9 @@ def hilbert_sharding(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang",
     )
+
+
+def target_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents by cross-entropy difference to those labelled good and not toxic."""
+    good = _read(spark, source_dir, "labels").filter("quality = 1 and toxic = 0")
+    return scored_documents(_read(spark, source_dir, "documents"), good)
