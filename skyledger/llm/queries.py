@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import new_folder
+from skyledger.llm.common import new_folder, stage
 from skyledger.llm.hilbert import hilbert_shards
 from skyledger.llm.lm_scoring import scored_documents
 from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
@@ -15,6 +15,7 @@ from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import judged_documents
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.token_files import read_token_files, write_token_files
+from skyledger.llm.warc import captures, read_archives, sha1_base32, write_archives
 
 
 def tokenizer_file(name: str) -> str:
@@ -71,3 +72,27 @@ def target_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents by cross-entropy difference to those labelled good and not toxic."""
     good = _read(spark, source_dir, "labels").filter("quality = 1 and toxic = 0")
     return scored_documents(_read(spark, source_dir, "documents"), good)
+
+
+def page_captures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read them back and assemble each page's capture."""
+    folder = new_folder(spark, "warc")
+    write_archives(_read(spark, source_dir, "pages"), folder)
+    response, payload = F.col("response"), F.col("response.payload")
+    read = captures(read_archives(spark, folder)).select(
+        "record_id",
+        F.regexp_extract(F.col("metadata")[0]["payload"], r"page-id: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.octet_length(payload).cast("long").alias("_bytes"), sha1_base32(payload).alias("_digest"),
+        response["record_type"].alias("record_type"), response["refers_to"].alias("_refers_to"),
+        response["target_uri"].alias("url"), F.size("requests").alias("n_requests"),
+    )
+    read = stage(read, "captures")
+    # A revisit's payload is that of the response it refers to.
+    full = read.filter("record_type = 'response'").select(
+        F.col("record_id").alias("_refers_to"), F.col("page_id").alias("refers_to"),
+        F.col("_bytes").alias("_full_bytes"), F.col("_digest").alias("_full_digest"),
+    ).dropDuplicates(["_refers_to"])
+    return read.join(full, "_refers_to", "left").select(
+        "page_id", F.coalesce("_full_bytes", "_bytes").alias("payload_bytes"),
+        F.coalesce("_full_digest", "_digest").alias("payload_digest"), "record_type", "refers_to", "url", "n_requests",
+    )
