@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.common import new_folder, stage
 from skyledger.llm.hilbert import hilbert_shards
+from skyledger.llm.html_text import main_texts
 from skyledger.llm.lm_scoring import scored_documents
 from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
 from skyledger.llm.packing import pack_documents
@@ -96,3 +97,8 @@ def page_captures(spark: SparkSession, source_dir: str) -> DataFrame:
         "page_id", F.coalesce("_full_bytes", "_bytes").alias("payload_bytes"),
         F.coalesce("_full_digest", "_digest").alias("payload_digest"), "record_type", "refers_to", "url", "n_requests",
     )
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return main_texts(_read(spark, source_dir, "pages"))
