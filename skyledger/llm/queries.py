@@ -12,6 +12,7 @@ from skyledger.llm.hilbert import hilbert_shards
 from skyledger.llm.html_text import main_texts
 from skyledger.llm.lm_scoring import scored_documents
 from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
+from skyledger.llm.nearest import nearest_neighbours
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import judged_documents
 from skyledger.llm.simhash import near_duplicates
@@ -102,3 +103,9 @@ def page_captures(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract the main text of all pages."""
     return main_texts(_read(spark, source_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest neighbours, among all embeddings, of every one whose id is divisible by 20."""
+    vectors = _read(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)

@@ -199,3 +199,14 @@ class BKForest:
                 query = np.repeat(query, many)
                 at = np.arange(len(query)) + np.repeat(first - (np.cumsum(many) - many), many)
                 node = self.child[at]
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Repeated rows count once.  Rows without doc_id cannot be told apart from each other and stay.
+    """
+    groups = near_duplicates(docs, words, radius)
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
