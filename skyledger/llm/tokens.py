@@ -19,8 +19,12 @@ from tokenizers import Tokenizer
 _SPACE = r"[\s\v\x{85}\pZ]"
 _NO_CUT = f"{_SPACE} ({_SPACE}|$)"
 #: Pieces that a worker remembers; frequent words come early, so the first ones stay.
-_KEPT_PIECES = 600_000
-_SPLIT_BYTES = 32 << 20
+_KEPT_PIECES = 500_000
+_SPLIT_BYTES = 16 << 20
+
+#: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_VISIBLE = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -36,7 +40,10 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices ``start, start + 1, ...`` of all runs, one after the other."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+    kind = np.int32 if max(total, int(starts.max(initial=0))) < 2**31 else np.int64
+    out = np.repeat((starts - (ends - lengths)).astype(kind), lengths)
+    out += np.arange(total, dtype=kind)
+    return out
 
 
 class Encoder:
@@ -44,6 +51,9 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._ids(mark) for mark in ",."}
+        self.spaced = bool(self._ids(" "))  # whether white space has ids of its own
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
@@ -94,6 +104,35 @@ class Encoder:
             ids = np.concatenate(each)
         return ids, counts
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _tokenise(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece.  A word of letters alone, maybe with a comma or full stop, goes straight to the merges."""
+        marks = [piece[-1] if piece and piece[-1] in ",." else "" for piece in pieces]
+        words = [piece[: len(piece) - len(mark)].removeprefix(" ") for piece, mark in zip(pieces, marks)]
+        found: list[list[int]] = [[]] * len(pieces)
+        plain, rest = [], []
+        for i, word in enumerate(words):
+            entry = self.known.get(pieces[i][:-1]) if marks[i] else None
+            if not word.isalpha():
+                rest.append(i)
+            elif entry is None:
+                plain.append(i)
+            else:  # the same word without its mark is known
+                start = self.starts[entry]
+                found[i] = self.ids[start : start + self.lengths[entry]].tolist() + self.marks[marks[i]]
+        letters = " ".join([words[i] for i in plain])
+        if self.tokenizer.normalizer is not None:
+            letters = self.tokenizer.normalizer.normalize_str(letters)
+        merge, marked = self.model.tokenize, self.marks
+        for i, word in zip(plain, letters.encode().decode("latin-1").translate(_VISIBLE).split("\u0120")):
+            ids = [token.id for token in merge("\u0120" + word if self.spaced and pieces[i][0] == " " else word)]
+            found[i] = ids + marked[marks[i]] if marks[i] else ids
+        for i, encoding in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
+            found[i] = encoding.ids
+        return found
+
     def _forget_latest(self) -> None:
         while len(self.known) > _KEPT_PIECES:
             self.known.popitem()
@@ -102,10 +141,10 @@ class Encoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         known = self.known
-        new = [w for w in words if w not in known]
+        new = sorted((w for w in words if w not in known), key=len)  # a word before the same one with a mark
         for k in range(0, len(new), 4096):
             some = new[k : k + 4096]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            found = self._tokenise(some)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
             n = len(known)
