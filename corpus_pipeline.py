@@ -29,7 +29,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Sample the documents to tempered shares of sources, languages and topics."""
-    mixed = mixed_documents(docs, topic_of(F.col("text"), topic_words(docs)))
+    mixed = mixed_documents(docs, topic_of(F.col("text"), F.col("lang"), topic_words(docs)))
     return mixed.filter("mix_sampled").select(*docs.columns)
 
 

@@ -20,10 +20,10 @@ from skyledger.llm.common import broadcast_if_small
 from skyledger.sources.workspace import shared_dir
 
 #: Sweeps over all targets between two checkpoints.
-_SWEEPS = 3
+_SWEEPS = 4
 
 
-def raked_weights(cells: DataFrame, shares: dict[str, str], weight: str = "tokens", tolerance: float = 1e-6) -> DataFrame:
+def raked_weights(cells: DataFrame, shares: dict[str, str], weight: str = "tokens", tolerance: float = 1e-4) -> DataFrame:
     """Add ``factor`` to ``cells``: what to multiply ``weight`` by so that every target holds.
 
     ``shares`` maps a column of ``cells`` to the column with its value's target
@@ -58,8 +58,8 @@ def mixed_documents(
 
     A value's target share is its present token share to the power of the
     column's exponent, scaled to sum to 1: 1 leaves the shares alone and 0 makes
-    them equal.  Returns ``docs`` with ``mix_topic``, ``mix_tokens`` (words and one
-    end token), ``mix_factor``, ``mix_probability`` and ``mix_sampled``.
+    them equal.  Returns ``docs`` with ``mix_topic``, ``mix_tokens`` (spaces
+    and line ends and one), ``mix_factor``, ``mix_probability`` and ``mix_sampled``.
 
     The probability is the factor over the largest factor, so none is cut off
     at 1.  The draw hashes the row's id and text with ``seed``: it is the same in every
@@ -72,7 +72,7 @@ def mixed_documents(
     known = docs.withColumns({
         **{f"_{name}": F.coalesce(key.cast("string"), F.lit("\0")) for name, key in keys.items()},
         "mix_topic": topic,
-        "mix_tokens": F.regexp_count(text, F.lit(r"\S+")) + F.lit(1).cast("long"),
+        "mix_tokens": _occurrences(text, " ") + _occurrences(text, "\n") + 1,
     })
     columns = [f"_{name}" for name in keys]
     cells = known.groupBy(*columns).agg(F.sum("mix_tokens").alias("tokens"))
@@ -97,20 +97,33 @@ def mixed_documents(
     )
 
 
-def topic_words(docs: DataFrame, topics: int = 12, letters: int = 8) -> list[str]:
-    """The ``topics`` words of at least ``letters`` letters that the most documents contain."""
+def topic_words(docs: DataFrame, topics: int = 6, letters: int = 8) -> dict[str | None, list[str]]:
+    """For each language the words of at least ``letters`` letters that most of its documents contain.
+
+    Topics are counted off within a language, so that they do not stand for languages,
+    whose shares have a target of their own.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{{letters},}})"), F.lit(1))
-    found = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    return [row["word"] for row in found.orderBy(F.desc("count"), "word").limit(topics).collect()]
-
-
-def topic_of(text: Column, words: list[str]) -> Column:
-    """The one of ``words`` that a text has most often (the first in alphabetical order at a tie), else null."""
-    if not words:
-        return F.lit(None).cast("string")
-    hits = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})"), F.lit(1))
-    counted = F.transform(
-        F.array_sort(F.array_distinct(hits)),
-        lambda word: F.struct((-F.size(F.filter(hits, lambda hit: hit == word))).alias("n"), word.alias("word")),
-    )
-    return F.array_min(counted)["word"]
+    found = docs.select("lang", F.explode(F.array_distinct(words)).alias("word")).groupBy("lang", "word").count()
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    chosen: dict[str | None, list[str]] = {}
+    for row in found.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= topics).orderBy("lang", "n").collect():
+        chosen.setdefault(row["lang"], []).append(row["word"])
+    return chosen
+
+
+def topic_of(text: Column, lang: Column, words: dict[str | None, list[str]]) -> Column:
+    """The number (from 1) of its language's word that a text holds most often, also within longer words.
+
+    The smaller number wins a tie; a text with none of the words has topic 0.
+    """
+    lower, topic = F.lower(text), F.lit(0)
+    for language, own in words.items():
+        counted = [F.struct(_occurrences(lower, word).alias("n"), F.lit(-n).alias("topic")) for n, word in enumerate(own, 1)]
+        most = F.array_max(F.array(F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("topic")), *counted))
+        topic = F.when(lang.eqNullSafe(F.lit(language)), -most["topic"]).otherwise(topic)
+    return topic
+
+
+def _occurrences(text: Column, part: str) -> Column:
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))) / len(part.encode())).cast("long")

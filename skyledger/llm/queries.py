@@ -56,7 +56,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rake all documents to tempered source, language and topic shares: each one's probability and draw."""
     docs = _read(spark, source_dir, "documents")
-    mixed = mixed_documents(docs, topic_of(F.col("text"), topic_words(docs)))
+    mixed = mixed_documents(docs, topic_of(F.col("text"), F.col("lang"), topic_words(docs)))
     return mixed.drop("text", "n_chars")
 
 

@@ -16,7 +16,7 @@ _WORD = np.uint64(32)
 _SLOTS = np.uint64(SLOT_BITS)
 _MASK = np.uint64((1 << SLOT_BITS) - 1)
 _FULL = np.uint64(31 - SLOT_BITS + 32)
-LANES = 1024
+LANES = 4096
 CHECKPOINT_ROWS = 256
 
 

@@ -29,7 +29,7 @@ from skyledger.llm.rans import Coder, frequencies
 from skyledger.llm.tokens import binary_slices, encoder, with_end
 
 #: A block is closed at this many tokens; a longer document has a block of its own.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 22
 
 _TOKENS = "part int, first long, doc_id long, ids binary"
 _BLOCKS = (
@@ -53,17 +53,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
         .repartitionByRange(partitions, "doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", "text")
     )
-    staged = stage(ordered.mapInArrow(_tokenise(tokenizer), _TOKENS), "token-ids")
-
     size = max(encoder(tokenizer).tokenizer.get_vocab().values()) + 1
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    staged = stage(ordered.mapInArrow(_tokenise(tokenizer, kind), _TOKENS), "token-ids")
+
     counts = np.zeros(size, np.int64)
-    totals = staged.select("ids").mapInArrow(_count(size), "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    totals = staged.select("ids").mapInArrow(_count(size, kind), "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
     for row in totals.collect():  # at most the vocabulary
         counts[row["id"]] = row["n"]
     frequency = frequencies(counts)
     table = spark.createDataFrame(list(enumerate(frequency.tolist())), "id int, frequency int")
     table.coalesce(1).write.parquet(f"{folder}/frequencies")
-    staged.mapInArrow(_encode(frequency), _BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
+    staged.mapInArrow(_encode(frequency, kind), _BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _tokenise(tokenizer: str):
+def _tokenise(tokenizer: str, kind: str):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         part, before = TaskContext.get().partitionId(), 0
@@ -93,34 +94,34 @@ def _tokenise(tokenizer: str):
             ids, counts = with_end(*encode(batch["text"]))
             first = before + np.cumsum(counts) - counts
             before += len(ids)
-            columns = [pa.array(np.full(len(counts), part, np.int32)), pa.array(first), batch["doc_id"], binary_slices(ids, counts)]
+            columns = [pa.array(np.full(len(counts), part, np.int32)), pa.array(first), batch["doc_id"], binary_slices(ids, counts, kind)]
             yield pa.RecordBatch.from_arrays(columns, ["part", "first", "doc_id", "ids"])
 
     return tokenise
 
 
-def _count(size: int):
+def _count(size: int, kind: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size, np.int64)
         for batch in batches:
-            found += np.bincount(_flat(batch["ids"])[0], minlength=size)
+            found += np.bincount(_flat(batch["ids"], kind)[0], minlength=size)
         there = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(there, pa.int32()), pa.array(found[there])], ["id", "n"])
 
     return count
 
 
-def _flat(slices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat(slices: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a column of slices in one array, and how many each row has."""
-    joined = np.frombuffer(b"".join(slices.to_pylist()), "<u4")
-    return joined, pc.binary_length(slices).to_numpy().astype(np.int64) // 4
+    joined = np.frombuffer(b"".join(slices.to_pylist()), kind)
+    return joined, pc.binary_length(slices).to_numpy().astype(np.int64) // joined.itemsize
 
 
-def _encode(frequency: np.ndarray):
+def _encode(frequency: np.ndarray, kind: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequency)
         for batch in batches:
-            ids, counts = _flat(batch["ids"])
+            ids, counts = _flat(batch["ids"], kind)
             part, first = batch["part"].to_numpy(), batch["first"].to_numpy()
             ends = np.cumsum(counts)
             follows = (part[1:] == part[:-1]) & (first[1:] == first[:-1] + counts[:-1])
@@ -134,7 +135,7 @@ def _encode(frequency: np.ndarray):
                 row = {
                     "part": part[a], "first": first[a], "doc_ids": batch["doc_id"][a:b].to_pylist(),
                     "doc_tokens": counts[a:b], "lanes": lanes, "states": states.tobytes(), "words_before": before,
-                    "words": words.tobytes(), "crc32": zlib.crc32(tokens.tobytes()),
+                    "words": words.tobytes(), "crc32": zlib.crc32(tokens.astype("<u4").tobytes()),
                 }
                 yield pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 _SPACE = r"[\s\v\x{85}\pZ]"
 _NO_CUT = f"{_SPACE} ({_SPACE}|$)"
 #: Pieces that a worker remembers; frequent words come early, so the first ones stay.
-_KEPT_PIECES = 500_000
+_KEPT_PIECES = 700_000
 _SPLIT_BYTES = 16 << 20
 
 #: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
@@ -169,8 +169,8 @@ def with_end(ids: np.ndarray, counts: np.ndarray, end: int = 0) -> tuple[np.ndar
     return out, counts + 1
 
 
-def binary_slices(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Each document's ids as little-endian unsigned 32-bit integers."""
-    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64) * 4
-    data = pa.py_buffer(ids.astype("<u4", copy=False).tobytes())
+def binary_slices(ids: np.ndarray, counts: np.ndarray, kind: str = "<u4") -> pa.Array:
+    """Each document's ids as bytes, by default as little-endian unsigned 32-bit integers."""
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64) * np.dtype(kind).itemsize
+    data = pa.py_buffer(ids.astype(kind, copy=False).tobytes())
     return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), data]).cast(pa.binary())
