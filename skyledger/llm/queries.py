@@ -90,13 +90,14 @@ def page_captures(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     read = stage(read, "captures")
     # A revisit's payload is that of the response it refers to.
-    full = read.filter("record_type = 'response'").select(
-        F.col("record_id").alias("_refers_to"), F.col("page_id").alias("refers_to"),
-        F.col("_bytes").alias("_full_bytes"), F.col("_digest").alias("_full_digest"),
+    responses, revisits = read.filter("record_type = 'response'"), read.filter("record_type = 'revisit'")
+    full = responses.select(
+        F.col("record_id").alias("_refers_to"), F.col("page_id").alias("refers_to"), "_bytes", "_digest"
     ).dropDuplicates(["_refers_to"])
-    return read.join(full, "_refers_to", "left").select(
-        "page_id", F.coalesce("_full_bytes", "_bytes").alias("payload_bytes"),
-        F.coalesce("_full_digest", "_digest").alias("payload_digest"), "record_type", "refers_to", "url", "n_requests",
+    resolved = revisits.drop("_bytes", "_digest").join(full, "_refers_to", "left")
+    return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved).select(
+        "page_id", F.col("_bytes").alias("payload_bytes"), F.col("_digest").alias("payload_digest"),
+        "record_type", "refers_to", "url", "n_requests",
     )
 
 
