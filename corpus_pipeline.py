@@ -7,10 +7,9 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.llm.common import stage
-from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
+from skyledger.llm.mixing import mixed_documents, topic_words, with_topic
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import clean_documents
 from skyledger.llm.queries import tokenizer_file
@@ -29,7 +28,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Sample the documents to tempered shares of sources, languages and topics."""
-    mixed = mixed_documents(docs, topic_of(F.col("text"), F.col("lang"), topic_words(docs)))
+    mixed = mixed_documents(with_topic(docs, topic_words(docs)))
     return mixed.filter("mix_sampled").select(*docs.columns)
 
 

@@ -52,13 +52,13 @@ def raked_weights(cells: DataFrame, shares: dict[str, str], weight: str = "token
 
 
 def mixed_documents(
-    docs: DataFrame, topic: Column, exponents: dict[str, float] | None = None, seed: int = 17
+    docs: DataFrame, topic: str = "topic", exponents: dict[str, float] | None = None, seed: int = 17
 ) -> DataFrame:
     """Rake the documents to tempered source, language and topic shares, and draw a sample.
 
     A value's target share is its present token share to the power of the
     column's exponent, scaled to sum to 1: 1 leaves the shares alone and 0 makes
-    them equal.  Returns ``docs`` with ``mix_topic``, ``mix_tokens`` (spaces
+    them equal.  Returns ``docs`` with ``mix_tokens`` (spaces
     and line ends and one), ``mix_factor``, ``mix_probability`` and ``mix_sampled``.
 
     The probability is the factor over the largest factor, so none is cut off
@@ -67,11 +67,10 @@ def mixed_documents(
     their own; null and empty texts weigh one token.
     """
     exponents = exponents or {"source": 0.9, "lang": 0.9, "topic": 0.9}
-    keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
+    keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topic)}
     text = F.coalesce(F.col("text"), F.lit(""))
     known = docs.withColumns({
         **{f"_{name}": F.coalesce(key.cast("string"), F.lit("\0")) for name, key in keys.items()},
-        "mix_topic": topic,
         "mix_tokens": _occurrences(text, " ") + _occurrences(text, "\n") + 1,
     })
     columns = [f"_{name}" for name in keys]
@@ -112,17 +111,18 @@ def topic_words(docs: DataFrame, topics: int = 6, letters: int = 8) -> dict[str
     return chosen
 
 
-def topic_of(text: Column, lang: Column, words: dict[str | None, list[str]]) -> Column:
-    """The number (from 1) of its language's word that a text holds most often, also within longer words.
+def with_topic(docs: DataFrame, words: dict[str | None, list[str]]) -> DataFrame:
+    """Add ``topic``: the number (from 1) of the language's word that a text holds most often, also within longer words.
 
     The smaller number wins a tie; a text with none of the words has topic 0.
     """
-    lower, topic = F.lower(text), F.lit(0)
+    topic, nothing = F.lit(0), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("topic"))
     for language, own in words.items():
-        counted = [F.struct(_occurrences(lower, word).alias("n"), F.lit(-n).alias("topic")) for n, word in enumerate(own, 1)]
-        most = F.array_max(F.array(F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("topic")), *counted))
-        topic = F.when(lang.eqNullSafe(F.lit(language)), -most["topic"]).otherwise(topic)
-    return topic
+        counted = [F.struct(_occurrences(F.col("_lower"), word).alias("n"), F.lit(-n).alias("topic")) for n, word in enumerate(own, 1)]
+        most = F.array_max(F.array(nothing, *counted))
+        topic = F.when(F.col("lang").eqNullSafe(F.lit(language)), -most["topic"]).otherwise(topic)
+    # A column of its own, as each branch above would lower-case the text again.
+    return docs.withColumn("_lower", F.lower("text")).withColumn("topic", topic).drop("_lower")
 
 
 def _occurrences(text: Column, part: str) -> Column:

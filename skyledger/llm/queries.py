@@ -11,7 +11,7 @@ from skyledger.llm.common import new_folder, stage
 from skyledger.llm.hilbert import hilbert_shards
 from skyledger.llm.html_text import main_texts
 from skyledger.llm.lm_scoring import scored_documents
-from skyledger.llm.mixing import mixed_documents, topic_of, topic_words
+from skyledger.llm.mixing import mixed_documents, topic_words, with_topic
 from skyledger.llm.nearest import nearest_neighbours
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import judged_documents
@@ -56,7 +56,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rake all documents to tempered source, language and topic shares: each one's probability and draw."""
     docs = _read(spark, source_dir, "documents")
-    mixed = mixed_documents(docs, topic_of(F.col("text"), F.col("lang"), topic_words(docs)))
+    mixed = mixed_documents(with_topic(docs, topic_words(docs)))
     return mixed.drop("text", "n_chars")
 
 
