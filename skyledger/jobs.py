@@ -24,7 +24,7 @@ from skyledger.plans import analytics, arrivals, estimates, learning, network, q
 from skyledger.plans import customers as cust
 from skyledger.plans import history as hist
 from skyledger.sources import staging
-from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path, source_schema
+from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path
 from skyledger.sources.staging import mirror_sources
 from skyledger.sources.tables import latest_entry, materialize, publish, read_published, run_concurrently, table_path
 from skyledger.sources.workspace import job_root
@@ -322,7 +322,7 @@ def create_staging_table(spark: SparkSession, source_dir: str) -> DataFrame:
     root = job_root(spark, source_dir, "staging")
     rows_ = []
     for name in SOURCE_TABLES:
-        schema = staging.create_staging_table(spark, root, name, source_schema(name))
+        schema = staging.create_staging_table(spark, root, name, staging.stored_schema(spark, source_dir, name))
         rows_ += [r[:4] for r in staging.schema_rows(name, schema)]
     return spark.createDataFrame(rows_, "table_name STRING, column_position INT, column_name STRING, data_type STRING")
 

@@ -8,7 +8,7 @@ here gives exactly 1..n in sort order while every step stays distributed:
 1. Collapse exact copies into one row with a copy count (partial aggregation
    runs before the shuffle, so a huge group of copies costs one row per task)
    and checkpoint that, so the input plan (for a fact: all its lookups) runs
-   once whichever path follows.
+   once.
 2. Expand the copies again with a copy ordinal.  Now every row has a unique
    sort key (all columns plus the ordinal), so range partitioning can split
    any hot key or group of copies across tasks.
@@ -51,36 +51,24 @@ def _expand_copies(counted: DataFrame, copies: str, ordinal: str) -> DataFrame:
     return with_chunk.withColumn(ordinal, F.explode(F.sequence(first, last))).drop("_chunk", copies)
 
 
-SINGLE_TASK_ROWS = 1_000_000  # inputs up to this size are numbered by one task
-
-
 def with_surrogate_key(
     df: DataFrame,
     key: str,
     order_by: Sequence[str],
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Prepend ``key`` = 1..n following ``order_by`` and then all other columns.
 
     Every sort column is ascending with NULLs last.  The input plan runs
     exactly once: its rows are collapsed into (distinct row, copies) and
-    checkpointed, and the total is read from that checkpoint.  Up to
-    ``single_task_rows`` rows a plain window numbers the expanded rows in one
-    task (deterministic, because only identical rows can tie); larger inputs
-    take the distributed path, whose result is checkpointed as well, so keys
-    never change when the result is re-read.
+    checkpointed.  The numbered rows are checkpointed as well, so keys never
+    change when the result is re-read.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    if single_task_rows is None:
-        single_task_rows = SINGLE_TASK_ROWS
     columns = df.columns
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
-    total = counted.agg(F.sum("_copies")).first()[0] or 0
     expanded = _expand_copies(counted, "_copies", "_copy")
-    if total <= single_task_rows:
-        return with_bounded_row_number(expanded.drop("_copy"), key, order_by)
     return _distributed_surrogate_key(expanded, columns, key, order_by, partitions)
 
 

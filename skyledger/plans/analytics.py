@@ -298,8 +298,8 @@ AGE_BANDS = ((0, 17, "0-17"), (18, 29, "18-29"), (30, 44, "30-44"), (45, 64, "45
 
 def age_band(age) -> F.Column:
     expr = None
-    for lo, hi, label in AGE_BANDS:
-        cond = (age >= lo) & (age <= hi)
+    for _, hi, label in AGE_BANDS:
+        cond = age <= hi  # the bands are in order, and a negative age is in the first
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.when(age >= 65, "65+")
 

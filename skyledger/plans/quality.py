@@ -107,7 +107,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
         aggs.append(F.min(c).cast("string").alias(f"_lo{i}"))
         aggs.append(F.max(c).cast("string").alias(f"_hi{i}"))
         if isinstance(f.dataType, StringType):
-            aggs.append(F.count(F.when(c.rlike("^ | $"), 1)).alias(f"_p{i}"))
+            aggs.append(F.count(F.when(c.startswith(" ") | c.endswith(" "), 1)).alias(f"_p{i}"))
     wide = df.agg(*aggs)
     stats = wide.select(
         F.explode(

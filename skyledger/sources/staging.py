@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.catalog import SOURCE_TABLES, read_source, source_path
+from skyledger.sources.catalog import SOURCE_TABLES, source_path
 from skyledger.sources.tables import latest_entry, publish, run_concurrently, table_path
 
 SCHEMA_DDL = "table_name STRING, column_position INT, column_name STRING, data_type STRING, is_nullable BOOLEAN"
@@ -36,6 +36,11 @@ def stored_schema(spark: SparkSession, source_dir: str, name: str) -> StructType
     return spark.read.parquet(source_path(source_dir, name)).schema
 
 
+def stored_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table with the schema its files have now, so that a changed one does not go unseen."""
+    return spark.read.schema(stored_schema(spark, source_dir, name)).parquet(source_path(source_dir, name))
+
+
 def discover_schema(spark: SparkSession, source_dir: str, names=SOURCE_TABLES) -> DataFrame:
     """One row per column of each source table, in stored order, with its Spark type."""
     rows = [r for name in names for r in schema_rows(name, stored_schema(spark, source_dir, name))]
@@ -139,14 +144,14 @@ def truncate_and_load(spark: SparkSession, staging_root: str, name: str, source:
 
 def load_source(spark: SparkSession, source_dir: str, staging_root: str, name: str) -> tuple[DataFrame, int]:
     """Create staging ``name`` if needed, then load it from its source."""
-    source = read_source(spark, source_dir, name)
+    source = stored_source(spark, source_dir, name)
     create_staging_table(spark, staging_root, name, source.schema)
     return truncate_and_load(spark, staging_root, name, source)
 
 
 def _load_one(spark: SparkSession, source_dir: str, staging_root: str, name: str) -> tuple[DataFrame, int]:
     """Load ``name``: the first load of a missing staging table creates it with the source schema."""
-    source = read_source(spark, source_dir, name)
+    source = stored_source(spark, source_dir, name)
     return _replace(spark, staging_root, name, source, _entry(spark, staging_root, name))
 
 

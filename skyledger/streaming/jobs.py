@@ -22,14 +22,13 @@ from skyledger.sources.tables import publish
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of table ``name`` in ``source_dir`` as a file stream with its declared schema.
 
-    The stream watches the folder and takes ``<name>.parquet`` and every file
-    that arrives later as ``<name>-<anything>.parquet``.
+    The stream takes ``<name>.parquet``, a file or a folder of files, and every
+    file that arrives later in that folder or as ``<name>-<anything>.parquet``.
     """
-    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
-    reader = spark.readStream.schema(source_schema(name)).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(source_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir.rstrip("/"))
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def read_stream_path(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -117,7 +116,7 @@ def daily_travel_counts(both: DataFrame) -> DataFrame:
     )
 
 
-SESSION_GAP = "30 minutes 1 microsecond"  # rows exactly 30 minutes apart stay in one session
+SESSION_GAP = "30 minutes"  # rows exactly 30 minutes apart stay in one session
 
 
 def booking_sessions(both: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ read again, and rows are never written twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans import history as hist
-from skyledger.sources.catalog import CUSTOMER_COLUMNS, read_source
-from skyledger.sources.tables import read_published
+from skyledger.sources.catalog import CUSTOMER_COLUMNS, read_source, source_schema
+from skyledger.sources.tables import new_version, read_published
 from skyledger.sources.workspace import job_root
 from skyledger.streaming import jobs as sj
 
@@ -82,34 +81,24 @@ def streaming_customer_snapshot(
     """Apply customer extracts to a history as they stream in.
 
     Stream batches land in an inbox (one folder per micro-batch id, rewritten
-    whole on a replay, so a restart cannot double them).  An extract time is
-    applied once a later extract time has been seen, and the remaining ones
-    when the available input is consumed; the history's commit log records
-    applied times, so none is applied twice.
+    whole on a replay, so a restart cannot double them).  When the available
+    input is consumed, the history is replayed from all extracts received so
+    far, so rows of one extract may arrive in any order and in several batches.
     """
     area = job_root(spark, source_dir, "streams") + "/customer_snapshot"
-    history_root, inbox, ck = area + "/history", area + "/inbox", area + "/checkpoint"
-    first = (hist.FIRST_LOAD_TIME, read_source(spark, source_dir, "customers").select(*CUSTOMER_COLUMNS))
-    hist.apply_batches(spark, history_root, [first])
-
-    def apply_received(final: bool) -> None:
-        try:
-            received = spark.read.parquet(inbox)
-        except AnalysisException:
-            return
-        times = hist.extract_times(received)
-        ready = times if final else times[:-1]
-        batches = [
-            (t, received.filter(F.col("extracted_at") == F.lit(t).cast("timestamp_ntz")).select(*CUSTOMER_COLUMNS))
-            for t in ready
-        ]
-        hist.apply_batches(spark, history_root, [first, *batches])
+    inbox, ck = area + "/inbox", area + "/checkpoint"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{inbox}/batch_id={batch_id}")
-        apply_received(final=False)
 
     stream = sj.read_stream(spark, source_dir, "customer_extracts", max_files_per_trigger)
     sj.run(stream.writeStream.option("checkpointLocation", ck).foreachBatch(sink))
-    apply_received(final=True)
+    received = spark.read.schema(source_schema("customer_extracts")).parquet(f"{inbox}/batch_id=*")
+    batches = [
+        (t, received.filter(F.col("extracted_at") == F.lit(t).cast("timestamp_ntz")).select(*CUSTOMER_COLUMNS))
+        for t in hist.extract_times(received)
+    ]
+    first = (hist.FIRST_LOAD_TIME, read_source(spark, source_dir, "customers").select(*CUSTOMER_COLUMNS))
+    history_root = f"{area}/history/{new_version()}"
+    hist.apply_batches(spark, history_root, [first, *batches])
     return read_published(spark, history_root, hist.HISTORY)

@@ -1,32 +1,10 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Rows of a DataFrame in a form that compares without regard to order."""
 
 from __future__ import annotations
 
 import datetime as _dt
 import math
 
-import duckdb
-
-SOURCE_NAMES = (
-    "airports",
-    "aircrafts",
-    "airlines",
-    "hotel",
-    "customers",
-    "customer_extracts",
-    "flight_bookings",
-    "hotel_bookings",
-)
-
-
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in SOURCE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    rel = con.sql(sql)
-    return list(rel.columns), rel.fetchall()
-
-
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -56,17 +34,6 @@ def _key_part(x):
     return (x is None, str(x))
 
 
-def diff(spark_rows, duck_rows, limit: int = 5) -> str | None:
-    """None when equal as multisets (floats to 6 places), else a short description."""
-    a, b = normalized(spark_rows), normalized(duck_rows)
-    if a == b:
-        return None
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
-    return f"rows spark={len(a)} duckdb={len(b)}; only spark: {only_a}; only duckdb: {only_b}"
-
-
 def rows_of(df) -> list[tuple]:
     """A DataFrame's rows as sorted, normalised tuples (NULLs sort last)."""
     return normalized([tuple(r) for r in df.collect()])

@@ -24,7 +24,7 @@ def test_distributed_keys_match_row_number(spark):
     df = spark.createDataFrame(rows, "a int, b string, c int")
     expected = as_rows(reference_keys(df, "k", ["a"]))
     for parts in (1, 3, 8):
-        got = with_surrogate_key(df.repartition(parts), "k", ["a"], partitions=parts, single_task_rows=0)
+        got = with_surrogate_key(df.repartition(parts), "k", ["a"], partitions=parts)
         assert as_rows(got) == expected
 
 
@@ -33,7 +33,7 @@ def test_hot_group_of_copies_is_split_across_partitions(spark):
     hot = [(1, "same")] * 300
     rest = [(i, f"v{i}") for i in range(2, 602)]
     df = spark.createDataFrame(hot + rest, "id int, v string")
-    got = with_surrogate_key(df, "k", ["id"], partitions=6, single_task_rows=0)
+    got = with_surrogate_key(df, "k", ["id"], partitions=6)
     keys = [r["k"] for r in got.collect()]
     assert sorted(keys) == list(range(1, 901))
     assert as_rows(got) == as_rows(reference_keys(df, "k", ["id"]))
@@ -41,7 +41,7 @@ def test_hot_group_of_copies_is_split_across_partitions(spark):
 
 def test_string_ids_sort_in_binary_order(spark):
     df = spark.createDataFrame([("A",), ("9",), ("10",)], "aircraft_id string")
-    got = {r["aircraft_id"]: r["k"] for r in with_surrogate_key(df, "k", ["aircraft_id"], single_task_rows=0).collect()}
+    got = {r["aircraft_id"]: r["k"] for r in with_surrogate_key(df, "k", ["aircraft_id"]).collect()}
     assert got == {"10": 1, "9": 2, "A": 3}
     small = {r["aircraft_id"]: r["k"] for r in with_bounded_row_number(df, "k", ["aircraft_id"]).collect()}
     assert small == got
@@ -49,7 +49,7 @@ def test_string_ids_sort_in_binary_order(spark):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "a int")
-    assert with_surrogate_key(df, "k", ["a"], single_task_rows=0).count() == 0
+    assert with_surrogate_key(df, "k", ["a"]).count() == 0
 
 
 @settings(max_examples=8, deadline=None)
@@ -59,5 +59,5 @@ def test_empty_input(spark):
 )
 def test_keys_property(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b string")
-    got = with_surrogate_key(df.repartition(parts), "k", ["b"], partitions=parts, single_task_rows=0)
+    got = with_surrogate_key(df.repartition(parts), "k", ["b"], partitions=parts)
     assert as_rows(got) == as_rows(reference_keys(df, "k", ["b"]))

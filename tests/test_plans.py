@@ -31,7 +31,7 @@ def test_no_python_udfs_in_job_plans(spark, data_dir):
 def test_fact_keys_do_not_use_a_single_partition(spark, data_dir):
     fb = read_source(spark, f"{data_dir}/sf0.001", "flight_bookings")
     rows = fb.select("trip_id", "flight_number", "seat_number", "price")
-    keyed = with_surrogate_key(rows, "k", ["trip_id", "flight_number", "seat_number"], single_task_rows=0)
+    keyed = with_surrogate_key(rows, "k", ["trip_id", "flight_number", "seat_number"])
     assert "SinglePartition" not in plan_text(keyed)
 
 
