@@ -20,11 +20,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans import analytics, arrivals, estimates, learning, network, quality, reports, warehouse
+from skyledger.plans import analytics, arrivals, capacity, estimates, key_audit, learning, network, quality, reports, warehouse
 from skyledger.plans import customers as cust
 from skyledger.plans import history as hist
 from skyledger.sources import staging
 from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path
+from skyledger.sources.constraints import load_under_constraints
 from skyledger.sources.staging import mirror_sources
 from skyledger.sources.tables import latest_entry, materialize, publish, read_published, run_concurrently, table_path
 from skyledger.sources.workspace import job_root
@@ -337,9 +338,20 @@ def mirror_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
+def constrained_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load staging under the source catalogue's lengths and NOT NULL rules; violations per column."""
+    root = job_root(spark, source_dir, "constrained_staging")
+    return load_under_constraints(spark, source_dir, root, read_source(spark, source_dir, "source_columns"))
+
+
 # --------------------------------------------------------------------------- data quality
 
 
+def warehouse_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that break each documented key of the nine warehouse tables."""
+    return key_audit.key_audit(warehouse_tables(spark, source_dir))
+
+
 def booking_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine flight rows with missing or dangling references into their own table."""
     src = read_sources(spark, source_dir)
@@ -472,7 +484,7 @@ def export_partitioned_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     key = F.col("departure_date_key")
     parted = fact.withColumn("year", F.floor(key / 10000).cast("int")).withColumn(
         "month", (F.floor(key / 100) % 100).cast("int")
-    )
+    ).hint("rebalance", "year", "month")  # few files per month; large months are split
     root = job_root(spark, source_dir, "exports")
     version = publish(spark, root, {"fct_flight_bookings": parted}, partition_by={"fct_flight_bookings": ["year", "month"]})
     back = spark.read.parquet(table_path(root, "fct_flight_bookings", version))
@@ -527,8 +539,8 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Booking rows that arrived more than a day behind the arrival clock, per arrival day."""
-    return arrivals.late_arrivals(_flights(spark, source_dir), _stays(spark, source_dir))
+    """Booking rows that arrived more than a day after they were booked, per arrival day."""
+    return arrivals.late_arrivals(read_source(spark, source_dir, "booking_arrivals"))
 
 
 def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -553,3 +565,30 @@ def airline_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.daily_active_customers(_flights(spark, source_dir), _stays(spark, source_dir))
+
+
+# --------------------------------------------------------------------------- capacity and customers
+
+
+def hotel_capacity_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.hotel_capacity_utilisation(_stays(spark, source_dir), read_source(spark, source_dir, "hotel_rooms"))
+
+
+def route_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.route_load_factor(_flights(spark, source_dir), read_source(spark, source_dir, "aircraft_seats"))
+
+
+def overlapping_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.overlapping_stays(_stays(spark, source_dir))
+
+
+def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each customer's churn flag, then count them per country and age band."""
+    people = warehouse.current_customers(warehouse_tables(spark, source_dir)["dim_customer"])
+    churn = cust.customer_churn(people, _flights(spark, source_dir), _stays(spark, source_dir))
+    return cust.churn_by_group(_model(spark, source_dir, "customer_churn", churn))
+
+
+def monthly_price_mix_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse_tables(spark, source_dir)
+    return reports.monthly_price_mix_effect(w["fct_flight_bookings"], w["dim_date"])

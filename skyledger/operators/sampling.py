@@ -1,80 +1,19 @@
-"""Reproducible stratified sampling with a guaranteed allocation per stratum.
-
-Plain Bernoulli sampling keeps each row with probability p on its own, but
-the number kept per stratum then varies binomially, and with many strata some
-stratum lands far from p * n.  Systematic sampling over a random order keeps
-every row with the same probability p while the number kept per stratum is
-always floor or ceil of p * n:
-
-1. Every row draws a uniform number ``u`` from ``rand(seed)``; the order of
-   ``u`` is a random permutation of the stratum.
-2. Each stratum is cut into buckets of ``u`` so that a bucket holds at most
-   about ``rows_per_bucket`` rows; bucket counts (one small row per bucket)
-   give each bucket's offset inside its stratum.
-3. The rank of a row is its bucket offset plus its position by ``u`` inside
-   the bucket (a window over one bounded bucket, never over a whole stratum,
-   so a stratum holding a third of the table is still spread over tasks).
-4. Rank r is kept when floor(r p + w) steps up, with a start w in [0, 1)
-   drawn per stratum from the seed.
-"""
+"""Reproducible sampling of stored rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _stratum_columns(df: DataFrame, strata: Sequence) -> tuple[DataFrame, list[str]]:
-    names = []
-    for i, s in enumerate(strata):
-        name = f"_s{i}"
-        df = df.withColumn(name, F.col(s) if isinstance(s, str) else s)
-        names.append(name)
-    return df, names
-
-
-def _unit_hash(seed: int, cols: list[str]) -> Column:
-    """A number in [0, 1) determined by the seed and the stratum values."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return (F.pmod(h, F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)).cast("double")
-
-
-def stratified_sample(
-    df: DataFrame,
-    strata: Sequence,
-    fraction: float = 0.01,
-    seed: int = 42,
-    rows_per_bucket: int = 1_000_000,
-) -> DataFrame:
-    """Rows of ``df`` sampled at ``fraction`` within each stratum (NULL is a stratum value).
+def sample_rows(table: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """Keep each row of a stored Parquet table on its own with probability ``fraction``.
 
-    Strata are column names or expressions.  The same seed over the same
-    input files gives the same sample.
+    The draw hashes the seed with the row's file and position in it, so copies
+    of a row are drawn apart, and the same files give the same sample however
+    Spark splits them into tasks.  Every subset of the rows, such as a stratum,
+    is sampled at the same fraction.  ``table`` must come straight from a read.
     """
-    columns = df.columns
-    tagged, names = _stratum_columns(df, strata)
-    tagged = tagged.withColumn("_u", F.rand(seed))
-    sizes = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    ).withColumn("_start", _unit_hash(seed, names))
-    t = tagged.alias("t")
-    s = sizes.alias("s")
-    cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in names]
-    keyed = t.join(s, cond, "inner").select(
-        "t.*", F.col("s._buckets").alias("_buckets"), F.col("s._start").alias("_start")
-    )
-    keyed = keyed.withColumn("_bucket", F.least(F.floor(F.col("_u") * F.col("_buckets")), F.col("_buckets") - 1))
-    bucket_rows = keyed.groupBy(*names, "_bucket").agg(F.count(F.lit(1)).alias("_m"))
-    earlier = Window.partitionBy(*names).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_rows.select(*names, "_bucket", F.coalesce(F.sum("_m").over(earlier), F.lit(0)).alias("_offset"))
-    k = keyed.alias("k")
-    o = offsets.alias("o")
-    cond = [F.col(f"k.{c}").eqNullSafe(F.col(f"o.{c}")) for c in names] + [F.col("k._bucket") == F.col("o._bucket")]
-    placed = k.join(o, cond, "inner").select("k.*", F.col("o._offset").alias("_offset"))
-    inside = Window.partitionBy(*names, "_bucket").orderBy("_u")
-    ranked = placed.withColumn("_rank", F.col("_offset") + F.row_number().over(inside))
-    p = F.lit(float(fraction))
-    step = F.floor(F.col("_rank") * p + F.col("_start")) - F.floor((F.col("_rank") - 1) * p + F.col("_start"))
-    return ranked.filter(step >= 1).select(*columns)
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    uniform = F.shiftrightunsigned(drawn, 11) / F.lit(float(2**53))
+    return table.filter(uniform < fraction)

@@ -152,54 +152,36 @@ def history_from_batches(
     )
 
 
-def merge_batches(
-    history: DataFrame,
-    batches: Sequence[tuple[_dt.datetime, DataFrame]],
+def opened_versions(
+    versions: DataFrame,
+    batch: DataFrame,
     key: str,
     attributes: Sequence[str],
+    as_of: _dt.datetime,
 ) -> DataFrame:
-    """Apply several batches, in time order, to ``history`` in one pass.
-
-    Gives the same history as calling ``merge_batch`` once per batch: each
-    customer's open version is followed by its rows from the batches (one
-    per batch after collapsing repeats), a new version starts wherever the
-    attributes differ from the previous row, and each version ends where the
-    next begins.  The window per key holds one row per batch, so its size is
-    bounded by the number of batches, not by the data.  Batch times must be
-    later than every open version's start.
+    """The versions that a batch taken at ``as_of`` opens: new keys and changed records.
+
+    ``versions`` holds every version opened before, with its ``valid_from``.
+    A version ends where its key's next one starts, so these rows are all that
+    has to be stored for the batch (see ``with_ends``).
     """
-    hist_cols = [key, *attributes, *VALIDITY]
-    history = history.select(*hist_cols)
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_rows = history.filter(F.col("valid_to").isNull()).select(
-        key, *attributes, F.col("valid_from").alias("_t"), F.col("updated_at").alias("_upd"), F.lit(True).alias("_open")
-    )
-    incoming = None
-    for t, batch in batches:
-        rows = collapse_batch(batch, key, attributes).select(
-            key, *attributes, _ts(t).alias("_t"), F.lit(None).cast("timestamp_ntz").alias("_upd"), F.lit(False).alias("_open")
-        )
-        incoming = rows if incoming is None else incoming.unionByName(rows)
-    if incoming is None:
-        return history
-    sequence = open_rows.unionByName(incoming)
-    attrs = F.struct(*[F.col(a) for a in attributes])
-    by_key = Window.partitionBy(key).orderBy("_t")
-    marked = sequence.withColumn("_prev", F.lag(attrs).over(by_key)).withColumn("_first", F.row_number().over(by_key) == 1)
-    starts = marked.filter(F.col("_open") | F.col("_first") | ~F.col("_prev").eqNullSafe(attrs))
-    versions = starts.select(
-        key,
-        *attributes,
-        F.coalesce(F.col("_upd"), F.col("_t")).alias("updated_at"),
-        F.col("_t").alias("valid_from"),
-        F.lead("_t").over(by_key).alias("valid_to"),
-    )
-    return closed.unionByName(versions)
+    row = F.struct(*[F.col(a) for a in attributes])
+    latest = versions.groupBy(key).agg(F.max_by(row, F.col("valid_from")).alias("_latest"))
+    joined = collapse_batch(batch, key, attributes).join(latest, key, "left")
+    opened = joined.filter(F.col("_latest").isNull() | ~F.col("_latest").eqNullSafe(row))
+    return opened.select(key, *attributes, _ts(as_of).alias("valid_from"))
 
 
-def history_as_of(history: DataFrame, t: _dt.datetime) -> DataFrame:
-    """The history as it stood right after the batch at ``t``: later versions removed, later ends reopened."""
-    ts = _ts(t)
-    return history.filter(F.col("valid_from") <= ts).withColumn(
-        "valid_to", F.when(F.col("valid_to") <= ts, F.col("valid_to")).cast("timestamp_ntz")
+def with_ends(versions: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The history over stored versions: each ends where the key's next one starts.
+
+    The window per key holds at most one row per batch.
+    """
+    by_key = Window.partitionBy(key).orderBy("valid_from")
+    return versions.select(
+        key,
+        *attributes,
+        F.col("valid_from").alias("updated_at"),
+        "valid_from",
+        F.lead("valid_from").over(by_key).alias("valid_to"),
     )

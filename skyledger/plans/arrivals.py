@@ -1,67 +1,27 @@
-"""Late-arriving booking rows.
-
-Booking rows reach the warehouse in arrival order: the order of rows in the
-source files.  The arrival clock at a row is the latest ``booked_at`` seen in
-all rows that arrived up to and including it; a row is late when its own
-``booked_at`` lies more than ``threshold_hours`` behind that clock.  Rows
-are grouped by arrival day (the clock's date) and booking type.
-
-The running maximum over arrival order is computed without a global sort:
-arrival positions come from ``monotonically_increasing_id`` on the scan
-(input partition index, then position), each input partition gets its own
-running maximum, and the maxima of all earlier partitions are added from a
-small per-partition table, one row per input partition.
-"""
+"""Late-arriving booking rows, from the log of the hourly loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33
+from skyledger.functions.measures import rows
 
 
-def arrival_clock(rows: DataFrame) -> DataFrame:
-    """Add ``arrival_clock``: max ``booked_at`` over this row and every row that arrived before it.
+def late_arrivals(arrivals: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
+    """Per arrival day and booking type: rows, late rows, and the delay of late rows in hours.
 
-    ``rows`` must come straight from a scan, so that the partition order and
-    row order are the arrival order.
+    ``arrivals`` has one row per loaded booking row with its ``booked_at`` and
+    ``arrived_at``.  A row is late when it arrived more than
+    ``threshold_hours`` after it was booked; rows without a booking time are
+    counted apart and never late.
     """
-    tagged = rows.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_pos"), _ROW_BITS)
-    )
-    per_part = tagged.groupBy("_part").agg(F.max("booked_at").alias("_part_max"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per input partition: the clock at the start of each partition
-    starts = per_part.select("_part", F.max("_part_max").over(earlier).alias("_start"))
-    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = tagged.withColumn("_run", F.max("booked_at").over(inside))
-    return (
-        running.join(F.broadcast(starts), "_part", "left")
-        .withColumn("arrival_clock", F.greatest("_start", "_run"))
-        .drop("_pos", "_part", "_run", "_start")
-    )
-
-
-def late_arrivals(flights: DataFrame, stays: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
-    """Per arrival day and booking type: rows, late rows, and the delay of late rows in hours."""
-
-    def one(df: DataFrame, kind: str) -> DataFrame:
-        clocked = arrival_clock(df.select("booked_at"))
-        delay = F.timestamp_diff("MICROSECOND", F.col("booked_at"), F.col("arrival_clock")) / 3.6e9
-        return clocked.select(
-            F.to_date("arrival_clock").alias("arrival_date"),
-            F.lit(kind).alias("booking_type"),
-            F.col("booked_at"),
-            delay.alias("delay_hours"),
-        )
-
-    both = one(flights, "flight").unionByName(one(stays, "hotel"))
-    late = F.col("delay_hours") > threshold_hours
-    return both.groupBy("arrival_date", "booking_type").agg(
-        F.count(F.lit(1)).alias("rows_arrived"),
+    delay = F.timestamp_diff("MICROSECOND", F.col("booked_at"), F.col("arrived_at")) / 3.6e9
+    late_delay = F.when(delay > threshold_hours, delay)
+    return arrivals.groupBy(F.to_date("arrived_at").alias("arrival_date"), "booking_type").agg(
+        rows().alias("rows_arrived"),
         F.count(F.when(F.col("booked_at").isNull(), 1)).alias("rows_without_time"),
-        F.count(F.when(late, 1)).alias("late_rows"),
-        F.max(F.when(late, F.col("delay_hours"))).alias("max_delay_hours"),
-        F.avg(F.when(late, F.col("delay_hours"))).alias("avg_late_delay_hours"),
+        F.count(late_delay).alias("late_rows"),
+        F.max(late_delay).alias("max_delay_hours"),
+        F.avg(late_delay).alias("avg_late_delay_hours"),
     )

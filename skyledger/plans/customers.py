@@ -7,6 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import age_in_years
+from skyledger.functions.measures import rows
+from skyledger.plans.analytics import age_band
 from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS
 
 
@@ -125,3 +128,45 @@ def versions_per_batch(batches: DataFrame, batch_time: str = "batch_time") -> Da
         F.col("unchanged_customers").cast("long"),
         (known_before - F.col("changed_customers") - F.col("unchanged_customers")).cast("long").alias("absent_customers"),
     )
+
+
+def customer_churn(customers: DataFrame, flights: DataFrame, stays: DataFrame) -> DataFrame:
+    """One row per customer: country, age band, and whether they have stopped booking.
+
+    The data ends on the date of the latest ``booked_at``.  A customer has
+    churned without a booking made after the same day one year earlier; a
+    booking without a time is never recent.
+    """
+    bookings = flights.select("customer_id", "booked_at").unionByName(stays.select("customer_id", "booked_at"))
+    last_day = F.to_date(bookings.agg(F.max("booked_at")).scalar())
+    last_booking = (
+        bookings.filter("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.to_date(F.max("booked_at")).alias("last_booked"), F.lit(True).alias("has_booked"))
+    )
+    recent = F.col("last_booked") > F.add_months(F.col("data_end"), -12)
+    return (
+        customers.select("customer_id", "customer_country", "customer_birth_date")
+        .withColumn("data_end", last_day)
+        .join(last_booking, "customer_id", "left")
+        .select(
+            "customer_id",
+            "customer_country",
+            age_band(age_in_years(F.col("customer_birth_date"), F.col("data_end"))).alias("age_band"),
+            (~F.coalesce(recent, F.lit(False))).alias("churned"),
+            F.col("has_booked").isNull().alias("never_booked"),
+        )
+    )
+
+
+def churn_by_group(churn: DataFrame) -> DataFrame:
+    """Customers, churned customers and the churn rate per country and age band."""
+    return (
+        churn.groupBy("customer_country", "age_band")
+        .agg(
+            rows().alias("customers"),
+            F.count_if("churned").alias("churned_customers"),
+            F.count_if("never_booked").alias("never_booked_customers"),
+        )
+        .withColumn("churn_rate", F.col("churned_customers") / F.col("customers"))
+    )

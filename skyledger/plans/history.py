@@ -1,24 +1,25 @@
 """Customer history: the first load plus every later extract, applied in time order.
 
 The history is the one warehouse table that cannot be rebuilt from the
-sources' current state, so it is persisted after every batch, and the commit
-log records which batch times are applied.  A stopped replay resumes at the
+sources' current state.  Each batch stores the versions that it opens and is
+committed before the next one starts, so a stopped replay resumes at the
 first batch not yet applied and never applies a batch twice.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.scd2 import history_as_of, history_from_batches, initial_history, merge_batches
-from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS
-from skyledger.sources.tables import latest_entry, publish_steps, table_path
+from skyledger.operators.scd2 import history_from_batches, initial_history, opened_versions, with_ends
+from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, SOURCE_DDL
+from skyledger.sources.tables import publish, read_log, table_path
 
 FIRST_LOAD_TIME = _dt.datetime(2019, 1, 1)
-HISTORY = "history"
+OPENED = "opened_versions"
 
 
 def extract_times(extracts: DataFrame) -> list[_dt.datetime]:
@@ -37,8 +38,13 @@ def customer_batches(
     return batches
 
 
-def _applied(entry: dict | None) -> list[str]:
-    return list(entry["note"].get("applied", [])) if entry else []
+def _applied(spark: SparkSession, root: str) -> dict[str, str]:
+    """Batch time -> stored version of the batches applied so far, oldest first (one log entry per batch)."""
+    log = read_log(spark, root)
+    if log is None:
+        return {}
+    entries = log.filter(F.array_contains("tables", OPENED)).select("version", "note").collect()
+    return dict(sorted((json.loads(e["note"])["batch"], e["version"]) for e in entries))
 
 
 def apply_batches(
@@ -49,45 +55,34 @@ def apply_batches(
 ) -> DataFrame:
     """Apply the batches not yet in the history under ``root``; return the history.
 
-    All pending batches are applied in one pass (``merge_batches``) from the
-    persisted history, and the history after each batch is persisted as its
-    own version.  One commit-log append then records every new version, each
-    with the list of batch times applied up to it, so a stop before the
-    commit leaves the previous history and the next call redoes the same
-    batches, never one twice.  ``stop_after`` limits how many pending batches
-    this call applies (a planned stop); the next call resumes.
+    Every batch is compared with the latest version of each customer, and
+    only the versions it opens are written and committed, before the next
+    batch starts.  ``stop_after`` limits how many pending batches this call
+    applies (a planned stop); the next call resumes.
     """
-    entry = latest_entry(spark, root)
-    applied = _applied(entry)
-    done = set(applied)
-    pending = sorted(((t, b) for t, b in batches if t.isoformat() not in done), key=lambda tb: tb[0])
+    applied = _applied(spark, root)
+    pending = sorted(((t, b) for t, b in batches if t.isoformat() not in applied), key=lambda tb: tb[0])
     if applied and pending and pending[0][0].isoformat() <= max(applied):
         raise ValueError(f"batch {pending[0][0]} is not newer than the newest applied batch {max(applied)}")
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    version = entry["version"] if entry else None
-    if not pending:
-        if version is None:
-            raise ValueError("no customer batch has been applied")
-        return spark.read.parquet(table_path(root, HISTORY, version))
-
-    if version is None:
-        (t0, first), rest = pending[0], pending[1:]
-        base = initial_history(first, "customer_id", CUSTOMER_ATTRIBUTES, t0)
-    else:
-        base, rest = spark.read.parquet(table_path(root, HISTORY, version)), pending
-    final = merge_batches(base, rest, "customer_id", CUSTOMER_ATTRIBUTES).checkpoint(eager=True)
-
-    steps = []
-    for t, _ in pending:
-        applied = applied + [t.isoformat()]
-        steps.append(({HISTORY: history_as_of(final, t)}, {"applied": applied, "batch": t.isoformat()}))
-    versions = publish_steps(spark, root, steps)
-    return spark.read.parquet(table_path(root, HISTORY, versions[-1]))
+    for t, batch in pending[:stop_after]:
+        if applied:
+            opened = opened_versions(_stored(spark, root, applied), batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
+        else:
+            first = initial_history(batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
+            opened = first.select("customer_id", *CUSTOMER_ATTRIBUTES, "valid_from")
+        applied[t.isoformat()] = publish(spark, root, {OPENED: opened}, note={"batch": t.isoformat()})
+    if not applied:
+        raise ValueError("no customer batch has been applied")
+    return with_ends(_stored(spark, root, applied), "customer_id", CUSTOMER_ATTRIBUTES)
+
+
+def _stored(spark: SparkSession, root: str, applied: dict[str, str]) -> DataFrame:
+    schema = f"{SOURCE_DDL['customers']}, valid_from TIMESTAMP_NTZ"
+    return spark.read.schema(schema).parquet(*[table_path(root, OPENED, v) for v in applied.values()])
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[str]:
-    return _applied(latest_entry(spark, root))
+    return list(_applied(spark, root))
 
 
 def replay_customer_history(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import mean_of, rows, sum_of
+from skyledger.functions.parsing import travel_class_norm
 
 
 def daily_booking_volumes(fct_daily_bookings: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -198,3 +199,50 @@ def monthly_hotel_price(fct_hotel_bookings: DataFrame, dim_date: DataFrame) -> D
         .select("year", "month", "month_name", "total_stays", "avg_stay_price", "avg_nightly_rate")
         .orderBy("year", "month")
     )
+
+
+def monthly_price_mix_effect(fct_flight_bookings: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Each month's change in mean ticket price, split into price changes and shifts between classes.
+
+    Every class counts with its share of the month's priced seats and its mean
+    price.  A class missing from one of the two months has share 0 there and
+    the other month's price.  The two effects add up to the change; all three
+    are NULL when the month before has no priced seats.
+    """
+    priced = _flights_by_month(fct_flight_bookings, dim_date).filter("price IS NOT NULL")
+    month = F.col("year") * 12 + F.col("month") - 1
+    classes = priced.groupBy(month.alias("m"), travel_class_norm(F.col("travel_class")).alias("travel_class")).agg(
+        rows().alias("n"), mean_of("price").alias("p"), F.sum("price").alias("revenue")
+    )
+    months = classes.groupBy("m").agg(F.sum("n").alias("seats"), (F.sum("revenue") / F.sum("n")).alias("avg_price"))
+    shares = classes.join(months, "m").select("m", "travel_class", (F.col("n") / F.col("seats")).alias("s"), "p")
+
+    # each class month counts once as "this month" and once as the month before the next
+    role = F.explode(F.array(F.lit(0), F.lit(1)))
+    sides = shares.select("*", role.alias("before")).groupBy((F.col("m") + F.col("before")).alias("m"), "travel_class")
+    paired = sides.agg(
+        *[
+            F.max(F.when(F.col("before") == before, F.col(c))).alias(f"{c}{1 - before}")
+            for before in (0, 1)
+            for c in ("s", "p")
+        ]
+    )
+    s0, s1 = F.coalesce("s0", F.lit(0.0)), F.coalesce("s1", F.lit(0.0))
+    p0, p1 = F.coalesce("p0", "p1"), F.coalesce("p1", "p0")
+    effects = paired.groupBy("m").agg(
+        F.sum((s1 - s0) * (p0 + p1) / 2).alias("mix"), F.sum((p1 - p0) * (s0 + s1) / 2).alias("price")
+    )
+    previous = months.select((F.col("m") + 1).alias("m"), F.col("avg_price").alias("previous_price"))
+    known = F.col("previous_price").isNotNull()
+    return (
+        months.join(effects, "m")
+        .join(previous, "m", "left")
+        .select(
+            F.floor(F.col("m") / 12).cast("int").alias("year"),
+            (F.col("m") % 12 + 1).cast("int").alias("month"),
+            F.col("avg_price").alias("avg_ticket_price"),
+            (F.col("avg_price") - F.col("previous_price")).alias("price_change"),
+            F.when(known, F.col("mix")).alias("mix_effect"),
+            F.when(known, F.col("price")).alias("price_effect"),
+        )
+    )

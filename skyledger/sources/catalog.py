@@ -1,4 +1,4 @@
-"""Declared schemas of the eight operational source tables and their readers.
+"""Declared schemas of the operational source tables and their readers.
 
 Sources are always read with these declared schemas, never with an inferred
 one: a source file whose types drift from the declaration fails the read
@@ -46,6 +46,17 @@ SOURCE_DDL: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_DDL)
 
+# Tables that describe the sources: capacities, the source's own catalogue and the log of its loads.
+COMPANION_DDL: dict[str, str] = {
+    "hotel_rooms": "hotel_id BIGINT, room_count INT",
+    "aircraft_seats": "aircraft_id STRING, seat_capacity INT",
+    "source_columns": (
+        "table_name STRING, column_name STRING, ordinal_position INT, data_type STRING, "
+        "character_maximum_length INT, is_nullable STRING"
+    ),
+    "booking_arrivals": "trip_id BIGINT, booking_type STRING, booked_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ",
+}
+
 # The customer attributes tracked by the history, in source order.
 CUSTOMER_COLUMNS: tuple[str, ...] = (
     "customer_id",
@@ -63,7 +74,7 @@ FLIGHT_SEAT_KEY: tuple[str, ...] = ("trip_id", "flight_number", "seat_number")
 
 def source_schema(name: str) -> StructType:
     """The declared schema of source table ``name``."""
-    return StructType.fromDDL(SOURCE_DDL[name])
+    return StructType.fromDDL(SOURCE_DDL.get(name) or COMPANION_DDL[name])
 
 
 def source_path(source_dir: str, name: str) -> str:

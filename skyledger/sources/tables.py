@@ -89,23 +89,6 @@ def publish(
     return version
 
 
-def publish_steps(spark: SparkSession, root: str, steps: list[tuple[dict[str, DataFrame], dict]]) -> list[str]:
-    """Publish several versions in order with a single commit-log append.
-
-    ``steps`` is a list of (tables, note).  All versions are written first
-    (concurrently); then one append records them all, so either every step
-    becomes visible or none does.  Returns the version ids in step order.
-    """
-    base = new_version()
-    versions = [f"{base}-{i:05d}" for i in range(len(steps))]
-    work = [(f"{root}/{name}/{v}", df) for v, (tables, _) in zip(versions, steps) for name, df in tables.items()]
-    run_concurrently(lambda item: item[1].write.mode("errorifexists").parquet(item[0]), work)
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    entries = [(v, now, sorted(tables), json.dumps(note or {})) for v, (tables, note) in zip(versions, steps)]
-    spark.createDataFrame(entries, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{root}/_log")
-    return versions
-
-
 def run_concurrently(fn, items: list, max_workers: int = 8) -> list:
     """Apply ``fn`` to every item as concurrent Spark jobs; re-raise the first failure."""
     if len(items) <= 1:

@@ -100,5 +100,4 @@ def streaming_customer_snapshot(
     ]
     first = (hist.FIRST_LOAD_TIME, read_source(spark, source_dir, "customers").select(*CUSTOMER_COLUMNS))
     history_root = f"{area}/history/{new_version()}"
-    hist.apply_batches(spark, history_root, [first, *batches])
-    return read_published(spark, history_root, hist.HISTORY)
+    return hist.apply_batches(spark, history_root, [first, *batches])

@@ -1,6 +1,5 @@
 """Jobs without SQL statements checked against direct Python computations on small tables."""
 
-import collections
 import datetime as dt
 
 import pyarrow.parquet as pq
@@ -27,22 +26,6 @@ def test_discover_and_create_staging_schema(spark, src):
     assert sorted(created) == sorted(e[:4] for e in expected)
 
 
-def test_late_arrivals_follow_file_order(spark, src):
-    table = pq.read_table(f"{src}/flight_bookings.parquet", columns=["booked_at"]).column(0).to_pylist()
-    clock, per_day = None, collections.Counter()
-    late = collections.Counter()
-    for ts in table:
-        if ts is not None:
-            clock = ts if clock is None else max(clock, ts)
-        day = clock.date() if clock is not None else None
-        per_day[day] += 1
-        if ts is not None and (clock - ts).total_seconds() > 24 * 3600:
-            late[day] += 1
-    rows = jobs.late_arrival_report(spark, src).filter("booking_type = 'flight'").collect()
-    assert {r.arrival_date: r.rows_arrived for r in rows} == dict(per_day)
-    assert {r.arrival_date: r.late_rows for r in rows if r.late_rows} == dict(late)
-
-
 def test_upsert_keeps_latest_then_highest_price(spark, src):
     best = {}
     for r in read_source(spark, src, "flight_bookings").collect():

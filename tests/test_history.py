@@ -88,6 +88,17 @@ def test_stop_and_resume_applies_each_batch_once(spark, scratch_dir):
     assert rows_of(again) == rows_of(resumed)
 
 
+def test_a_failed_batch_keeps_the_earlier_ones_and_is_next(spark, scratch_dir):
+    b1, b2, b3 = scenario(spark)
+    conflict = frame(spark, [BASE[0], BASE[0][:5] + ("Elsewhere",) + BASE[0][6:]])
+    with pytest.raises(Exception, match="conflicting"):
+        hist.apply_batches(spark, scratch_dir, [b1, b2, (B3, conflict)])
+    assert hist.applied_batches(spark, scratch_dir) == [B1.isoformat(), B2.isoformat()]
+    resumed = hist.apply_batches(spark, scratch_dir, [b1, b2, b3])
+    assert hist.applied_batches(spark, scratch_dir)[2:] == [B3.isoformat()]
+    assert rows_of(resumed) == rows_of(hist.apply_batches(spark, f"{scratch_dir}/again", [b1, b2, b3]))
+
+
 def test_merging_the_same_batch_twice_changes_nothing(spark):
     batches = scenario(spark)
     first = hist.initial_history(batches[0][1], "customer_id", CUSTOMER_ATTRIBUTES, B1)

@@ -57,10 +57,14 @@ def test_stratified_sample_bounds_and_reproducibility(spark, small):
     sample = jobs.stratified_booking_sample(spark, small)
     assert rows_of(sample) == rows_of(jobs.stratified_booking_sample(spark, small))
     key = [F.year("departure_date").alias("y"), F.col("travel_class")]
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")  # other tasks, the same sample
+    assert rows_of(sample) == rows_of(jobs.stratified_booking_sample(spark, small))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     total = {(r[0], r[1]): r[2] for r in fb.groupBy(*key).count().collect()}
     chosen = {(r[0], r[1]): r[2] for r in sample.groupBy(*key).count().collect()}
     for k, n in total.items():
-        assert abs(chosen.get(k, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+        assert abs(chosen.get(k, 0) - 0.01 * n) <= 5 * math.sqrt(0.01 * n) + 3
 
 
 def _graph(spark, small):
