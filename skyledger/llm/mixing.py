@@ -2,9 +2,8 @@
 
 The corpus is summed up to one cell per combination of source, language and
 topic.  Raking scales the cells' token weights to each target in turn until all
-of them hold at once.  A document is then sampled with a probability in
-proportion to its cell's factor, so the expected token shares of the sample are
-the targets.
+of them hold at once.  A document is then sampled with its cell's rate, so the
+expected tokens of the sample are the targets.
 
 Everything here is built from DataFrame functions; only sums per cell are iterated on.
 """
@@ -16,55 +15,85 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import broadcast_if_small
+from skyledger.llm.common import broadcast_if_small, stage
 from skyledger.sources.workspace import shared_dir
 
 #: Sweeps over all targets between two checkpoints.
 _SWEEPS = 4
 
 
-def raked_weights(cells: DataFrame, shares: dict[str, str], weight: str = "tokens", tolerance: float = 1e-4) -> DataFrame:
-    """Add ``factor`` to ``cells``: what to multiply ``weight`` by so that every target holds.
+def raked_rates(cells: DataFrame, targets: dict[str, str], weight: str = "tokens", tolerance: float = 1e-4) -> DataFrame:
+    """Add ``rate`` (at most 1) to ``cells``: what to multiply ``weight`` by so that every target holds.
 
-    ``shares`` maps a column of ``cells`` to the column with its value's target
-    share.  The loop ends when no sweep changes a weight by more than
-    ``tolerance`` of itself.  Targets that contradict each other (because cells are
-    missing) have no exact solution; then it ends when the changes no longer shrink.
+    ``targets`` maps a column of ``cells`` to the column with its value's target
+    weight.  A cell whose rate would pass 1 is held at 1, and the others of its value
+    are raked to what is left of the target.  The loop ends when no sweep changes a
+    weight by more than ``tolerance`` of itself.  Targets that contradict each other
+    (because cells are missing) have no exact solution; then it ends when the changes
+    no longer shrink.
     """
     shared_dir(cells.sparkSession)
-    total = F.sum(weight).over(Window.partitionBy(F.lit(0)))
-    cells = cells.withColumn("_w", F.col(weight) / total).checkpoint()
+    full = F.col(weight)
+    cells = cells.withColumn("_w", full.cast("double")).checkpoint()
     before = None
     for block in count():
         fitted = cells
         for sweep in range(_SWEEPS):
-            fitted = fitted.withColumn("_old", F.col("_w"))
-            for column, share in shares.items():
-                there = F.sum("_w").over(Window.partitionBy(column))
-                fitted = fitted.withColumn("_w", F.col("_w") * F.col(share) / there)
+            fitted = fitted.withColumn("_old", F.least("_w", full))
+            for column, target in targets.items():
+                there = Window.partitionBy(column)
+                held = F.coalesce(F.sum(F.when(F.col("_w") >= full, full)).over(there), F.lit(0))
+                free = F.coalesce(F.sum(F.when(F.col("_w") < full, F.col("_w"))).over(there), F.lit(0.0))
+                # Neither step can go past the target, however many cells it holds or lets go.
+                up = (free > 0) & (F.col(target) > held + free)
+                step = F.when(up, (F.col(target) - held) / F.when(up, free)).otherwise(F.col(target) / (held + free))
+                fitted = fitted.withColumn("_w", F.col("_w") * step)
         seen = Observation(f"raking_{block}")
-        change = F.max(F.abs(F.col("_w") / F.col("_old") - 1)).alias("change")
+        change = F.max(F.abs(F.least("_w", full) / F.col("_old") - 1)).alias("change")
         cells = fitted.observe(seen, change).drop("_old").checkpoint()
         moved = seen.get["change"] or 0.0
         if moved <= tolerance or (before is not None and moved > 0.999 * before):
-            return cells.withColumn("factor", F.col("_w") * total / F.col(weight)).drop("_w")
+            return cells.withColumn("rate", F.least(F.col("_w") / full, F.lit(1.0))).drop("_w")
         before = moved
 
 
+def tempered_targets(cells: DataFrame, column: str, exponent: float, token_share: float) -> DataFrame:
+    """Each value of ``column`` with its ``target``: tokens in proportion to its own to the power of ``exponent``.
+
+    The targets sum to ``token_share`` of all tokens.  No value can give more than it
+    has: small ones that would have to are taken whole, and the others share the rest.
+    """
+    values = cells.groupBy(column).agg(F.sum("tokens").alias("_n"))
+    tempered = F.pow("_n", F.lit(exponent))
+    every = Window.partitionBy(F.lit(0))
+    order = every.orderBy(F.desc(tempered / F.col("_n")), column)
+    values = values.withColumns({
+        "_total": token_share * F.sum("_n").over(every),
+        "_before": F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_after": F.sum(tempered).over(order.rowsBetween(0, Window.unboundedFollowing)),
+    })
+    whole = (F.col("_total") - F.col("_before")) * tempered >= F.col("_n") * F.col("_after")
+    values = values.withColumn("_whole", whole)
+    left = F.col("_total") - F.coalesce(F.sum(F.when(F.col("_whole"), F.col("_n"))).over(every), F.lit(0))
+    part = tempered / F.sum(F.when(~F.col("_whole"), tempered)).over(every)
+    return values.select(column, F.when(F.col("_whole"), F.col("_n")).otherwise(left * part).alias("target"))
+
+
 def mixed_documents(
-    docs: DataFrame, topic: str = "topic", exponents: dict[str, float] | None = None, seed: int = 17
+    docs: DataFrame, topic: str = "topic", exponents: dict[str, float] | None = None, token_share: float = 0.7, seed: int = 17
 ) -> DataFrame:
     """Rake the documents to tempered source, language and topic shares, and draw a sample.
 
-    A value's target share is its present token share to the power of the
-    column's exponent, scaled to sum to 1: 1 leaves the shares alone and 0 makes
-    them equal.  Returns ``docs`` with ``mix_tokens`` (spaces
-    and line ends and one), ``mix_factor``, ``mix_probability`` and ``mix_sampled``.
+    The sample is expected to hold ``token_share`` of all tokens.  A value's target is
+    in proportion to its present tokens to the power of the column's exponent: 1 leaves
+    the shares alone and 0 makes them equal.  Returns ``docs`` with ``mix_tokens``
+    (spaces and line ends and one), ``mix_factor`` (the cell's share of the sample over
+    its present share), ``mix_probability`` and ``mix_sampled``.
 
-    The probability is the factor over the largest factor, so none is cut off
-    at 1.  The draw hashes the row's id and text with ``seed``: it is the same in every
-    run and alike for repeated rows.  Null sources, languages and topics are values of
-    their own; null and empty texts weigh one token.
+    Cells too small for their target are taken whole, which leaves the rate of
+    the others as it is.  The draw hashes the row's id and text with ``seed``: it is
+    the same in every run and alike for repeated rows.  Null sources, languages and
+    topics are values of their own; null and empty texts weigh one token.
     """
     exponents = exponents or {"source": 0.9, "lang": 0.9, "topic": 0.9}
     keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topic)}
@@ -74,20 +103,13 @@ def mixed_documents(
         "mix_tokens": _occurrences(text, " ") + _occurrences(text, "\n") + 1,
     })
     columns = [f"_{name}" for name in keys]
-    cells = known.groupBy(*columns).agg(F.sum("mix_tokens").alias("tokens"))
+    cells = stage(known.groupBy(*columns).agg(F.sum("mix_tokens").alias("tokens")), "mixture-cells")
+    aimed = cells
     for name, exponent in exponents.items():
-        # Each cell carries its part of the value's tempered weight, so that the parts sum to it.
-        here = F.sum("tokens").over(Window.partitionBy(f"_{name}"))
-        cells = cells.withColumn(f"_t_{name}", F.pow(here, exponent)).withColumn(f"_p_{name}", F.col("tokens") / here)
-    every = Window.partitionBy(F.lit(0))
-    for name in exponents:
-        tempered = F.col(f"_t_{name}")
-        cells = cells.withColumn(f"_s_{name}", tempered / F.sum(tempered * F.col(f"_p_{name}")).over(every))
-    raked = raked_weights(cells, {f"_{name}": f"_s_{name}" for name in exponents})
-    rated = raked.select(
-        *columns, F.col("factor").alias("mix_factor"),
-        (F.col("factor") / F.max("factor").over(every)).alias("mix_probability"),
-    )
+        targets = tempered_targets(cells, f"_{name}", exponent, token_share)
+        aimed = aimed.join(targets.withColumnRenamed("target", f"_t_{name}"), f"_{name}")
+    raked = raked_rates(aimed, {f"_{name}": f"_t_{name}" for name in exponents})
+    rated = raked.select(*columns, (F.col("rate") / token_share).alias("mix_factor"), F.col("rate").alias("mix_probability"))
     draw = F.xxhash64(F.lit(seed), "doc_id", text).bitwiseAND((1 << 52) - 1) / float(1 << 52)
     return (
         known.join(broadcast_if_small(rated), columns)

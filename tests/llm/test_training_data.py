@@ -152,6 +152,19 @@ def test_mixture_meets_its_targets(docs):
         assert np.allclose(got / got.sum(), now / now.sum(), atol=2e-3)
 
 
+def test_odd_rows_do_not_lower_the_rate_of_the_mixture(spark):
+    rows = [(i, prose(i), ("en", "de")[i % 5 == 0], f"s{i % 7 % 3}", i % 4) for i in range(400)]
+    odd = [(1000, prose(1), "en", None, 1), (1001, prose(2), None, "s1", 2)]
+    mixed = mixed_documents(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, topic int")).toPandas()
+    assert np.isclose((mixed.mix_tokens * mixed.mix_probability).sum(), 0.7 * mixed.mix_tokens.sum(), rtol=1e-3)
+    assert mixed.mix_probability[mixed.doc_id < 1000].min() > 0.5
+    assert np.allclose(mixed.mix_probability[mixed.doc_id >= 1000], 1)
+    # Each source's expected tokens are tempered alike, apart from the one taken whole.
+    got = (mixed.mix_tokens * mixed.mix_probability).groupby(mixed.source).sum()
+    now = mixed.groupby("source").mix_tokens.sum() ** 0.9
+    assert np.allclose(got / got.sum(), now / now.sum(), atol=1e-3)
+
+
 def test_hilbert_curve_visits_neighbours_and_shards_are_even(docs):
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij")).reshape(3, -1)
     place = hilbert_distance(grid, 3)
