@@ -20,9 +20,13 @@ from skyledger.sources.workspace import shared_dir
 
 #: Sweeps over all targets between two checkpoints.
 _SWEEPS = 4
+#: Scripts without spaces between words, from Thai to Khmer, and kana and Chinese characters.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+#: A word or such a character.  The two ranges in front only spare most characters the long test.
+_TOKEN = rf"[!-~\x{{A1}}-\x{{DFF}}[^\s\x{{85}}\p{{Z}}{_UNSPACED}]]+|[{_UNSPACED}]"
 
 
-def raked_rates(cells: DataFrame, targets: dict[str, str], weight: str = "tokens", tolerance: float = 1e-4) -> DataFrame:
+def raked_rates(cells: DataFrame, targets: dict[str, str], weight: str = "tokens", tolerance: float = 1e-6) -> DataFrame:
     """Add ``rate`` (at most 1) to ``cells``: what to multiply ``weight`` by so that every target holds.
 
     ``targets`` maps a column of ``cells`` to the column with its value's target
@@ -87,8 +91,9 @@ def mixed_documents(
     The sample is expected to hold ``token_share`` of all tokens.  A value's target is
     in proportion to its present tokens to the power of the column's exponent: 1 leaves
     the shares alone and 0 makes them equal.  Returns ``docs`` with ``mix_tokens``
-    (spaces and line ends and one), ``mix_factor`` (the cell's share of the sample over
-    its present share), ``mix_probability`` and ``mix_sampled``.
+    (words and one end token), ``mix_factor`` (the cell's share of the sample over its
+    present share), ``mix_probability`` and ``mix_sampled``.  In scripts without spaces
+    between words each character counts as a word.
 
     Cells too small for their target are taken whole, which leaves the rate of
     the others as it is.  The draw hashes the row's id and text with ``seed``: it is
@@ -100,8 +105,9 @@ def mixed_documents(
     text = F.coalesce(F.col("text"), F.lit(""))
     known = docs.withColumns({
         **{f"_{name}": F.coalesce(key.cast("string"), F.lit("\0")) for name, key in keys.items()},
-        "mix_tokens": _occurrences(text, " ") + _occurrences(text, "\n") + 1,
+        "mix_tokens": F.regexp_count(text, F.lit(_TOKEN)).cast("long") + 1,
     })
+    known = stage(known, "mixture-documents")  # words are counted once
     columns = [f"_{name}" for name in keys]
     cells = stage(known.groupBy(*columns).agg(F.sum("mix_tokens").alias("tokens")), "mixture-cells")
     aimed = cells
@@ -118,7 +124,7 @@ def mixed_documents(
     )
 
 
-def topic_words(docs: DataFrame, topics: int = 6, letters: int = 8) -> dict[str | None, list[str]]:
+def topic_words(docs: DataFrame, topics: int = 12, letters: int = 8) -> dict[str | None, list[str]]:
     """For each language the words of at least ``letters`` letters that most of its documents contain.
 
     Topics are counted off within a language, so that they do not stand for languages,
@@ -134,17 +140,20 @@ def topic_words(docs: DataFrame, topics: int = 6, letters: int = 8) -> dict[str
 
 
 def with_topic(docs: DataFrame, words: dict[str | None, list[str]]) -> DataFrame:
-    """Add ``topic``: the number (from 1) of the language's word that a text holds most often, also within longer words.
+    """Add ``topic``: the number (from 1) of the language's word that a text holds most often, as a whole word.
 
     The smaller number wins a tie; a text with none of the words has topic 0.
     """
     topic, nothing = F.lit(0), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("topic"))
     for language, own in words.items():
-        counted = [F.struct(_occurrences(F.col("_lower"), word).alias("n"), F.lit(-n).alias("topic")) for n, word in enumerate(own, 1)]
+        counted = [F.struct(_occurrences(F.col("_words"), f" {word} ").alias("n"), F.lit(-n).alias("topic")) for n, word in enumerate(own, 1)]
         most = F.array_max(F.array(nothing, *counted))
         topic = F.when(F.col("lang").eqNullSafe(F.lit(language)), -most["topic"]).otherwise(topic)
-    # A column of its own, as each branch above would lower-case the text again.
-    return docs.withColumn("_lower", F.lower("text")).withColumn("topic", topic).drop("_lower")
+    # Only words as long as the shortest one are looked at, each between spaces of its own.
+    letters = min((len(word) for own in words.values() for word in own), default=1)
+    long = F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{{letters},}})"), F.lit(1))
+    # A column of its own, as each branch above would read the text again.
+    return docs.withColumn("_words", F.concat(F.lit(" "), F.array_join(long, "  "), F.lit(" "))).withColumn("topic", topic).drop("_words")
 
 
 def _occurrences(text: Column, part: str) -> Column:

@@ -165,6 +165,16 @@ def test_odd_rows_do_not_lower_the_rate_of_the_mixture(spark):
     assert np.allclose(got / got.sum(), now / now.sum(), atol=1e-3)
 
 
+def test_mixture_counts_whole_words(spark):
+    texts = {1: "if x:\n        return    y\n", 2: "a\tb\tc", 3: "今日は good", 4: None, 5: "  "}
+    table = spark.createDataFrame([(i, t, "en", "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.mix_tokens for r in mixed_documents(table.withColumn("topic", F.lit(0))).collect()}
+    assert got == {1: 5, 2: 4, 3: 5, 4: 1, 5: 1}
+    rows = [(1, "Transporter transporters transporters", "en"), (2, "transport, transport transport; transporters transporters", "en"), (3, "transporting", "en"), (4, None, "en")]
+    topics = with_topic(spark.createDataFrame(rows, "doc_id long, text string, lang string"), {"en": ["transport", "transporters"]})
+    assert {r.doc_id: r.topic for r in topics.collect()} == {1: 2, 2: 1, 3: 0, 4: 0}
+
+
 def test_hilbert_curve_visits_neighbours_and_shards_are_even(docs):
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij")).reshape(3, -1)
     place = hilbert_distance(grid, 3)
