@@ -112,21 +112,24 @@ class Encoder:
         marks = [piece[-1] if piece and piece[-1] in ",." else "" for piece in pieces]
         words = [piece[: len(piece) - len(mark)].removeprefix(" ") for piece, mark in zip(pieces, marks)]
         found: list[list[int]] = [[]] * len(pieces)
-        plain, rest = [], []
-        for i, word in enumerate(words):
+        letters = [i for i, word in enumerate(words) if word.isalpha()]
+        normal = " ".join([words[i] for i in letters])
+        if self.tokenizer.normalizer is not None:
+            normal = self.tokenizer.normalizer.normalize_str(normal)
+        # Normalising can turn a letter into a letter and a combining mark, where the tokenizer cuts.
+        plain = {i: word for i, word in zip(letters, normal.split(" "), strict=True) if word.isalpha()} if letters else {}
+        rest = [i for i in range(len(pieces)) if i not in plain]
+        new = []
+        for i in plain:
             entry = self.known.get(pieces[i][:-1]) if marks[i] else None
-            if not word.isalpha():
-                rest.append(i)
-            elif entry is None:
-                plain.append(i)
+            if entry is None:
+                new.append(i)
             else:  # the same word without its mark is known
                 start = self.starts[entry]
                 found[i] = self.ids[start : start + self.lengths[entry]].tolist() + self.marks[marks[i]]
-        letters = " ".join([words[i] for i in plain])
-        if self.tokenizer.normalizer is not None:
-            letters = self.tokenizer.normalizer.normalize_str(letters)
         merge, marked = self.model.tokenize, self.marks
-        for i, word in zip(plain, letters.encode().decode("latin-1").translate(_VISIBLE).split("\u0120")):
+        visible = " ".join([plain[i] for i in new]).encode().decode("latin-1").translate(_VISIBLE)
+        for i, word in zip(new, visible.split("\u0120")):
             ids = [token.id for token in merge("\u0120" + word if self.spaced and pieces[i][0] == " " else word)]
             found[i] = ids + marked[marks[i]] if marks[i] else ids
         for i, encoding in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):

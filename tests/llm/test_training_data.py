@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from skyledger.llm.quality import clean_documents, judged_documents
 from skyledger.llm.rans import Coder, frequencies
 from skyledger.llm.simhash import fingerprint, near_duplicates, without_near_duplicates
 from skyledger.llm.token_files import read_token_files, write_token_files
+from skyledger.llm.tokens import Encoder
 from skyledger.llm.warc import captures, read_archives, write_archives
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sal", "vor", "dim") for c in ("", "ta", "no", "el")]
@@ -86,6 +88,15 @@ def test_packing_is_best_fit_decreasing_without_gaps(docs):
     assert len(sequences) == plain_best_fit([len(ids) // 4 for _, _, ids in want], 256)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_letters_that_normalise_to_marks_have_the_tokenizers_ids(name):
+    path, encode = tokenizer(name)
+    words = ["\u0130stanbul", "D\u0130YARBAKIR", "\u0958\u0932\u092e", "\u09dc", "\ufb2a\u05dc\u05d5\u05dd", "\u0915\u0958", "plain", "\u00c9t\u00e9"]
+    texts = [f"{a}{mark} {b}{mark}" for a in words for b in words for mark in ("", ",", ".")]
+    ids, counts = Encoder(path).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [encode(text)[:-1] for text in texts]
+
+
 def plain_best_fit(lengths, capacity):
     gaps, used = [], 0
     for length in sorted(lengths, reverse=True):
