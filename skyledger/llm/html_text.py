@@ -3,7 +3,7 @@
 Pages of one host share a template.  Each page scores its containers by the plain
 text they hold close to them, and votes for their paths of tags and classes.  Spark
 sums the votes per host, and every page is then read again through its host's
-winning path.  One odd page (a long comment thread, a short article between long
+winning path, from which it climbs to the whole article.  One odd page (a long comment thread, a short article between long
 teasers) thus follows the others instead of its own best guess.
 """
 
@@ -27,7 +27,11 @@ DROPPED_WORDS = set(
     "overlay newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside footer "
     "comment comments disqus reply replies respond share sharing social related recommended widget toolbar search masthead".split()
 )
+#: Elements that hold an article's text.
+_PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt figcaption td th".split())
 _INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: A parent belongs to the article if this much of its other text is prose outside links; teasers have linked headings.
+_PROSE_SHARE = 0.9
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = set("article main section div body td center details".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
@@ -117,12 +121,43 @@ class Page:
         return found
 
     def text(self, path: str | None) -> str:
-        """The text in the containers with this path; without any, that in the best container."""
+        """The text of the articles around the containers with this path; without any, around the best container."""
         chosen = {i for i, own in enumerate(self.paths) if own == path and self.tags[i] not in _INLINE} if path is not None else set()
         text = self._within(chosen)
         if not text and (scores := self.scores()):
-            text = self._within({max(scores, key=lambda i: (scores[i], -i))})
-        return text
+            chosen = {max(scores, key=lambda i: (scores[i], -i))}
+            text = self._within(chosen)
+        whole = self._articles(chosen) if text else chosen
+        return text if whole == chosen else self._within(whole)
+
+    def _articles(self, chosen: set[int]) -> set[int]:
+        """For each container the outermost element around it that still belongs to the article.
+
+        That is the outermost ``article``, or else ``main``, and any parent whose other text is plain prose.
+        """
+        every, prose = [0] * len(self.tags), [0] * len(self.tags)
+        for element, text, link in self.pieces:
+            size = len(text.strip())
+            every[element] += size
+            while self.tags[element] in _INLINE:
+                element = self.parents[element]
+            prose[element] += size if self.tags[element] in _PROSE and not link else 0
+        for i in range(len(self.tags) - 1, 0, -1):  # children come after their parents
+            every[self.parents[i]] += every[i]
+            prose[self.parents[i]] += prose[i]
+        found = set()
+        for top in chosen:
+            above = [top]
+            while above[-1]:
+                above.append(self.parents[above[-1]])
+            for tag in ("main", "article"):
+                top = next((i for i in reversed(above) if self.tags[i] == tag), top)
+            for parent in above[above.index(top) + 1 :]:
+                if prose[parent] - prose[top] < _PROSE_SHARE * (every[parent] - every[top]):
+                    break
+                top = parent
+            found.add(top)
+        return found
 
     def _within(self, chosen: set[int]) -> str:
         inside = [False] * len(self.tags)

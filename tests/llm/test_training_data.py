@@ -219,6 +219,17 @@ def test_main_text_follows_the_host(spark):
     assert Page("<p>a<br>b<div").text(None) == "a b"
 
 
+def test_main_text_has_the_whole_article(spark):
+    long = "<p>" + "long body " * 30
+    pages = {
+        "a": f"<article><h1>Head</h1><p>lead</p><div class=entry-content>{long}</div></article><div class=more>no</div>",
+        "b": f"<div class=story><h1>Head</h1><div class=intro><p>lead</div><div class=rest>{long}</div></div><div class=more><h3><a>no</a></h3><p>no</div>",
+    }
+    rows = [(i, f"http://{host}.example/{i}", html) for host, html in pages.items() for i in range(3)]
+    got = {r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {"Head lead " + ("long body " * 30).strip()}
+
+
 def test_scores_tell_labelled_junk_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = queries.target_likeness(spark, folder).join(spark.read.parquet(folder + "/labels.parquet"), "doc_id").toPandas()
