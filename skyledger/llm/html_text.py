@@ -21,13 +21,18 @@ from skyledger.llm.common import broadcast_if_small, stage
 
 #: Elements whose content is not part of any article.
 DROPPED = set("head title script style noscript template iframe svg canvas object nav footer aside form button select textarea menu dialog".split())
-#: Words in a class, id or role that mark such content.
+#: Words for such content: a class, id or role made up of them and of words for parts of a page marks it.
 DROPPED_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal "
     "overlay newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside footer "
     "comment comments disqus reply replies respond share sharing social related recommended widget toolbar search masthead".split()
 )
-#: Elements that hold an article's text.
+_PART_WORDS = set(
+    "site page main top bottom left right header global primary secondary mobile sticky inner outer wrapper wrap container box block area section "
+    "panel bar list item items link links button buttons icon icons form field input count thread body content title text slot unit label "
+    "post posts article articles story stories media network networks this by is has js widgets".split()
+)
+#: Elements that hold an article's text.  Their generated ids are made of its words.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt figcaption td th".split())
 _INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: A parent belongs to the article if this much of its other text is prose outside links; teasers have linked headings.
@@ -44,6 +49,13 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _furniture(name: str, inside: bool) -> bool:
+    """Whether a whole class, id or role names something around articles: related-posts does, related-work does not."""
+    words = {w.lower() for w in _WORD.findall(name)}
+    marks = DROPPED_WORDS if inside else DROPPED_WORDS | {"header"}
+    return bool(words & marks) and words <= marks | _PART_WORDS
+
+
 class Page:
     """The page's elements in order, and its pieces of text with the element each belongs to."""
 
@@ -80,10 +92,11 @@ class Page:
             self.open = [i for i in self.open if self.tags[i] in ("#page", "html")]
         parent = self.open[-1]
         found = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)} if "=" in attributes else {}
-        words = {w.lower() for value in found.values() for w in _WORD.findall(value)}
         inside = any(self.tags[i] in ("article", "main") for i in self.open)
-        drop = name in DROPPED or (name == "header" or "header" in words) and not inside
-        drop = drop or bool(words & DROPPED_WORDS) and name not in ("html", "body", "article", "main")
+        if name in _PROSE or name == "section" and inside:
+            found.pop("id", None)
+        drop = name in DROPPED or name == "header" and not inside
+        drop = drop or name not in ("html", "body", "article", "main") and any(_furniture(n, inside) for value in found.values() for n in value.split())
         kind = re.sub(r"\d+", "", " ".join(sorted(found.get("class", "").lower().split()[:2])))
         self.open.append(len(self.tags))
         self.tags.append(name)

@@ -230,6 +230,12 @@ def test_main_text_has_the_whole_article(spark):
     assert got == {"Head lead " + ("long body " * 30).strip()}
 
 
+def test_article_keeps_what_only_sounds_like_page_furniture():
+    kept = "<h2 id=how-to-share-files>A</h2><section id=related-work><p>B</section><p id=reply>C<div class=social-history><p>D</div>"
+    dropped = "<div class='x related-posts'>no</div><div id=comments>no</div><ul class=shareButtons><li>no</ul><div role=navigation>no</div>"
+    assert Page(f"<article>{kept}{dropped}</article>").text(None) == "A B C D"
+
+
 def test_scores_tell_labelled_junk_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = queries.target_likeness(spark, folder).join(spark.read.parquet(folder + "/labels.parquet"), "doc_id").toPandas()
