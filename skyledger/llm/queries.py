@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.collocations import collocations
 from skyledger.llm.common import new_folder, stage
 from skyledger.llm.hilbert import hilbert_shards
 from skyledger.llm.html_text import main_texts
+from skyledger.llm.languages import learned_languages, predicted_languages
 from skyledger.llm.lm_scoring import scored_documents
 from skyledger.llm.mixing import mixed_documents, topic_words, with_topic
 from skyledger.llm.nearest import nearest_neighbours
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import judged_documents
+from skyledger.llm.repeats import repeated_runs
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.warc import captures, read_archives, sha1_base32, write_archives
@@ -110,3 +113,32 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest neighbours, among all embeddings, of every one whose id is divisible by 20."""
     vectors = _read(spark, source_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that belong together most."""
+    return collocations(_read(spark, source_dir, "documents"), least=10, inside_percent=50, top=2000)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict the language of all documents, having learned from the labels of three quarters of them."""
+    docs = _read(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = learned_languages(docs.filter(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    return predicted_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the strongest of them, and digests of all and of the text without them."""
+    found = repeated_runs(docs, least_words=6, least_times=4)
+    # The greatest length for its period; runs come by start and period, so the first of equal ones stays.
+    stronger = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    best = F.aggregate("runs", nothing, lambda best, run: F.when(stronger(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words",
+    )

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from skyledger.llm.words import runs
+
 #: White space around a space: there the cut could change how the tokenizer groups white space.
 _SPACE = r"[\s\v\x{85}\pZ]"
 _NO_CUT = f"{_SPACE} ({_SPACE}|$)"
@@ -36,16 +38,6 @@ def encoder(path: str) -> "Encoder":
     return _encoders[path]
 
 
-def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices ``start, start + 1, ...`` of all runs, one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    kind = np.int32 if max(total, int(starts.max(initial=0))) < 2**31 else np.int64
-    out = np.repeat((starts - (ends - lengths)).astype(kind), lengths)
-    out += np.arange(total, dtype=kind)
-    return out
-
-
 class Encoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
