@@ -20,9 +20,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.dimensions import calendar_dimension
 from skyledger.plans import analytics, arrivals, capacity, estimates, key_audit, learning, network, quality, reports, warehouse
 from skyledger.plans import customers as cust
 from skyledger.plans import history as hist
+from skyledger.plans.facts import BUCKET_ROWS
+from skyledger.plans.refresh import publish_warehouse, published_row_counts, read_warehouse
 from skyledger.sources import staging
 from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path
 from skyledger.sources.constraints import load_under_constraints
@@ -58,64 +61,22 @@ def customer_history_table(spark: SparkSession, source_dir: str, customers=None,
     return hist.replay_customer_history(spark, root, customers, extracts)
 
 
-def build_warehouse(spark: SparkSession, src: dict[str, DataFrame], history: DataFrame) -> dict[str, DataFrame]:
-    """All nine tables from source DataFrames and the customer history.
-
-    Key assignment is eager (it checkpoints), so the independent dimensions
-    are built as concurrent Spark jobs, then the two transaction facts.
-    """
-    dim_builders = {
-        "dim_customer": lambda: warehouse.dim_customer(history),
-        "dim_airline": lambda: warehouse.dim_airline(src["airlines"]),
-        "dim_aircraft": lambda: warehouse.dim_aircraft(src["aircrafts"]),
-        "dim_airport": lambda: warehouse.dim_airport(src["airports"]),
-        "dim_hotel": lambda: warehouse.dim_hotel(src["hotel"]),
-    }
-    names = list(dim_builders)
-    dims = dict(zip(names, run_concurrently(lambda n: dim_builders[n](), names)))
-    dims["dim_date"] = warehouse.dim_date(src["flight_bookings"], src["hotel_bookings"])
-    fact_builders = {
-        "fct_flight_bookings": lambda: warehouse.fct_flight_bookings(
-            src["flight_bookings"],
-            dims["dim_customer"],
-            dims["dim_airline"],
-            dims["dim_aircraft"],
-            dims["dim_airport"],
-            dims["dim_date"],
-        ),
-        "fct_hotel_bookings": lambda: warehouse.fct_hotel_bookings(
-            src["hotel_bookings"], dims["dim_customer"], dims["dim_hotel"], dims["dim_date"]
-        ),
-    }
-    fact_names = list(fact_builders)
-    facts = dict(zip(fact_names, run_concurrently(lambda n: fact_builders[n](), fact_names)))
-    daily = warehouse.fct_daily_bookings(facts["fct_flight_bookings"], facts["fct_hotel_bookings"])
-    tables = {**dims, **facts, "fct_daily_bookings": daily}
-    return {name: tables[name] for name in warehouse.WAREHOUSE_TABLES}
-
-
-def _published(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(root, name, version)) for name in warehouse.WAREHOUSE_TABLES}
-
-
-def run_refresh(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Mirror sources, update history, rebuild and publish all nine tables together."""
+def run_refresh(spark: SparkSession, source_dir: str, bucket_rows: int = BUCKET_ROWS) -> dict[str, DataFrame]:
+    """Mirror sources, update history, build what changed and publish all nine tables together."""
     fingerprint = source_fingerprint(spark, source_dir)
     staged, _ = mirror_sources(spark, source_dir, job_root(spark, source_dir, "staging"))
     history = customer_history_table(spark, source_dir, staged["customers"], staged["customer_extracts"])
-    tables = build_warehouse(spark, staged, history)
+    partials = warehouse.booking_partials(staged["flight_bookings"], staged["hotel_bookings"], staged["airlines"])
     root = job_root(spark, source_dir, "warehouse")
-    version = publish(spark, root, tables, note={"sources": fingerprint})
-    _SEEN[root] = (fingerprint, version)
-    return _published(spark, root, version)
+    return publish_warehouse(spark, root, staged, history, partials, {"sources": fingerprint}, bucket_rows)
 
 
-# warehouse root -> (source fingerprint, version) of the last publish seen by this process
-_SEEN: dict[str, tuple[str, str]] = {}
+# warehouse root -> (source fingerprint, log entry) of the last version seen by this process
+_SEEN: dict[str, tuple[str, dict]] = {}
 
 
-def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The published warehouse for the current sources, refreshed first if it is stale.
+def warehouse_entry(spark: SparkSession, source_dir: str) -> dict:
+    """The log entry of the warehouse for the current sources, which is refreshed first if it is stale.
 
     A version published for the same source files stays valid (tables are
     never changed in place), so the last one seen is reused without
@@ -125,12 +86,18 @@ def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFram
     fingerprint = source_fingerprint(spark, source_dir)
     seen = _SEEN.get(root)
     if seen and seen[0] == fingerprint:
-        return _published(spark, root, seen[1])
+        return seen[1]
     entry = latest_entry(spark, root)
-    if entry is not None and entry["note"].get("sources") == fingerprint:
-        _SEEN[root] = (fingerprint, entry["version"])
-        return _published(spark, root, entry["version"])
-    return run_refresh(spark, source_dir)
+    if entry is None or entry["note"].get("sources") != fingerprint:
+        run_refresh(spark, source_dir)
+        entry = latest_entry(spark, root)
+    _SEEN[root] = (fingerprint, entry)
+    return entry
+
+
+def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The published warehouse for the current sources."""
+    return read_warehouse(spark, job_root(spark, source_dir, "warehouse"), warehouse_entry(spark, source_dir))
 
 
 def _model(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -142,11 +109,12 @@ def _model(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> Da
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily job; returns (table_name, row_count) of the nine tables after the run."""
-    return reports.table_row_counts(run_refresh(spark, source_dir))
+    run_refresh(spark, source_dir)
+    return published_row_counts(spark, latest_entry(spark, job_root(spark, source_dir, "warehouse")))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.table_row_counts(warehouse_tables(spark, source_dir))
+    return published_row_counts(spark, warehouse_entry(spark, source_dir))
 
 
 def dim_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,9 +172,11 @@ def fct_hotel_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_daily_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = read_sources(spark, source_dir)
-    d = build_warehouse(spark, src, customer_history_table(spark, source_dir))
-    return _model(spark, source_dir, "fct_daily_bookings", d["fct_daily_bookings"])
+    """Built from the bookings' daily totals; neither transaction fact is needed."""
+    src = read_sources(spark, source_dir, ("flight_bookings", "hotel_bookings", "airlines"))
+    partials = warehouse.booking_partials(src["flight_bookings"], src["hotel_bookings"], src["airlines"]).checkpoint()
+    calendar = calendar_dimension(warehouse.partials_date_bounds(partials))
+    return _model(spark, source_dir, "fct_daily_bookings", warehouse.fct_daily_bookings(partials, calendar))
 
 
 # --------------------------------------------------------------------------- reports

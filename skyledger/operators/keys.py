@@ -5,23 +5,20 @@ every row into a single task, which does not survive a large table.
 ``monotonically_increasing_id`` is parallel but leaves gaps.  The operator
 here gives exactly 1..n in sort order while every step stays distributed:
 
-1. Collapse exact copies into one row with a copy count (partial aggregation
-   runs before the shuffle, so a huge group of copies costs one row per task)
-   and checkpoint that, so the input plan (for a fact: all its lookups) runs
-   once.
-2. Expand the copies again with a copy ordinal.  Now every row has a unique
-   sort key (all columns plus the ordinal), so range partitioning can split
-   any hot key or group of copies across tasks.
-3. Range-partition and sort by that key, and number rows inside each
-   partition with ``monotonically_increasing_id`` (partition index in the high
-   bits, position in the low bits).
-4. Cut the lineage with a reliable checkpoint in the shared folder, so the
-   numbering is fixed even if executors are lost later.
-5. Count rows per partition (one small row per partition), turn the counts
+1. Range-partition and sort by all columns, then by the row's position in the
+   input.  The position makes every sort key unique, so any hot key or group of
+   equal rows can be split across tasks.
+2. Number rows inside each partition with ``monotonically_increasing_id``
+   (partition index in the high bits, position in the low bits).
+3. Write the numbered rows to the shared folder, so the numbering is fixed even
+   if executors are lost later.  That is the only shuffle and the only write.
+4. Count rows per partition (one small row per partition), turn the counts
    into prefix offsets on the driver and add them as a literal array.
 
 Rows that tie on every column are identical, so the order among them does not
-change the result.
+change the result.  Their position must not change when a lost task runs again:
+where rows pass a join before they are numbered, take it from the source table
+with ``with_row_position`` first.
 """
 
 from __future__ import annotations
@@ -33,22 +30,32 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.workspace import shared_dir
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
-_COPY_CHUNK = 100_000  # largest array materialised when expanding a group of copies
+ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+ROW_POSITION = "_position"
 
 
 def _sort_columns(df: DataFrame, order_by: Sequence[str]) -> list[str]:
     return list(order_by) + [c for c in df.columns if c not in order_by]
 
 
-def _expand_copies(counted: DataFrame, copies: str, ordinal: str) -> DataFrame:
-    """Turn one row with ``copies`` = n into n rows numbered 1..n, in bounded chunks."""
-    n = F.col(copies)
-    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / _COPY_CHUNK).cast("long")))
-    with_chunk = counted.withColumn("_chunk", chunk)
-    first = F.col("_chunk") * _COPY_CHUNK + 1
-    last = F.least(n, (F.col("_chunk") + 1) * _COPY_CHUNK)
-    return with_chunk.withColumn(ordinal, F.explode(F.sequence(first, last))).drop("_chunk", copies)
+def with_row_position(source: DataFrame) -> DataFrame:
+    """Add each row's position in a source table, which later keys use to tell equal rows apart."""
+    return source.withColumn(ROW_POSITION, F.monotonically_increasing_id())
+
+
+def numbered_in_order(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Sort across range partitions and add ``_row``: partition index and position, as described above.
+
+    Every sort column is ascending with NULLs last; ``order_by`` comes first, then the other columns.
+    """
+    if ROW_POSITION not in df.columns:
+        df = with_row_position(df)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rest = [c for c in df.columns if c not in order_by and c != ROW_POSITION]
+    ordering = [F.col(c).asc_nulls_last() for c in (*order_by, *rest)] + [F.col(ROW_POSITION).asc()]
+    ranged = df.repartitionByRange(max(1, partitions), *ordering).sortWithinPartitions(*ordering)
+    return ranged.withColumn("_row", F.monotonically_increasing_id()).drop(ROW_POSITION)
 
 
 def with_surrogate_key(
@@ -59,37 +66,14 @@ def with_surrogate_key(
 ) -> DataFrame:
     """Prepend ``key`` = 1..n following ``order_by`` and then all other columns.
 
-    Every sort column is ascending with NULLs last.  The input plan runs
-    exactly once: its rows are collapsed into (distinct row, copies) and
-    checkpointed.  The numbered rows are checkpointed as well, so keys never
-    change when the result is re-read.
+    Every sort column is ascending with NULLs last.  The numbered rows are
+    checkpointed, so keys never change when the result is re-read.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    columns = df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
-    expanded = _expand_copies(counted, "_copies", "_copy")
-    return _distributed_surrogate_key(expanded, columns, key, order_by, partitions)
-
+    shared_dir(df.sparkSession)
+    columns = [c for c in df.columns if c != ROW_POSITION]
+    staged = numbered_in_order(df, order_by, partitions).checkpoint(eager=True)
 
-def _distributed_surrogate_key(
-    expanded: DataFrame, columns: list[str], key: str, order_by: Sequence[str], partitions: int | None
-) -> DataFrame:
-    spark = expanded.sparkSession
-    sort_cols = list(order_by) + [c for c in columns if c not in order_by]
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    ordering = [F.col(c).asc_nulls_last() for c in sort_cols] + [F.col("_copy").asc()]
-    ranged = (
-        expanded.repartitionByRange(max(1, partitions), *ordering)
-        .sortWithinPartitions(*ordering)
-        .withColumn("_rowid", F.monotonically_increasing_id())
-        .drop("_copy")
-    )
-    staged = ranged.checkpoint(eager=True)
-
-    part = F.shiftright(F.col("_rowid"), _ROW_BITS)
+    part = F.shiftright(F.col("_row"), ROW_BITS)
     counts = staged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     if not counts:
         return staged.select(F.lit(None).cast("long").alias(key), *columns)
@@ -99,7 +83,7 @@ def _distributed_surrogate_key(
         offsets.append(running)
         running += by_part.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
-    position = F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    position = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     return staged.select((offset + position + 1).alias(key), *columns)
 
 

@@ -8,16 +8,14 @@ aircrafts, airlines, hotel, customers, customer_extracts) are read from
 Each run:
 
 1. lists the landed files and keeps those not yet recorded as processed;
-2. appends their rows, unchanged, as one new folder per booking table
-   (append-only: earlier rows are never rewritten);
+2. appends their rows, unchanged, to the received bookings, which lie in the
+   same buckets of trip ids as the facts; earlier rows are never rewritten;
 3. brings the customer history up to date (only new extracts are applied);
-4. merges per-day partial totals of the new rows into the stored daily
-   partials, so only the touched days change; when the reference tables
-   changed (which can change how many fact rows a booking yields) the
-   partials are recomputed from all rows instead;
-5. rebuilds the dimensions and renumbers the transaction facts over all
-   processed rows (gap-free keys in sort order shift whenever a row is
-   inserted before others, so the keyed facts are rewritten), and
+4. merges per-day partial totals of the new rows into the stored ones; when the
+   airlines changed (which can change how many fact rows a booking yields) they
+   are recomputed from all rows instead;
+5. writes the facts' buckets that have new bookings, reading only those buckets
+   of the received ones (see ``plans.facts``), and
 6. publishes the nine tables and the new processing state in one commit.
 
 A run that stops before its commit leaves the previous state; the next run
@@ -26,22 +24,21 @@ sees the same files as new again, so no row is lost or doubled.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
-from skyledger.functions.measures import rows as count_rows
-from skyledger.operators.keys import with_bounded_row_number
+from skyledger.plans import facts
 from skyledger.plans import history as hist
-from skyledger.plans import warehouse
+from skyledger.plans.refresh import PARTIALS, publish_warehouse
+from skyledger.plans.warehouse import booking_partials, merge_partials
+from skyledger.sources.buckets import bucket_of, bucket_width
 from skyledger.sources.catalog import read_sources, source_schema
-from skyledger.sources.tables import latest_entry, new_version, publish, table_path
+from skyledger.sources.tables import latest_entry, new_version, table_path
 
 BOOKING_TABLES = ("flight_bookings", "hotel_bookings")
 REFERENCE_TABLES = ("airports", "aircrafts", "airlines", "hotel", "customers", "customer_extracts")
-PARTIALS = "daily_partials"
 
 
 def landed_files(spark: SparkSession, landing_dir: str, table: str) -> list[str]:
@@ -59,120 +56,54 @@ def landed_files(spark: SparkSession, landing_dir: str, table: str) -> list[str]
         return []
 
 
-def _union(frames: list[DataFrame], schema, spark: SparkSession) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def booking_partials(flights: DataFrame, stays: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Per travel day and booking type: fact rows, revenue and priced rows.
-
-    A flight yields one fact row per airline row with its id (at least one),
-    so its contribution is weighted by that multiplicity.
-    """
-    multiplicity = airlines.groupBy("airline_id").agg(count_rows().alias("_m"))
-    f = flights.join(multiplicity, "airline_id", "left").select(
-        F.col("departure_date").alias("travel_date"),
-        F.lit("flight").alias("booking_type"),
-        F.coalesce("_m", F.lit(1)).alias("_m"),
-        "price",
-    )
-    h = stays.select(
-        F.col("check_in_date").alias("travel_date"), F.lit("hotel").alias("booking_type"), F.lit(1).cast("long").alias("_m"), "price"
-    )
-    return (
-        f.unionByName(h)
-        .groupBy("travel_date", "booking_type")
-        .agg(
-            F.sum("_m").cast("long").alias("fact_rows"),
-            F.sum(F.col("price") * F.col("_m")).cast("long").alias("revenue"),
-            F.sum(F.when(F.col("price").isNotNull(), F.col("_m"))).cast("long").alias("priced_rows"),
-        )
-    )
-
-
-def merge_partials(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    both = new if old is None else old.unionByName(new)
-    return both.groupBy("travel_date", "booking_type").agg(
-        F.sum("fact_rows").cast("long").alias("fact_rows"),
-        F.sum("revenue").cast("long").alias("revenue"),
-        F.sum("priced_rows").cast("long").alias("priced_rows"),
-    )
+def received_bookings(spark: SparkSession, root: str, table: str, runs: list[str]) -> DataFrame:
+    """The bookings that ``runs`` received, with their ``run`` and ``bucket``; filters on these skip whole folders."""
+    schema = source_schema(table)
+    if not runs:
+        return spark.createDataFrame([], StructType([*schema.fields]).add("run", StringType()).add("bucket", LongType()))
+    stored = StructType([*schema.fields]).add("run", StringType()).add("bucket", LongType())
+    return spark.read.schema(stored).parquet(f"{root}/bookings/{table}").filter(F.col("run").isin(runs))
 
 
-def daily_from_partials(partials: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The daily snapshot fact from per-day partials (days outside the calendar share a NULL key)."""
-    keyed = partials.join(
-        dim_date.select(F.col("full_date").alias("travel_date"), "date_key"), "travel_date", "left"
-    )
-    daily = keyed.groupBy("date_key", "booking_type").agg(
-        F.sum("fact_rows").cast("long").alias("total_bookings"),
-        F.sum("revenue").cast("long").alias("total_revenue"),
-        F.try_divide(F.sum("revenue").cast("double"), F.sum("priced_rows")).cast("double").alias("avg_price"),
-    )
-    return with_bounded_row_number(daily, "daily_booking_key", ["date_key", "booking_type"])
-
-
-def incremental_refresh(spark: SparkSession, reference_dir: str, landing_dir: str, root: str) -> dict[str, DataFrame]:
+def incremental_refresh(
+    spark: SparkSession, reference_dir: str, landing_dir: str, root: str, bucket_rows: int = facts.BUCKET_ROWS
+) -> dict[str, DataFrame]:
     """Run one incremental refresh; return the nine published tables."""
     state = latest_entry(spark, root)
-    note = state["note"] if state else {"processed": {t: [] for t in BOOKING_TABLES}, "runs": {t: [] for t in BOOKING_TABLES}}
-    version = new_version()
-
-    new_rows = {}
-    for t in BOOKING_TABLES:
-        done = set(note["processed"][t])
-        fresh = [f for f in landed_files(spark, landing_dir, t) if f not in done]
-        if fresh:
-            folder = f"{root}/bookings/{t}/{version}"
-            spark.read.schema(source_schema(t)).parquet(*fresh).write.parquet(folder)
-            note["runs"][t].append(folder)
-            note["processed"][t].extend(fresh)
-            new_rows[t] = spark.read.parquet(folder)
-        else:
-            new_rows[t] = spark.createDataFrame([], source_schema(t))
-
+    note = state["note"] if state else {t: {"processed": [], "runs": []} for t in BOOKING_TABLES}
+    run = new_version()
     src = read_sources(spark, reference_dir, REFERENCE_TABLES)
-    for t in BOOKING_TABLES:
-        src[t] = _union([spark.read.parquet(p) for p in note["runs"][t]], source_schema(t), spark)
+    new, changes = {}, {}
+    for fact_name, fact in facts.FACTS.items():
+        table = fact.source
+        done = set(note[table]["processed"])
+        files = [f for f in landed_files(spark, landing_dir, table) if f not in done]
+        if files:
+            landed = spark.read.schema(source_schema(table)).parquet(*files)
+            # The first run with bookings decides the width of the buckets for good.
+            width = note[table].setdefault("width", bucket_width(landed, "trip_id", bucket_rows))
+            landed.withColumn("bucket", bucket_of("trip_id", width)).write.partitionBy("bucket").parquet(
+                f"{root}/bookings/{table}/run={run}"
+            )
+            note[table]["processed"].extend(files)
+            note[table]["runs"].append(run)
+        received = received_bookings(spark, root, table, note[table]["runs"])
+        new[table] = received.filter(F.col("run") == run)
+        new_buckets = {r["bucket"] for r in new[table].select("bucket").distinct().collect()}
+        src[table] = received.drop("run", "bucket")
+
+        def touched(buckets: set[int] | None, received: DataFrame = received) -> DataFrame:
+            some = received if buckets is None else received.filter(F.col("bucket").isin(sorted(buckets)))
+            return some.drop("run", "bucket")
+
+        changes[fact_name] = facts.Changes(new_buckets, touched, note[table].get("width", 1))
 
     history = hist.replay_customer_history(spark, f"{root}/history", src["customers"], src["customer_extracts"])
-
-    reference_state = sorted(
-        (r["path"], r["length"], str(r["modificationTime"]))
-        for r in spark.read.format("binaryFile")
-        .load([f"{reference_dir}/airlines.parquet"])
-        .select("path", "length", "modificationTime")
-        .collect()
-    )
-    old_partials = None
-    if state and note.get("reference") == [list(x) for x in reference_state] and state.get("version"):
-        old_partials = spark.read.parquet(table_path(root, PARTIALS, state["version"]))
-        partials = merge_partials(old_partials, booking_partials(new_rows["flight_bookings"], new_rows["hotel_bookings"], src["airlines"]))
+    airlines = facts.table_digests({"airlines": src["airlines"]})
+    if state and note["airlines"] == airlines:
+        old = spark.read.parquet(table_path(root, PARTIALS, state["version"]))
+        partials = merge_partials(old, booking_partials(new["flight_bookings"], new["hotel_bookings"], src["airlines"]))
     else:
         partials = booking_partials(src["flight_bookings"], src["hotel_bookings"], src["airlines"])
-    note["reference"] = [list(x) for x in reference_state]
-
-    d_date = warehouse.dim_date(src["flight_bookings"], src["hotel_bookings"])
-    d_customer = warehouse.dim_customer(history)
-    d_airline = warehouse.dim_airline(src["airlines"])
-    d_aircraft = warehouse.dim_aircraft(src["aircrafts"])
-    d_airport = warehouse.dim_airport(src["airports"])
-    d_hotel = warehouse.dim_hotel(src["hotel"])
-    tables = {
-        "dim_date": d_date,
-        "dim_customer": d_customer,
-        "dim_airline": d_airline,
-        "dim_aircraft": d_aircraft,
-        "dim_airport": d_airport,
-        "dim_hotel": d_hotel,
-        "fct_flight_bookings": warehouse.fct_flight_bookings(
-            src["flight_bookings"], d_customer, d_airline, d_aircraft, d_airport, d_date
-        ),
-        "fct_hotel_bookings": warehouse.fct_hotel_bookings(src["hotel_bookings"], d_customer, d_hotel, d_date),
-        "fct_daily_bookings": daily_from_partials(partials, d_date),
-        PARTIALS: partials,
-    }
-    committed = publish(spark, root, tables, note=note)
-    return {name: spark.read.parquet(table_path(root, name, committed)) for name in warehouse.WAREHOUSE_TABLES}
+    note["airlines"] = airlines
+    return publish_warehouse(spark, root, src, history, partials, note, bucket_rows, changes)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import mean_of, rows, sum_of
+from skyledger.functions.measures import rows
 from skyledger.operators.dimensions import calendar_dimension, type1_dimension, type2_dimension
-from skyledger.operators.keys import with_bounded_row_number, with_surrogate_key
+from skyledger.operators.keys import ROW_POSITION, with_bounded_row_number, with_row_position, with_surrogate_key
 from skyledger.operators.lookups import lookup_key
 from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES
 
@@ -112,12 +112,12 @@ def flight_fact_rows(
     f = lookup_key(f, dim_airport_df, "airport_src", "airport_id", "airport_key", "airport_src_key")
     f = lookup_key(f, dim_airport_df, "airport_dst", "airport_id", "airport_key", "airport_dst_key")
     f = lookup_key(f, dim_date_df, "departure_date", "full_date", "date_key", "departure_date_key")
-    return f.select(*FLIGHT_FACT_COLUMNS)
+    return f.select(*FLIGHT_FACT_COLUMNS, *(c for c in f.columns if c == ROW_POSITION))
 
 
 def fct_flight_bookings(flights, dim_customer_df, dim_airline_df, dim_aircraft_df, dim_airport_df, dim_date_df):
     """One row per booked seat (repeats kept), numbered by seat key then all columns."""
-    rows_ = flight_fact_rows(flights, dim_customer_df, dim_airline_df, dim_aircraft_df, dim_airport_df, dim_date_df)
+    rows_ = flight_fact_rows(with_row_position(flights), dim_customer_df, dim_airline_df, dim_aircraft_df, dim_airport_df, dim_date_df)
     return with_surrogate_key(rows_, "flight_booking_key", ["trip_id", "flight_number", "seat_number"])
 
 
@@ -140,32 +140,60 @@ def hotel_fact_rows(stays: DataFrame, dim_customer_df: DataFrame, dim_hotel_df:
     s = lookup_key(s, dim_date_df, "check_in_date", "full_date", "date_key", "check_in_date_key")
     s = lookup_key(s, dim_date_df, "check_out_date", "full_date", "date_key", "check_out_date_key")
     s = s.withColumn("stay_duration_days", F.datediff("check_out_date", "check_in_date").cast("int"))
-    return s.select(*HOTEL_FACT_COLUMNS)
+    return s.select(*HOTEL_FACT_COLUMNS, *(c for c in s.columns if c == ROW_POSITION))
 
 
 def fct_hotel_bookings(stays, dim_customer_df, dim_hotel_df, dim_date_df):
     """One row per stay (repeats kept) with the nights stayed, numbered by trip id then all columns."""
-    rows_ = hotel_fact_rows(stays, dim_customer_df, dim_hotel_df, dim_date_df)
+    rows_ = hotel_fact_rows(with_row_position(stays), dim_customer_df, dim_hotel_df, dim_date_df)
     return with_surrogate_key(rows_, "hotel_booking_key", ["trip_id"])
 
 
-def daily_totals(fact: DataFrame, date_key_col: str, booking_type: str) -> DataFrame:
-    """Bookings, revenue and mean price per date key; a NULL key is its own group."""
-    return fact.groupBy(F.col(date_key_col).alias("date_key")).agg(
-        F.lit(booking_type).alias("booking_type"),
-        rows().alias("total_bookings"),
-        sum_of("price").alias("total_revenue"),
-        mean_of("price").alias("avg_price"),
+def booking_partials(flights: DataFrame, stays: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per travel day and booking type: fact rows, revenue, priced rows and the latest date that the bookings reach.
+
+    A flight yields one fact row per airline row with its id (at least one), so
+    its contribution is weighted by that number and no fact has to be built.  A
+    stay counts on its check-in day.  Partials of different rows can be merged.
+    """
+    copies = airlines.groupBy("airline_id").agg(rows().alias("_m"))
+    f = flights.join(copies, "airline_id", "left").select(
+        F.col("departure_date").alias("travel_date"), F.lit("flight").alias("booking_type"),
+        F.coalesce("_m", F.lit(1)).alias("_m"), "price", F.col("departure_date").alias("last_date"),
+    )
+    h = stays.select(
+        F.col("check_in_date").alias("travel_date"), F.lit("hotel").alias("booking_type"),
+        F.lit(1).cast("long").alias("_m"), "price", F.col("check_out_date").alias("last_date"),
     )
+    return f.unionByName(h).groupBy("travel_date", "booking_type").agg(
+        F.sum("_m").cast("long").alias("fact_rows"),
+        F.sum(F.col("price") * F.col("_m")).cast("long").alias("revenue"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("_m"))).cast("long").alias("priced_rows"),
+        F.max("last_date").alias("last_date"),
+    )
+
+
+def merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.unionByName(new).groupBy("travel_date", "booking_type").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("fact_rows", "revenue", "priced_rows")], F.max("last_date").alias("last_date")
+    )
+
+
+def partials_date_bounds(partials: DataFrame) -> DataFrame:
+    """The calendar's bounds as ``booking_date_bounds`` gives them, without reading the bookings again."""
+    return partials.agg(F.min("travel_date").alias("lo"), F.max("last_date").alias("hi"))
 
 
-def fct_daily_bookings(fct_flight: DataFrame, fct_hotel: DataFrame) -> DataFrame:
-    """Daily snapshot per travel day and booking type; a stay counts on its check-in day.
+def fct_daily_bookings(partials: DataFrame, dim_date_df: DataFrame) -> DataFrame:
+    """Bookings, revenue and mean price per travel day and booking type.
 
-    Aggregated before the union; its size is bounded by the calendar, so a
-    plain window numbers it.
+    Days outside the calendar share a NULL key.  The size is bounded by the
+    calendar, so a plain window numbers the rows.
     """
-    daily = daily_totals(fct_flight, "departure_date_key", "flight").unionByName(
-        daily_totals(fct_hotel, "check_in_date_key", "hotel")
+    keyed = partials.join(dim_date_df.select(F.col("full_date").alias("travel_date"), "date_key"), "travel_date", "left")
+    daily = keyed.groupBy("date_key", "booking_type").agg(
+        F.sum("fact_rows").cast("long").alias("total_bookings"),
+        F.sum("revenue").cast("long").alias("total_revenue"),
+        F.try_divide(F.sum("revenue").cast("double"), F.sum("priced_rows")).cast("double").alias("avg_price"),
     )
     return with_bounded_row_number(daily, "daily_booking_key", ["date_key", "booking_type"])

@@ -8,10 +8,13 @@ so they always see a complete set of tables: either the previous one or the
 new one, never a partial write.  Several tables published in one call share a
 version, which keeps surrogate keys of dimensions and facts in agreement.
 
+Each entry also keeps the tables' row counts, taken while they were written.
+Old versions stay until ``expire_versions`` removes them.
+
 Layout under a root::
 
     <root>/<table>/<version>/part-*.parquet
-    <root>/_log/part-*.parquet      one row per publish: version, tables, note
+    <root>/_log/part-*.parquet      one row per publish: version, tables, note, row counts
 """
 
 from __future__ import annotations
@@ -22,10 +25,18 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LOG_DDL = "version STRING, committed_at TIMESTAMP_NTZ, tables ARRAY<STRING>, note STRING"
+LOG_DDL = "version STRING, committed_at TIMESTAMP_NTZ, tables ARRAY<STRING>, note STRING, row_counts MAP<STRING, BIGINT>"
+
+# Folders that this process wrote: expiry removes no others.
+_WRITTEN: set[str] = set()
+
+
+def note_written(folder: str) -> None:
+    """Remember that this process is about to write ``folder``, which must be new."""
+    _WRITTEN.add(folder)
 
 
 def new_version() -> str:
@@ -44,11 +55,13 @@ def read_log(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def latest_entry(spark: SparkSession, root: str) -> dict | None:
-    """The newest log entry as a dict (version, tables, note), or None."""
+def latest_entry(spark: SparkSession, root: str, version: str | None = None) -> dict | None:
+    """The newest log entry, or that of ``version``, as a dict (version, tables, note, row_counts), or None."""
     log = read_log(spark, root)
     if log is None:
         return None
+    if version is not None:
+        log = log.filter(F.col("version") == version)
     row = log.orderBy(F.col("version").desc()).limit(1).collect()
     if not row:
         return None
@@ -63,26 +76,33 @@ def publish(
     tables: dict[str, DataFrame],
     note: dict | None = None,
     partition_by: dict[str, list[str]] | None = None,
+    version: str | None = None,
+    row_counts: dict[str, int] | None = None,
 ) -> str:
     """Write ``tables`` as one new version under ``root`` and commit it.
 
     The tables are written as concurrent Spark jobs (they are independent, and
     small tables would otherwise leave most executors idle); the commit log
-    entry is appended only after all writes succeeded.  Returns the version id.
+    entry is appended only after all writes succeeded.  ``row_counts`` adds the
+    counts of tables stored elsewhere.  Returns the version id.
     """
-    version = new_version()
+    version = version or new_version()
     partition_by = partition_by or {}
+    counts = dict(row_counts or {})
 
     def write(item):
         name, df = item
-        writer = df.write.mode("errorifexists")
+        note_written(f"{root}/{name}/{version}")
+        counter = Observation(f"rows of {name} {version}")
+        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{name}/{version}")
+        counts[name] = int(counter.get["rows"])
 
     run_concurrently(write, list(tables.items()))
     entry = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), sorted(tables), json.dumps(note or {}))],
+        [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), sorted(tables), json.dumps(note or {}), counts)],
         LOG_DDL,
     )
     entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
@@ -124,3 +144,26 @@ def materialize(spark: SparkSession, root: str, name: str, df: DataFrame) -> Dat
     """Publish one table and return it read back, so consumers do not recompute its plan."""
     version = publish(spark, root, {name: df})
     return spark.read.parquet(table_path(root, name, version))
+
+
+def expire_versions(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """Remove the tables of all but the ``keep`` newest versions under ``root``; return the removed folders.
+
+    Only folders that this process wrote are removed.  The newest versions are
+    never touched, so a stop at any time leaves them readable.
+    """
+    log = read_log(spark, root)
+    if log is None:
+        return []
+    entries = log.select("version", "tables").orderBy(F.col("version").desc()).collect()  # one small row per publish
+    return remove_written(spark, [table_path(root, name, e["version"]) for e in entries[keep:] for name in e["tables"]])
+
+
+def remove_written(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Remove those of ``folders`` that this process wrote."""
+    removed = [f for f in folders if f in _WRITTEN]
+    for folder in removed:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _WRITTEN.discard(folder)
+    return removed
