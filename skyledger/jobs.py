@@ -16,21 +16,22 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import calendar_dimension
-from skyledger.plans import analytics, arrivals, capacity, estimates, key_audit, learning, network, quality, reports, warehouse
+from skyledger.plans import analytics, arrivals, capacity, demand, estimates, key_audit, learning, network, quality, reports, revenue, warehouse
 from skyledger.plans import customers as cust
 from skyledger.plans import history as hist
 from skyledger.plans.facts import BUCKET_ROWS
-from skyledger.plans.refresh import publish_warehouse, published_row_counts, read_warehouse
+from skyledger.plans.refresh import expire_refreshes, publish_warehouse, published_row_counts, read_warehouse, stored_versions
 from skyledger.sources import staging
 from skyledger.sources.catalog import CUSTOMER_COLUMNS, SOURCE_TABLES, read_source, read_sources, source_path
 from skyledger.sources.constraints import load_under_constraints
 from skyledger.sources.staging import mirror_sources
-from skyledger.sources.tables import latest_entry, materialize, publish, read_published, run_concurrently, table_path
+from skyledger.sources.tables import expire_versions, latest_entry, materialize, publish, read_published, run_concurrently, table_path
 from skyledger.sources.workspace import job_root
 
 FIRST_MERGE_TIME = _dt.datetime(2019, 7, 1)  # the first customer extract applied by the merge job
@@ -71,6 +72,28 @@ def run_refresh(spark: SparkSession, source_dir: str, bucket_rows: int = BUCKET_
     return publish_warehouse(spark, root, staged, history, partials, {"sources": fingerprint}, bucket_rows)
 
 
+def refresh_and_expire(spark: SparkSession, source_dir: str, keep: int = 2) -> None:
+    """The daily job, after which only the ``keep`` newest versions of staging and warehouse stay stored.
+
+    The customer history, which cannot be rebuilt, never expires.
+    """
+    run_refresh(spark, source_dir)
+    for name in SOURCE_TABLES:
+        expire_versions(spark, f"{job_root(spark, source_dir, 'staging')}/{name}", keep)
+    expire_refreshes(spark, job_root(spark, source_dir, "warehouse"), keep)
+
+
+def stored_row_counts(spark: SparkSession, source_dir: str, keep: int = 2) -> DataFrame:
+    """Rows of every warehouse table in each of the ``keep`` newest versions, read from their files; refreshes count from 1."""
+    root = job_root(spark, source_dir, "warehouse")
+    entries = stored_versions(spark, root)
+    counted = [
+        reports.table_row_counts(read_warehouse(spark, root, entry)).select(F.lit(len(entries) - age).alias("refresh"), "table_name", "row_count")
+        for age, entry in enumerate(entries[:keep])
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
 # warehouse root -> (source fingerprint, log entry) of the last version seen by this process
 _SEEN: dict[str, tuple[str, dict]] = {}
 
@@ -422,6 +445,22 @@ def hotel_nightly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.hotel_nightly_occupancy(_stays(spark, source_dir))
 
 
+def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.booking_pace(_flights(spark, source_dir))
+
+
+def airport_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.airport_connections(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def destination_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.destination_recommendations(_flights(spark, source_dir), read_source(spark, source_dir, "airports"))
+
+
+def reported_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.reported_revenue_bridge(_flights(spark, source_dir), read_source(spark, source_dir, "airlines"))
+
+
 # --------------------------------------------------------------------------- analytics over the warehouse
 
 

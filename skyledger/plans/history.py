@@ -43,8 +43,15 @@ def _applied(spark: SparkSession, root: str) -> dict[str, str]:
     log = read_log(spark, root)
     if log is None:
         return {}
-    entries = log.filter(F.array_contains("tables", OPENED)).select("version", "note").collect()
-    return dict(sorted((json.loads(e["note"])["batch"], e["version"]) for e in entries))
+    entries = log.filter(F.array_contains("tables", OPENED)).select("version", "note").orderBy("version").collect()
+    applied: dict[str, str] = {}
+    for entry in entries:
+        note = json.loads(entry["note"])
+        if "batches" in note:  # a repair stores the versions of all batches anew
+            applied = dict.fromkeys(note["batches"], entry["version"])
+        else:
+            applied[note["batch"]] = entry["version"]
+    return dict(sorted(applied.items()))
 
 
 def apply_batches(
@@ -78,7 +85,7 @@ def apply_batches(
 
 def _stored(spark: SparkSession, root: str, applied: dict[str, str]) -> DataFrame:
     schema = f"{SOURCE_DDL['customers']}, valid_from TIMESTAMP_NTZ"
-    return spark.read.schema(schema).parquet(*[table_path(root, OPENED, v) for v in applied.values()])
+    return spark.read.schema(schema).parquet(*[table_path(root, OPENED, v) for v in sorted(set(applied.values()))])
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[str]:
@@ -102,3 +109,34 @@ def batches_table(customers: DataFrame, extracts: DataFrame, first_load: _dt.dat
 def history_in_one_pass(customers: DataFrame, extracts: DataFrame) -> DataFrame:
     """The replay's final history computed with one window per customer (no persistence)."""
     return history_from_batches(batches_table(customers, extracts), "customer_id", CUSTOMER_ATTRIBUTES)
+
+
+def repair_history(spark: SparkSession, root: str, missed: _dt.datetime, batches: DataFrame) -> DataFrame:
+    """Apply a batch that was missed to a history that later ones were applied to; return the repaired history.
+
+    ``batches`` holds the rows of all batches with their ``batch_time``.  Only
+    customers of the missed batch are compared again, over the batches applied
+    so far and the missed one; the versions of all others are taken over.  The
+    repaired versions are committed together, with the batch recorded as
+    applied, so a second call changes nothing.
+    """
+    applied = _applied(spark, root)
+    if not applied:
+        raise ValueError("there is no history to repair")
+    if missed.isoformat() not in applied:
+        times = sorted([*applied, missed.isoformat()])
+        known = batches.filter(F.col("batch_time").isin([_dt.datetime.fromisoformat(t) for t in times]))
+        affected = batches.filter(F.col("batch_time") == F.lit(missed).cast("timestamp_ntz")).select("customer_id").distinct()
+        again = history_from_batches(known.join(affected, "customer_id", "left_semi"), "customer_id", CUSTOMER_ATTRIBUTES)
+        stored = _stored(spark, root, applied)
+        others = stored.join(affected, "customer_id", "left_anti")
+        repaired = others.unionByName(again.select(*stored.columns))
+        applied = dict.fromkeys(times, publish(spark, root, {OPENED: repaired}, note={"batches": times}))
+    return with_ends(_stored(spark, root, applied), "customer_id", CUSTOMER_ATTRIBUTES)
+
+
+def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Versions found in only one of two histories: ``change`` is removed or added.  NULL equals NULL."""
+    both = old.withColumn("change", F.lit("removed")).unionByName(new.withColumn("change", F.lit("added")))
+    single = both.groupBy(*old.columns).agg(F.count(F.lit(1)).alias("_n"), F.any_value("change").alias("change")).filter("_n = 1")
+    return single.select("change", *old.columns)
