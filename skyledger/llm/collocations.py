@@ -3,7 +3,7 @@
 1. Tasks cut the texts into chunks of bounded length, number each chunk's
    distinct words and count them.
 2. Word counts of all chunks are summed; words frequent enough for a phrase
-   get dense ids, one for each language that has the word.
+   get ids without gaps, one for each language that has the word.
 3. Each chunk receives the ids of its own distinct words (never the whole
    vocabulary) and counts its sequences in counting quotient filters, one for
    each range of quotients.
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.common import broadcast_if_small, stage, staged_in_order
+from skyledger.llm.common import broadcast_if_small, part_starts, stage
 from skyledger.llm.quotient_filter import MAX_BITS, pack, permute, restore, summed, unpack
 from skyledger.llm.words import LOWER, binary_array, bytes_in, portions, stretches, text_bytes
 
@@ -38,6 +38,7 @@ CHUNK_WORDS = 2_000_000
 _RANGE_ENTRIES = 1 << 22
 
 _CHUNKS = "chunk long, number int, lang string, word string, n long, earlier int, words binary"
+_NUMBERED = "lang string, word string, chunk long, number int, f long, part int, place long, first boolean"
 _FILTERS = (
     "range int, entries int, quotient_bits int, slots binary, remainders binary, counters binary, large_counters binary"
 )
@@ -61,12 +62,10 @@ def collocations(docs: DataFrame, least: int = 10, inside_percent: int = 50, top
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     chunks = stage(texts.mapInArrow(_number_words, _CHUNKS), "word-chunks")
     listed = chunks.filter("word is not null")
-    counted = stage(listed.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
-    vocabulary = staged_in_order(counted.filter(F.col("n") >= least), "vocabulary", "lang", "word").select(
-        (F.col("position") + 1).alias("id"), "lang", "word", F.col("n").alias("f")
-    )
-    grams = _frequent_sequences(chunks, listed, vocabulary, least)
+    totals = listed.groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent = _frequent_words(listed, least)
+    vocabulary = stage(frequent.filter("first").select("id", "lang", "word", "f"), "vocabulary")
+    grams = _frequent_sequences(chunks, frequent, vocabulary, least)
     scored = _scored(grams, vocabulary, inside_percent)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
@@ -103,11 +102,15 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _chunk(chunk, distinct, number, opens, earlier, langs, words) -> pa.RecordBatch:
     n = len(distinct)
+    counts = np.bincount(number[earlier:], minlength=n)
+    order = np.argsort(-counts)  # frequent words get small numbers, whose upper bytes are 0
+    place = np.empty(n, np.int64)
+    place[order] = np.arange(n)
+    distinct, counts, number = distinct[order], counts[order], place[number]
     places = np.arange(len(number)) + np.cumsum(opens)
     sequence = np.zeros(len(number) + int(opens.sum()), "<u4")
     sequence[places] = number + 1
     lang, word = np.divmod(distinct, max(1, len(words)))
-    counts = np.bincount(number[earlier:], minlength=n)
     blank = pa.nulls(1)
     columns = {
         "chunk": pa.array(np.full(n + 1, chunk)),
@@ -117,12 +120,47 @@ def _chunk(chunk, distinct, number, opens, earlier, langs, words) -> pa.RecordBa
         "n": pa.concat_arrays([pa.array(counts, pa.int64()), blank.cast(pa.int64())]),
         # The places of the repeated words, with the ends among them.
         "earlier": pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array([places[earlier] if earlier else 0], pa.int32())]),
-        "words": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([sequence.tobytes()], pa.binary())]),
+        # First all lowest bytes, then all second ones and so on, as they compress better.
+        "words": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([sequence.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary())]),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
-def _frequent_sequences(chunks: DataFrame, listed: DataFrame, vocabulary: DataFrame, least: int) -> DataFrame:
+def _frequent_words(listed: DataFrame, least: int) -> DataFrame:
+    """The chunks' words that occur ``least`` times in all, with their count ``f`` and an ``id`` from 1 without gaps.
+
+    The words are shuffled once: that brings a word's chunks together, which
+    suffices for its count, and puts it in order for its number.
+    """
+    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_word = Window.partitionBy("lang", "word")
+    counted = (
+        listed.select("lang", "word", "chunk", "number", "n").repartition(partitions, "lang", "word")
+        .withColumn("f", F.sum("n").over(one_word)).filter(F.col("f") >= least).drop("n")
+    )
+    numbered = stage(counted.mapInArrow(_number_in_order, _NUMBERED), "frequent-words")
+    starts = part_starts(numbered.groupBy("part").agg(F.max("place").alias("words")), "part", "words")
+    return numbered.join(F.broadcast(starts.select("part", "_start")), "part").withColumn("id", F.col("_start") + F.col("place"))
+
+
+def _number_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the distinct words of a partition in which equal ones lie side by side."""
+    part, place, before = TaskContext.get().partitionId(), 0, (None, None)
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = np.ones(len(batch), bool)
+        new[0] = (batch["lang"][0].as_py(), batch["word"][0].as_py()) != before
+        same = pc.and_(pc.equal(batch["lang"][1:], batch["lang"][:-1]), pc.equal(batch["word"][1:], batch["word"][:-1]))
+        new[1:] = ~same.to_numpy(zero_copy_only=False)
+        places = place + np.cumsum(new)
+        place, before = int(places[-1]), (batch["lang"][-1].as_py(), batch["word"][-1].as_py())
+        columns = {name: batch[name] for name in ("lang", "word", "chunk", "number", "f")}
+        columns |= {"part": pa.array(np.full(len(batch), part, np.int32)), "place": pa.array(places), "first": pa.array(new)}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _frequent_sequences(chunks: DataFrame, frequent: DataFrame, vocabulary: DataFrame, least: int) -> DataFrame:
     """Sequences of two (``c`` = 0) or three word ids ``a, b, c`` that occur ``least`` times or more, with their count ``f``."""
     size = vocabulary.agg(F.count(F.lit(1)).alias("ids"), F.sum("f").alias("words")).first()
     bits = max(1, size["ids"].bit_length())
@@ -130,8 +168,7 @@ def _frequent_sequences(chunks: DataFrame, listed: DataFrame, vocabulary: DataFr
         raise ValueError(f"{size['ids']} frequent words do not fit {MAX_BITS} bits")
     range_bits = min(bits, max(0, (2 * (size["words"] or 0) // _RANGE_ENTRIES).bit_length()))
     partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = listed.select("chunk", "number", "lang", "word").join(broadcast_if_small(vocabulary), ["lang", "word"])
-    numbers = ids.select(F.col("chunk").alias("of_chunk"), "number", "id").repartition(partitions, "of_chunk").groupBy("of_chunk")
+    numbers = frequent.select(F.col("chunk").alias("of_chunk"), "number", "id").repartition(partitions, "of_chunk").groupBy("of_chunk")
     sequences = chunks.filter("words is not null").select("chunk", "earlier", "words").repartition(partitions, "chunk")
     filters = sequences.groupBy("chunk").cogroup(numbers).applyInArrow(_count_sequences(bits, range_bits), _FILTERS)
     merged = filters.groupBy("range").applyInArrow(_merge(bits, range_bits, least), "a long, b long, c long, f long")
@@ -142,7 +179,8 @@ def _count_sequences(bits: int, range_bits: int):
     def count(chunk: pa.Table, numbers: pa.Table) -> pa.Table:
         if not len(chunk) or not len(numbers):
             return _filter_rows([])
-        words = np.frombuffer(chunk["words"][0].as_py(), "<u4").astype(np.int64)
+        parts = np.frombuffer(chunk["words"][0].as_py(), np.uint8).reshape(4, -1)
+        words = np.ascontiguousarray(parts.T).view("<u4").ravel().astype(np.int64)
         found, ids = numbers["number"].to_numpy(), numbers["id"].to_numpy()
         # Frequent words are numbered anew from 1; others end a stretch.
         new = np.zeros(max(int(words.max()), int(found.max())) + 1, np.uint64)
@@ -162,7 +200,7 @@ def _count_sequences(bits: int, range_bits: int):
         places = np.searchsorted(lead, np.arange((1 << range_bits) + 1, dtype=np.uint64) << np.uint64(low))
         inner = lead & np.uint64((1 << low) - 1)
         return _filter_rows([
-            {"range": r, **pack(inner[x:y], rest[x:y], counts[x:y], low)}
+            {"range": r, **pack(inner[x:y], rest[x:y], counts[x:y], low, bits)}
             for r, (x, y) in enumerate(zip(places[:-1], places[1:])) if y > x
         ])
 
@@ -177,7 +215,7 @@ def _filter_rows(rows: list[dict]) -> pa.Table:
 def _merge(bits: int, range_bits: int, least: int):
     def merge(filters: pa.Table) -> pa.Table:
         low = bits - range_bits
-        parts = [unpack(row, low) for batch in filters.to_batches(1000) for row in batch.to_pylist()]
+        parts = [unpack(row, low, bits) for batch in filters.to_batches(1000) for row in batch.to_pylist()]
         lead, rest, counts = summed(*(np.concatenate(column) for column in zip(*parts)))
         often = counts >= least
         lead = lead[often] | np.uint64(filters["range"][0].as_py() << low)

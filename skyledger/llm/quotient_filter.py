@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_BITS = 32  # two ids fill one 64-bit remainder
+MAX_BITS = 32  # two ids fill 64 bits
 _HALF = np.uint64(32)
 
 
@@ -27,14 +27,14 @@ def _mix(rest: np.ndarray, bits: int) -> np.ndarray:
 
 def permute(a: np.ndarray, b: np.ndarray, c: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Leading and trailing part of the permuted sequences."""
-    rest = (b.astype(np.uint64) << _HALF) | c.astype(np.uint64)
+    rest = (b.astype(np.uint64) << np.uint64(bits)) | c.astype(np.uint64)
     return (a.astype(np.uint64) + _mix(rest, bits)) & np.uint64((1 << bits) - 1), rest
 
 
 def restore(lead: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word ids of permuted sequences."""
     a = (lead - _mix(rest, bits)) & np.uint64((1 << bits) - 1)
-    return a.astype(np.int64), (rest >> _HALF).astype(np.int64), (rest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return a.astype(np.int64), (rest >> np.uint64(bits)).astype(np.int64), (rest & np.uint64((1 << bits) - 1)).astype(np.int64)
 
 
 def summed(lead: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,33 +47,42 @@ def summed(lead: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> tuple[np.n
     return lead[first], rest[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def pack(lead: np.ndarray, rest: np.ndarray, counts: np.ndarray, bits: int) -> dict:
-    """A filter over sorted distinct entries whose ``lead`` has ``bits`` bits."""
-    quotient_bits = min(bits, max(1, len(lead).bit_length()))
-    low = np.uint64(bits - quotient_bits)
+def pack(lead: np.ndarray, rest: np.ndarray, counts: np.ndarray, lead_bits: int, bits: int) -> dict:
+    """A filter over sorted distinct entries, of whose ``lead`` only the last ``lead_bits`` bits differ from 0."""
+    quotient_bits = min(lead_bits, max(1, len(lead).bit_length()))
+    low = lead_bits - quotient_bits
     slots = np.zeros((1 << quotient_bits) + len(lead), bool)
-    slots[(lead >> low).astype(np.int64) + np.arange(len(lead))] = True
+    slots[(lead >> np.uint64(low)).astype(np.int64) + np.arange(len(lead))] = True
+    # The end of the lead goes in front of the rest: one number of up to 96 bits in two words.
+    end = lead & np.uint64((1 << low) - 1)
     remainder = np.empty((len(lead), 2), "<u8")
-    remainder[:, 0], remainder[:, 1] = rest, lead & ((np.uint64(1) << low) - np.uint64(1))
+    remainder[:, 0], remainder[:, 1] = rest | (end << np.uint64(2 * bits)), end >> np.uint64(64 - 2 * bits)
     large = counts > 255
     return {
         "entries": len(lead),
         "quotient_bits": quotient_bits,
         "slots": np.packbits(slots).tobytes(),
-        "remainders": remainder.view(np.uint8)[:, : 8 + -(-int(low) // 8)].tobytes(),
+        "remainders": remainder.view(np.uint8)[:, : _width(low, bits)].tobytes(),
         "counters": np.where(large, 0, counts).astype(np.uint8).tobytes(),
         "large_counters": counts[large].astype("<u8").tobytes(),
     }
 
 
-def unpack(stored: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _width(low: int, bits: int) -> int:
+    """Bytes of a remainder."""
+    return -(-(low + 2 * bits) // 8)
+
+
+def unpack(stored: dict, lead_bits: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries of a filter made by ``pack``."""
-    n, low = stored["entries"], bits - stored["quotient_bits"]
+    n, low = stored["entries"], lead_bits - stored["quotient_bits"]
     quotient = np.flatnonzero(np.unpackbits(np.frombuffer(stored["slots"], np.uint8))) - np.arange(n)
     remainder = np.zeros((n, 16), np.uint8)
-    width = 8 + -(-low // 8)
+    width = _width(low, bits)
     remainder[:, :width] = np.frombuffer(stored["remainders"], np.uint8).reshape(n, width)
-    parts = remainder.view("<u8")
+    first, second = remainder.view("<u8").T
+    end = ((first >> np.uint64(2 * bits)) | (second << np.uint64(64 - 2 * bits))) & np.uint64((1 << low) - 1)
+    rest = first & np.uint64((1 << (2 * bits)) - 1)
     counts = np.frombuffer(stored["counters"], np.uint8).astype(np.int64)
     counts[counts == 0] = np.frombuffer(stored["large_counters"], "<u8")
-    return (quotient.astype(np.uint64) << np.uint64(low)) | parts[:, 1], parts[:, 0].copy(), counts
+    return (quotient.astype(np.uint64) << np.uint64(low)) | end, rest, counts

@@ -81,7 +81,7 @@ def test_filters_give_back_every_entry(bits):
     for key, n in zip(zip(*ids.tolist()), counts.tolist()):
         want[key] += n
     entries = summed(*permute(*ids, bits), counts)
-    lead, rest, n = unpack(pack(*entries, bits), bits)
+    lead, rest, n = unpack(pack(*entries, bits, bits), bits, bits)
     assert dict(zip(zip(*(x.tolist() for x in restore(lead, rest, bits))), n.tolist())) == want
 
 
