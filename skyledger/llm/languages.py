@@ -33,7 +33,8 @@ MOST_LANGUAGES = 200
 _WORD_START = ord("▁")  # begins the pieces that begin a word
 _CHARACTER_BITS = 21
 _ALL_LANGUAGES_SHARE = 0.01  # of each language's probabilities, for pieces it lacks
-_LATTICE_CELLS = 1 << 22
+_LATTICE_CELLS = 1 << 20
+_PORTION_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -93,9 +94,14 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     last = np.cumsum(parts) - 1
     sizes = np.full(int(parts.sum()), LONGEST_WORD)
     sizes[last] = lengths - (parts - 1) * LONGEST_WORD
-    words = binary_array(lower[characters[inside]].view(np.uint8), sizes * 4)
-    before = np.concatenate([[0], np.cumsum(letter[characters])])
-    return words.dictionary_encode(), np.repeat(text, parts), np.diff(before[ends]) > 0
+    text = np.repeat(text, parts)
+    words = binary_array(lower[characters[inside]].view(np.uint8), sizes * 4).dictionary_encode()
+    distinct = np.frombuffer(b"".join(words.dictionary.to_pylist()), "<u4")
+    size = pc.binary_length(words.dictionary).to_numpy(zero_copy_only=False) // 4
+    has_letter = np.bincount(np.repeat(np.arange(len(size)), size), letter[distinct], len(size)) > 0
+    found = np.zeros(len(texts), bool)
+    found[text[has_letter[words.indices.to_numpy()]]] = True
+    return words, text, found
 
 
 def _lattices(vocabulary: Vocabulary, words: pa.Array, columns: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
@@ -160,7 +166,7 @@ def predicted_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.languages, "und"], pa.string())
         for batch in batches:
-            for row, texts in portions(batch["text"]):
+            for row, texts in portions(batch["text"], _PORTION_BYTES):
                 words, text, has_letter = _words(texts)
                 each = _word_scores(model, words.dictionary)[words.indices.to_numpy()]
                 total = np.stack([np.bincount(text, column, len(texts)) for column in each.T] or [np.zeros(len(texts))], axis=1)
@@ -204,7 +210,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         coded = batch["lang"].dictionary_encode()
         lang_of_row = coded.indices.to_numpy().astype(np.int64)
-        for row, texts in portions(batch["text"]):
+        for row, texts in portions(batch["text"], _PORTION_BYTES):
             words, text, _ = _words(texts)
             size = max(1, len(words.dictionary))
             both, counts = np.unique(lang_of_row[row + text] * size + words.indices.to_numpy(), return_counts=True)
