@@ -1,25 +1,29 @@
 """Token ids of whole texts, with the work for repeated words done once.
 
-A byte-pair tokenizer never merges across the space in front of a word, so a
-text can be cut there and the ids of its pieces joined.  Arrow finds the
-distinct pieces of a batch; only those not seen before by this worker go
-through the tokenizer.
+A byte-pair tokenizer splits a text into words, marks and white space before
+it merges, so a text can be cut at such places and the ids of its pieces
+joined.  Arrow finds the distinct pieces of a batch; only those not seen
+before by this worker go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skyledger.llm.words import runs
+from skyledger.llm.words import binary_array, bytes_in, runs, text_bytes
 
-#: White space around a space: there the cut could change how the tokenizer groups white space.
-_SPACE = r"[\s\v\x{85}\pZ]"
-_NO_CUT = f"{_SPACE} ({_SPACE}|$)"
+#: White space beyond ASCII next to a place where texts are cut: there the cut could change how the tokenizer groups it.
+_RARE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NO_CUT = f"{_RARE_SPACE}[ \n]|[ \n]{_RARE_SPACE}"
+_WHITE = bytes_in(b" \t\n\v\f\r\x1c\x1d\x1e\x1f")
+_LETTER = bytes_in(bytes(range(ord("a"), ord("z") + 1)) + bytes(range(ord("A"), ord("Z") + 1)))
+_MARK = bytes_in(b",.")
 #: Pieces that a worker remembers; frequent words come early, so the first ones stay.
 _KEPT_PIECES = 700_000
 _SPLIT_BYTES = 16 << 20
@@ -38,13 +42,32 @@ def encoder(path: str) -> "Encoder":
     return _encoders[path]
 
 
+def _piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where texts can be cut: before each one, before a single space, around a single line end, and before , or . after a letter.
+
+    The letters are ASCII's and Latin-1's; other places stay uncut, which is always right.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[ends] = True
+    if len(data) > 2:
+        white = _WHITE[data]
+        single = np.zeros(len(data), bool)
+        single[1:-1] = white[1:-1] & ~white[:-2] & ~white[2:]
+        line_ends = single & (data == ord("\n"))
+        starts[:-1] |= line_ends | (single & (data == ord(" ")))
+        starts[1:] |= line_ends
+        letter = _LETTER[data]
+        # In UTF-8 the letters of Latin-1 are C3 and a second byte; 97 and B7 are the signs for times and divided by.
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        starts[1:-1] |= letter[:-1] & _MARK[data[1:]]
+    return np.flatnonzero(starts[:-1])
+
+
 class Encoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
-        self.marks = {mark: self._ids(mark) for mark in ",."}
         self.spaced = bool(self._ids(" "))  # whether white space has ids of its own
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
@@ -67,31 +90,20 @@ class Encoder:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole = pc.match_substring_regex(texts, _NO_CUT)
-        marked = pc.if_else(whole, "", texts)
-        pieces = pc.split_pattern(marked, " ")
-        offsets = pieces.offsets.to_numpy().astype(np.int64)
-        coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        code = coded.indices.to_numpy()
-        offsets -= offsets[0]
-        first = np.zeros(len(code), bool)
-        first[offsets[:-1]] = True
-        # A piece has its space back in front, except at the start of a text.
-        at = np.empty((2, len(words)), np.int64)
-        opening = np.zeros(len(words), bool)
-        opening[code[first]] = True
-        at[0] = self._look_up([" " + w for w in words])
-        at[1, opening] = self._look_up([w for w, o in zip(words, opening) if o])
-        entry = at[first.astype(np.int8), code]
+        some_whole = pc.any(whole).as_py()
+        data, ends = text_bytes(pc.if_else(whole, "", texts) if some_whole else texts)
+        at = _piece_starts(data, ends)
+        pieces = binary_array(data, np.diff(np.append(at, len(data)))).dictionary_encode()
+        entry = self._look_up(pieces.dictionary.cast(pa.large_string()).to_pylist())[pieces.indices.to_numpy()]
         lengths = self.lengths[entry]
         ids = self.ids[runs(self.starts[entry], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[offsets]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(at, ends)]
         counts = np.diff(ends)
-        if pc.any(whole).as_py():
+        if some_whole:
             rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
             each = np.split(ids, ends[1:-1])
             for row in rows:
-                each[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
+                each[row] = np.array(self._ids(texts[row].as_py()), np.uint32)
                 counts[row] = len(each[row])
             ids = np.concatenate(each)
         return ids, counts
@@ -100,30 +112,21 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _tokenise(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of each piece.  A word of letters alone, maybe with a comma or full stop, goes straight to the merges."""
-        marks = [piece[-1] if piece and piece[-1] in ",." else "" for piece in pieces]
-        words = [piece[: len(piece) - len(mark)].removeprefix(" ") for piece, mark in zip(pieces, marks)]
-        found: list[list[int]] = [[]] * len(pieces)
+        """Ids of each piece.  A word of letters alone goes straight to the merges."""
+        words = [piece.removeprefix(" ") for piece in pieces]
         letters = [i for i, word in enumerate(words) if word.isalpha()]
-        normal = " ".join([words[i] for i in letters])
-        if self.tokenizer.normalizer is not None:
-            normal = self.tokenizer.normalizer.normalize_str(normal)
-        # Normalising can turn a letter into a letter and a combining mark, where the tokenizer cuts.
-        plain = {i: word for i, word in zip(letters, normal.split(" "), strict=True) if word.isalpha()} if letters else {}
-        rest = [i for i in range(len(pieces)) if i not in plain]
-        new = []
-        for i in plain:
-            entry = self.known.get(pieces[i][:-1]) if marks[i] else None
-            if entry is None:
-                new.append(i)
-            else:  # the same word without its mark is known
-                start = self.starts[entry]
-                found[i] = self.ids[start : start + self.lengths[entry]].tolist() + self.marks[marks[i]]
-        merge, marked = self.model.tokenize, self.marks
-        visible = " ".join([plain[i] for i in new]).encode().decode("latin-1").translate(_VISIBLE)
-        for i, word in zip(new, visible.split("\u0120")):
-            ids = [token.id for token in merge("\u0120" + word if self.spaced and pieces[i][0] == " " else word)]
-            found[i] = ids + marked[marks[i]] if marks[i] else ids
+        if self.tokenizer.normalizer is not None and letters:
+            normal = self.tokenizer.normalizer.normalize_str(" ".join([words[i] for i in letters])).split(" ")
+            # Normalising can turn a letter into a letter and a combining mark, where the tokenizer cuts.
+            plain = [(i, word) for i, word in zip(letters, normal, strict=True) if word.isalpha()]
+        else:
+            plain = [(i, words[i]) for i in letters]
+        found: list[list[int] | None] = [None] * len(pieces)
+        merge, spaced = self.model.tokenize, self.spaced
+        for i, word in plain:
+            visible = word if word.isascii() else word.encode().decode("latin-1").translate(_VISIBLE)
+            found[i] = [token.id for token in merge("\u0120" + visible if spaced and pieces[i][0] == " " else visible)]
+        rest = [i for i, ids in enumerate(found) if ids is None]
         for i, encoding in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
             found[i] = encoding.ids
         return found
@@ -136,12 +139,12 @@ class Encoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         known = self.known
-        new = sorted((w for w in words if w not in known), key=len)  # a word before the same one with a mark
+        new = [w for w in words if w not in known]
         for k in range(0, len(new), 4096):
             some = new[k : k + 4096]
             found = self._tokenise(some)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             n = len(known)
             while self.used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
