@@ -6,8 +6,11 @@ and lines above the limit are removed.  A document that loses almost all of its
 words this way is rejected.
 
 Copies of one text share every line with each other, which does not make those
-lines boilerplate.  So documents are told apart by the least hash of their
-five-word windows: copies and near copies mostly have the same one and count once.
+lines boilerplate.  Equal texts count once.  Others are told apart by six least
+hashes over their words: near copies mostly have the same ones, while documents
+that share a passage but have a tenth of their words to themselves often differ.
+So a line whose texts have few different sketches for their number belongs to a
+group of near copies and stays.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from xxhash import xxh64_intdigest
 from skyledger.llm.common import broadcast_if_small, stage
 
 WINDOW = 5
+SKETCH = 6  # least hashes that tell documents apart
+NEAR_COPIES = 0.25  # texts with fewer different sketches for their number are near copies
 _SPACE = " \t\n\x0b\x0c\r"
 _MEASURES = "n_words long, word_chars long, n_repeat_words long, content long"
 _BATCH_BYTES = 16 << 20
@@ -31,14 +36,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 
 
 def judged_documents(
-    docs: DataFrame, host: str = "source", max_documents: int = 50, min_own_share: float = 0.2
+    docs: DataFrame, host: str = "source", max_documents: int = 50, min_own_share: float = 0.2, max_share: float = 0.02
 ) -> DataFrame:
     """Measure and judge every document of ``docs`` (``doc_id``, ``text`` and the column ``host``).
 
     Returns one row per row of ``docs``: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, own_words (words outside lines that
-    over ``max_documents`` different documents of the host share), removed_lines
-    (hashes of those lines) and kept.  ``base_failed`` means under 10 words, or over
+    over ``max_documents`` different documents and over ``max_share`` of the host's
+    different documents share), removed_lines (hashes of those lines) and kept.  ``base_failed`` means under 10 words, or over
     a fifth of the words in repeated windows of five.  ``kept`` also needs own
     words of at least ``min_own_share`` of all.
 
@@ -58,14 +63,17 @@ def judged_documents(
     )
     measured = stage(measured.select("*", "_m.*").drop("_m"), "measured-documents")
 
-    each = measured.select("_host", "content", F.explode(F.array_distinct("_lines.line")).alias("line"))
+    # Copies in one host have the same lines: each text is looked at once.
+    texts = measured.groupBy("_host", "_key").agg(F.first("_lines").alias("_lines"), F.first("content").alias("content"))
+    hosts = texts.groupBy("_host").agg(F.count(F.lit(1)).alias("_all"))
     common = (
-        each.distinct().groupBy("_host", "line").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > max_documents).drop("_n")
+        texts.select("_host", "content", F.explode(F.array_distinct("_lines.line")).alias("line"))
+        .groupBy("_host", "line", "content").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_host", "line").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_sketches"))
+        .filter((F.col("_n") > max_documents) & (F.col("_sketches") > NEAR_COPIES * F.col("_n")))
+        .join(hosts, "_host").filter(F.col("_n") > max_share * F.col("_all")).select("_host", "line")
     )
     common = stage(common, "common-lines")
-    # Copies in one host have the same lines: each text is looked up once.
-    texts = measured.groupBy("_host", "_key").agg(F.first("_lines").alias("_lines"))
     removed = (
         texts.select("_host", "_key", F.explode("_lines").alias("_l")).select("_host", "_key", "_l.line", "_l.n")
         .join(broadcast_if_small(common), ["_host", "line"])
@@ -132,7 +140,7 @@ def _measure(text: Column) -> Column:
 
 
 def _measured(texts: pa.Array) -> pa.Array:
-    """Words, their characters, the words in repeated windows, and the least window hash of each text."""
+    """Words, their characters, the words in repeated windows, and a hash of the sketch of each text."""
     parts = pc.ascii_split_whitespace(texts)
     row = pc.list_parent_indices(parts).to_numpy()
     words = parts.flatten()
@@ -144,7 +152,14 @@ def _measured(texts: pa.Array) -> pa.Array:
 
     distinct = words.dictionary.to_pylist()
     hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[code]
-    content = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    content = np.zeros(len(texts), np.uint64)
+    filled = np.flatnonzero(n)
+    first = (np.cumsum(n) - n)[filled]
+    for k in range(SKETCH if len(filled) else 0):
+        mixed = (hashes ^ np.uint64(k)) * _MIX
+        mixed ^= mixed >> np.uint64(32)
+        least = np.minimum.reduceat(mixed * _MIX, first)
+        content[filled] = (content[filled] ^ least) * _MIX
     repeated = np.zeros(len(code), bool)
     last = len(code) - WINDOW + 1
     if last > 0:
@@ -154,7 +169,6 @@ def _measured(texts: pa.Array) -> pa.Array:
             window ^= window >> np.uint64(29)
         inside = np.flatnonzero(row[:last] == row[WINDOW - 1 :])
         window, of = window[inside], row[inside]
-        np.minimum.at(content, of, window)
         order = np.lexsort((window, of))
         same = (window[order][1:] == window[order][:-1]) & (of[order][1:] == of[order][:-1])
         twice = np.zeros(len(order), bool)
@@ -163,8 +177,6 @@ def _measured(texts: pa.Array) -> pa.Array:
         found = inside[order[twice]]
         for k in range(WINDOW):
             repeated[found + k] = True
-    short = np.flatnonzero(n < WINDOW)
-    content[short] = n[short]
     again = np.bincount(row, repeated, len(texts)).astype(np.int64)
     columns = [pa.array(n), pa.array(chars), pa.array(again), pa.array(content.view(np.int64))]
     return pa.StructArray.from_arrays(columns, ["n_words", "word_chars", "n_repeat_words", "content"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -49,7 +50,6 @@ def tokenizer(name):
 
     path = queries.tokenizer_file(name)
     found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
     return path, lambda text: found.encode(text or "", add_special_tokens=False).ids + [0]
 
 
@@ -93,6 +93,9 @@ def test_letters_that_normalise_to_marks_have_the_tokenizers_ids(name):
     path, encode = tokenizer(name)
     words = ["\u0130stanbul", "D\u0130YARBAKIR", "\u0958\u0932\u092e", "\u09dc", "\ufb2a\u05dc\u05d5\u05dd", "\u0915\u0958", "plain", "\u00c9t\u00e9"]
     texts = [f"{a}{mark} {b}{mark}" for a in words for b in words for mark in ("", ",", ".")]
+    # Texts are cut at spaces, line ends and marks: all neighbours of such places, and a special token, which keeps its id.
+    parts = ["a", "\u00e9", "\u00d7", " ", "  ", "\n", ".", ",", "'s", "\t", "\u00a0", "\u0301", "1", "\r\n", "<|endoftext|>", "\x1c", "\u2026"]
+    texts += ["".join(np.random.default_rng(i).choice(parts, 8)) for i in range(5000)]
     ids, counts = Encoder(path).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [encode(text)[:-1] for text in texts]
 
@@ -151,6 +154,38 @@ def test_quality_counts_boilerplate_but_not_copies(spark):
     assert clean[3] == prose(3) and clean[200] == rows[31][1] and 100 not in clean
 
 
+def test_quality_tells_shared_passages_from_near_copies(spark):
+    random = np.random.default_rng(8)
+    many = np.array([f"w{i}" for i in range(3000)])
+    passage = " ".join(random.choice(many, 180))
+    pages = [(i, f"{passage}\n{' '.join(random.choice(many, 20))}", "pages") for i in range(200)]
+    lines = random.choice(many, (10, 20))
+    copies = []
+    for i in range(1000):
+        changed = lines.copy()
+        changed[random.integers(0, 10, 4), random.integers(0, 20, 4)] = random.choice(many, 4)
+        copies.append((1000 + i, "\n".join(map(" ".join, changed)), "copies"))
+    got = judged_documents(spark.createDataFrame(pages + copies, "doc_id long, text string, source string")).collect()
+    assert not any(r.kept for r in got if r.doc_id < 1000)
+    assert all(r.kept and r.own_words == 200 for r in got if r.doc_id >= 1000)
+
+
+def test_quality_measures_equal_a_plain_count(docs):
+    def plain(text):
+        words = re.findall(r"[^ \t-\r]+", text or "")
+        windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        repeated = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
+        lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        return len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated), failed
+
+    odd = [(900, "a b c d e f a b c d e g\nx\n x\nx", *[None] * 5), (901, "#$ <b> | é\u00a0é", *[None] * 5)]
+    table = docs.union(docs.sparkSession.createDataFrame(odd, docs.schema))
+    want = Counter((r.doc_id, *plain(r.text)) for r in table.collect())
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert Counter(tuple(r) for r in judged_documents(table).select(*columns).collect()) == want
+
+
 def test_mixture_meets_its_targets(docs):
     everything = mixed_documents(with_topic(docs, topic_words(docs, letters=5)))
     assert everything.filter("mix_probability between 0 and 1").count() == docs.count()
