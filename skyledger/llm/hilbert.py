@@ -23,15 +23,18 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int, bits: int =
     Adds ``shard`` (from 0) and ``slot`` (the place in the shard, gapless from 0).
     The shards' row counts differ by one at most.  Rows of one cell are in order of the
     columns' values and then of all others', so only identical rows tie.  Nulls are in
-    the first bin.
+    the first bin.  Other columns may have any names; a ``shard`` or ``slot`` that
+    ``docs`` has already is replaced.
     """
     bins = [_bin(docs, column, bits) for column in columns]
-    order = [F.col("_curve"), *(F.col(c).asc_nulls_first() for c in columns), F.xxhash64(*docs.columns)]
-    placed = staged_in_order(docs.withColumn("_curve", hilbert_index(bins, bits)), "hilbert-order", *order)
-    return (
-        placed.withColumn("shard", F.expr(f"((position + 1) * {shards} - 1) div total").cast("int"))
-        .withColumn("slot", F.expr(f"position - shard * total div {shards}"))
-        .drop("_curve", "position", "total")
+    row = F.col("row")  # keeps the columns apart from those that the sorting adds
+    order = [F.col("curve"), *(row[c].asc_nulls_first() for c in columns), F.xxhash64(*(row[c] for c in docs.columns))]
+    curved = docs.select(F.struct(*docs.columns).alias("row"), hilbert_index(bins, bits).alias("curve"))
+    placed = staged_in_order(curved, "hilbert-order", *order)
+    shard = f"((position + 1) * {shards} - 1) div total"
+    return placed.select(
+        *(row[c].alias(c) for c in docs.columns if c not in ("shard", "slot")),
+        F.expr(shard).cast("int").alias("shard"), F.expr(f"position - ({shard}) * total div {shards}").alias("slot"),
     )
 
 

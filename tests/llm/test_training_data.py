@@ -225,7 +225,9 @@ def test_hilbert_curve_visits_neighbours_and_shards_are_even(docs):
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij")).reshape(3, -1)
     place = hilbert_distance(grid, 3)
     assert (np.abs(np.diff(grid[:, np.argsort(place)], axis=1)).sum(axis=0) == 1).all()
-    got = hilbert_shards(docs.drop("position"), ["source", "lang", "doc_id"], shards=7).toPandas()
+    clashing = docs.withColumns({name: F.lit(name) for name in ("total", "slot", "_n", "row", "curve", "topic")})
+    got = hilbert_shards(clashing, ["source", "lang", "doc_id"], shards=7).toPandas()
+    assert set(got.total) == {"total"} and set(got._n) == {"_n"} and set(got.row) == {"row"} and "position" in got
     sizes = got.groupby("shard").slot.agg(["count", "min", "max"])
     assert len(got) == docs.count() and sizes["count"].max() - sizes["count"].min() <= 1
     assert (sizes["min"] == 0).all() and (sizes["max"] == sizes["count"] - 1).all()
