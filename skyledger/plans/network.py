@@ -25,9 +25,10 @@ def route_connected_components(flights: DataFrame, airports: DataFrame) -> DataF
 
 
 def busiest_origin(flights: DataFrame, airports: DataFrame):
-    """The airport with the most departing rows (lowest id on a tie), or None."""
+    """The airport with the most departing rows, wherever they go (lowest id on a tie), or None."""
     row = (
-        _node_edges(flights, airports)
+        flights.select(F.col("airport_src").alias("src"))
+        .join(airports.select(F.col("airport_id").alias("src")), "src", "left_semi")
         .groupBy("src")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("src").asc())
