@@ -59,8 +59,8 @@ def tables(spark):
         src["flight_bookings"], d_customer, warehouse.dim_airline(src["airlines"]), warehouse.dim_aircraft(src["aircrafts"]),
         warehouse.dim_airport(src["airports"]), d_date,
     )
-    h = warehouse.fct_hotel_bookings(src["hotel_bookings"], d_customer, warehouse.dim_hotel(src["hotel"]), d_date)
-    return {"dim_date": d_date, "dim_customer": d_customer, "fct_flight_bookings": f, "fct_daily_bookings": warehouse.fct_daily_bookings(f, h)}
+    partials = warehouse.booking_partials(src["flight_bookings"], src["hotel_bookings"], src["airlines"])
+    return {"dim_date": d_date, "dim_customer": d_customer, "fct_flight_bookings": f, "fct_daily_bookings": warehouse.fct_daily_bookings(partials, d_date)}
 
 
 def test_first_twenty_daily_rows(tables):
