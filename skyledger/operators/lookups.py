@@ -5,16 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A frequent id is cut into pieces of at most this part of a task's fair share of the rows.
+PARTS = 8
 
-def lookup_key(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, dim_key: str, as_name: str) -> DataFrame:
+
+def lookup_key(
+    fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, dim_key: str, as_name: str, frequent: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``dim`` to add ``as_name`` = the key of the dim row whose ``dim_col`` equals ``fact_col``.
 
     No fact row is dropped: a NULL or unmatched id gives a NULL key.  A dim id
     that occurs on several rows repeats the fact row once per match.  Spark
     picks the join strategy from the dimension's size (broadcast when it is
-    small, sort-merge otherwise) and splits skewed keys adaptively.
+    small, sort-merge otherwise).
+
+    ``frequent`` (see ``frequent_ids``) names ids that are too frequent for one
+    task.  Their rows, those without an id included, are dealt over several
+    pieces, and the dimension's row is repeated once for each piece.
     """
     probe = "__lookup_" + as_name
     right = dim.select(F.col(dim_col).alias(probe), F.col(dim_key).alias(as_name))
-    joined = fact.join(right, fact[fact_col] == right[probe], "left")
-    return joined.drop(probe)
+    if frequent is None:
+        return fact.join(right, fact[fact_col] == right[probe], "left").drop(probe)
+    row = F.xxhash64(*fact.columns)
+    pieces = F.broadcast(frequent)  # at most PARTS ids for each shuffle partition
+    dealt = (
+        fact.join(pieces, fact[fact_col].eqNullSafe(pieces["__id"]), "left")
+        .withColumn("__piece", F.pmod(row, F.coalesce("__pieces", F.lit(1))).cast("int")).drop("__id", "__pieces")
+    )
+    repeated = (
+        right.join(pieces, right[probe] == pieces["__id"], "left")
+        .select(probe, as_name, F.explode(F.sequence(F.lit(0), F.coalesce("__pieces", F.lit(1)) - 1)).alias("__other"))
+    )
+    matches = (dealt[fact_col] == repeated[probe]) & (dealt["__piece"] == repeated["__other"])
+    return dealt.join(repeated, matches, "left").drop(probe, "__piece", "__other")
+
+
+def frequent_ids(rows: DataFrame, column: str) -> DataFrame | None:
+    """Ids of ``column``, NULL included, with more rows than a part of a task's fair share, and into how many pieces to cut them.
+
+    None if there are none.  Their number is bounded by the shuffle partitions, whatever the data.
+    """
+    spark = rows.sparkSession
+    most = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = -(-rows.count() // most)
+    counted = rows.groupBy(F.col(column).alias("__id")).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > size)
+    found = counted.select("__id", F.ceil(F.col("__n") / F.lit(max(1, size))).cast("int").alias("__pieces"))
+    ids = found.collect()
+    return spark.createDataFrame(ids, found.schema) if ids else None

@@ -4,6 +4,11 @@ The history is the one warehouse table that cannot be rebuilt from the
 sources' current state.  Each batch stores the versions that it opens and is
 committed before the next one starts, so a stopped replay resumes at the
 first batch not yet applied and never applies a batch twice.
+
+The versions lie in buckets of customer ids, so that a batch is compared only
+with the buckets that its customers are in::
+
+    <root>/opened_versions/version=<v>/bucket=<b>/part-*.parquet
 """
 
 from __future__ import annotations
@@ -16,10 +21,12 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.scd2 import history_from_batches, initial_history, opened_versions, with_ends
 from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, SOURCE_DDL
-from skyledger.sources.tables import publish, read_log, table_path
+from skyledger.sources.buckets import bucket_of
+from skyledger.sources.tables import new_version, publish, read_log, table_path
 
 FIRST_LOAD_TIME = _dt.datetime(2019, 1, 1)
 OPENED = "opened_versions"
+BUCKET_IDS = 1_000_000  # customer ids to a bucket
 
 
 def extract_times(extracts: DataFrame) -> list[_dt.datetime]:
@@ -73,19 +80,35 @@ def apply_batches(
         raise ValueError(f"batch {pending[0][0]} is not newer than the newest applied batch {max(applied)}")
     for t, batch in pending[:stop_after]:
         if applied:
-            opened = opened_versions(_stored(spark, root, applied), batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
+            opened = opened_versions(_stored(spark, root, applied, _buckets(batch)), batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
         else:
             first = initial_history(batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
             opened = first.select("customer_id", *CUSTOMER_ATTRIBUTES, "valid_from")
-        applied[t.isoformat()] = publish(spark, root, {OPENED: opened}, note={"batch": t.isoformat()})
+        applied[t.isoformat()] = _store(spark, root, opened, {"batch": t.isoformat()})
     if not applied:
         raise ValueError("no customer batch has been applied")
     return with_ends(_stored(spark, root, applied), "customer_id", CUSTOMER_ATTRIBUTES)
 
 
-def _stored(spark: SparkSession, root: str, applied: dict[str, str]) -> DataFrame:
-    schema = f"{SOURCE_DDL['customers']}, valid_from TIMESTAMP_NTZ"
-    return spark.read.schema(schema).parquet(*[table_path(root, OPENED, v) for v in sorted(set(applied.values()))])
+def _buckets(batch: DataFrame) -> list[int]:
+    """The buckets that a batch has customers in."""
+    return [r[0] for r in batch.select(bucket_of("customer_id", BUCKET_IDS)).distinct().collect()]
+
+
+def _store(spark: SparkSession, root: str, opened: DataFrame, note: dict) -> str:
+    """Commit opened versions, one file or a few for each bucket."""
+    bucketed = opened.withColumn("bucket", bucket_of("customer_id", BUCKET_IDS)).repartition("bucket")
+    return publish(spark, root, {OPENED: bucketed}, note=note, partition_by={OPENED: ["bucket"]}, version=f"version={new_version()}")
+
+
+def _stored(spark: SparkSession, root: str, applied: dict[str, str], buckets: list[int] | None = None) -> DataFrame:
+    """The versions opened by the applied batches; with ``buckets``, only those files are read."""
+    schema = f"{SOURCE_DDL['customers']}, valid_from TIMESTAMP_NTZ, version STRING, bucket BIGINT"
+    folders = [table_path(root, OPENED, v) for v in sorted(set(applied.values()))]
+    stored = spark.read.schema(schema).option("basePath", f"{root}/{OPENED}").parquet(*folders)
+    if buckets is not None:
+        stored = stored.filter(F.col("bucket").isin(buckets))
+    return stored.drop("version", "bucket")
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[str]:
@@ -131,7 +154,7 @@ def repair_history(spark: SparkSession, root: str, missed: _dt.datetime, batches
         stored = _stored(spark, root, applied)
         others = stored.join(affected, "customer_id", "left_anti")
         repaired = others.unionByName(again.select(*stored.columns))
-        applied = dict.fromkeys(times, publish(spark, root, {OPENED: repaired}, note={"batches": times}))
+        applied = dict.fromkeys(times, _store(spark, root, repaired, {"batches": times}))
     return with_ends(_stored(spark, root, applied), "customer_id", CUSTOMER_ATTRIBUTES)
 
 

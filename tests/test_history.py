@@ -137,3 +137,16 @@ def test_null_safe_change_detection(spark):
     swapped = frame(spark, [(1, None, "a", None, None, None, None)])
     assert merge_batch(first, swapped, "customer_id", CUSTOMER_ATTRIBUTES, B2).count() == 2
     assert CUSTOMER_COLUMNS[0] == "customer_id"
+
+
+def test_a_batch_reads_only_the_buckets_of_its_customers(spark, scratch_dir, monkeypatch):
+    whole = rows_of(hist.apply_batches(spark, scratch_dir + "/one", scenario(spark)))
+    monkeypatch.setattr(hist, "BUCKET_IDS", 10)
+    batches = scenario(spark)
+    assert rows_of(hist.apply_batches(spark, scratch_dir + "/many", batches)) == whole
+    applied = hist._applied(spark, scratch_dir + "/many")
+    few = hist._stored(spark, scratch_dir + "/many", applied, hist._buckets(batches[0][1].filter("customer_id between 110 and 125")))
+    assert {r.customer_id // 10 for r in few.collect()} == {11, 12}
+    files = few.select(F.input_file_name().alias("file")).distinct().collect()
+    assert all("bucket=11/" in r.file or "bucket=12/" in r.file for r in files)
+    assert "PartitionFilters: [bucket" in few._jdf.queryExecution().explainString(few.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
