@@ -13,6 +13,7 @@ together again and takes each record's bytes by its ``Content-Length``.
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 from base64 import b32encode
 from collections.abc import Iterator
@@ -26,17 +27,19 @@ from skyledger.llm.common import broadcast_if_small, stage
 
 _END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = (
     "record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, "
     "payload_digest string, headers map<string,string>, payload binary"
 )
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
+def write_archives(pages: DataFrame, folder: str, captured_at: _dt.datetime | None = None) -> None:
     """Write a capture of every row of ``pages`` (``page_id``, ``url``, ``html``) to gzipped WARC files in ``folder``.
 
     Of the pages with equal payloads, the one with the smallest page_id is a full
-    response and the others are revisits without payload.  A null html is an empty
+    response and the others are revisits without payload.  All records carry the
+    time ``captured_at`` (default: now; without a zone it is taken as UTC).  A null html is an empty
     payload and a null url an empty one.  Rows without page_id are left out, as nothing
     could name them; of rows that repeat a page_id each is written.
     """
@@ -49,18 +52,23 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     told = keyed.join(broadcast_if_small(repeated), "digest", "left").withColumn(
         "_revisit", F.coalesce(F.col("_first") < F.col("page_id"), F.lit(False))
     )
+    captured_at = captured_at or _dt.datetime.now(_dt.timezone.utc)
+    moment = (captured_at.astimezone(_dt.timezone.utc) if captured_at.tzinfo else captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
     page, url = F.col("page_id").cast("string"), F.col("url")
     response = _urn("response", page)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(_END))
     digest = F.concat(F.lit("sha1:"), F.col("digest"))
+    dated, http_of = {"WARC-Date": F.lit(moment)}, lambda kind: {"Content-Type": F.lit(f"application/http; msgtype={kind}")}
+    answer = {**dated, **http_of("response"), "WARC-Payload-Digest": digest}
+    earlier = {"WARC-Profile": F.lit(_PROFILE), "WARC-Refers-To": _urn("response", F.col("_first").cast("string"))}
     records = F.array(
-        _record("request", _urn("request", page), url, {"WARC-Concurrent-To": response},
+        _record("request", _urn("request", page), url, {**dated, **http_of("request"), "WARC-Concurrent-To": response},
                 F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1" + _END))),
         F.when(
             F.col("_revisit"),
-            _record("revisit", response, url, {"WARC-Payload-Digest": digest, "WARC-Refers-To": _urn("response", F.col("_first").cast("string"))}, http),
-        ).otherwise(_record("response", response, url, {"WARC-Payload-Digest": digest}, F.concat(http, F.col("html")))),
-        _record("metadata", _urn("metadata", page), url, {"WARC-Concurrent-To": response}, F.concat(F.lit("page-id: "), page)),
+            _record("revisit", response, url, {**answer, **earlier}, http),
+        ).otherwise(_record("response", response, url, answer, F.concat(http, F.col("html")))),
+        _record("metadata", _urn("metadata", page), url, {**dated, "Content-Type": F.lit("application/warc-fields"), "WARC-Concurrent-To": response}, F.concat(F.lit("page-id: "), page)),
     )
     told.select(F.explode(records).alias("value")).write.mode("append").option("lineSep", _END).option("compression", "gzip").text(folder)
 
