@@ -84,7 +84,7 @@ def tempered_targets(cells: DataFrame, column: str, exponent: float, token_share
 
 
 def mixed_documents(
-    docs: DataFrame, topic: str = "topic", exponents: dict[str, float] | None = None, token_share: float = 0.7, seed: int = 17
+    docs: DataFrame, topic: str = "mix_topic", exponents: dict[str, float] | None = None, token_share: float = 0.7, seed: int = 17
 ) -> DataFrame:
     """Rake the documents to tempered source, language and topic shares, and draw a sample.
 
@@ -139,8 +139,8 @@ def topic_words(docs: DataFrame, topics: int = 12, letters: int = 8) -> dict[str
     return chosen
 
 
-def with_topic(docs: DataFrame, words: dict[str | None, list[str]]) -> DataFrame:
-    """Add ``topic``: the number (from 1) of the language's word that a text holds most often, as a whole word.
+def with_topic(docs: DataFrame, words: dict[str | None, list[str]], name: str = "mix_topic") -> DataFrame:
+    """Add a column ``name``: the number (from 1) of the language's word that a text holds most often, as a whole word.
 
     The smaller number wins a tie; a text with none of the words has topic 0.
     """
@@ -153,7 +153,7 @@ def with_topic(docs: DataFrame, words: dict[str | None, list[str]]) -> DataFrame
     letters = min((len(word) for own in words.values() for word in own), default=1)
     long = F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{{letters},}})"), F.lit(1))
     # A column of its own, as each branch above would read the text again.
-    return docs.withColumn("_words", F.concat(F.lit(" "), F.array_join(long, "  "), F.lit(" "))).withColumn("topic", topic).drop("_words")
+    return docs.withColumn("_words", F.concat(F.lit(" "), F.array_join(long, "  "), F.lit(" "))).withColumn(name, topic).drop("_words")
 
 
 def _occurrences(text: Column, part: str) -> Column:

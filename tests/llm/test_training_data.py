@@ -5,8 +5,10 @@ from __future__ import annotations
 import bisect
 import os
 import re
+import time
 import zlib
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import queries
 from skyledger.llm.hilbert import hilbert_distance, hilbert_shards
-from skyledger.llm.html_text import Page, main_texts
+from skyledger.llm.html_text import Page, ballot, main_texts
 from skyledger.llm.lm_scoring import scored_documents
 from skyledger.llm.mixing import mixed_documents, topic_words, with_topic
 from skyledger.llm.nearest import nearest_neighbours
@@ -187,10 +189,11 @@ def test_quality_measures_equal_a_plain_count(docs):
 
 
 def test_mixture_meets_its_targets(docs):
-    everything = mixed_documents(with_topic(docs, topic_words(docs, letters=5)))
+    everything = mixed_documents(with_topic(docs.withColumn("topic", F.lit("own")), topic_words(docs, letters=5)))
+    assert everything.filter("topic = 'own'").count() == docs.count()
     assert everything.filter("mix_probability between 0 and 1").count() == docs.count()
     # The odd rows have languages and sources that occur together only, whose targets contradict each other.
-    mixed = mixed_documents(docs.filter("doc_id < 40").withColumn("topic", F.lit(0)), exponents={"source": 0.5, "lang": 0.8}).toPandas()
+    mixed = mixed_documents(docs.filter("doc_id < 40").withColumn("mix_topic", F.lit(0)), exponents={"source": 0.5, "lang": 0.8}).toPandas()
     weight = mixed.mix_tokens * mixed.mix_factor
     for column, exponent in (("source", 0.5), ("lang", 0.8)):
         now = mixed.groupby(column, dropna=False).mix_tokens.sum() ** exponent
@@ -201,7 +204,7 @@ def test_mixture_meets_its_targets(docs):
 def test_odd_rows_do_not_lower_the_rate_of_the_mixture(spark):
     rows = [(i, prose(i), ("en", "de")[i % 5 == 0], f"s{i % 7 % 3}", i % 4) for i in range(400)]
     odd = [(1000, prose(1), "en", None, 1), (1001, prose(2), None, "s1", 2)]
-    mixed = mixed_documents(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, topic int")).toPandas()
+    mixed = mixed_documents(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, topic int"), topic="topic").toPandas()
     assert np.isclose((mixed.mix_tokens * mixed.mix_probability).sum(), 0.7 * mixed.mix_tokens.sum(), rtol=1e-3)
     assert mixed.mix_probability[mixed.doc_id < 1000].min() > 0.5
     assert np.allclose(mixed.mix_probability[mixed.doc_id >= 1000], 1)
@@ -214,11 +217,11 @@ def test_odd_rows_do_not_lower_the_rate_of_the_mixture(spark):
 def test_mixture_counts_whole_words(spark):
     texts = {1: "if x:\n        return    y\n", 2: "a\tb\tc", 3: "今日は good", 4: None, 5: "  "}
     table = spark.createDataFrame([(i, t, "en", "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
-    got = {r.doc_id: r.mix_tokens for r in mixed_documents(table.withColumn("topic", F.lit(0))).collect()}
+    got = {r.doc_id: r.mix_tokens for r in mixed_documents(table.withColumn("mix_topic", F.lit(0))).collect()}
     assert got == {1: 5, 2: 4, 3: 5, 4: 1, 5: 1}
     rows = [(1, "Transporter transporters transporters", "en"), (2, "transport, transport transport; transporters transporters", "en"), (3, "transporting", "en"), (4, None, "en")]
     topics = with_topic(spark.createDataFrame(rows, "doc_id long, text string, lang string"), {"en": ["transport", "transporters"]})
-    assert {r.doc_id: r.topic for r in topics.collect()} == {1: 2, 2: 1, 3: 0, 4: 0}
+    assert {r.doc_id: r.mix_topic for r in topics.collect()} == {1: 2, 2: 1, 3: 0, 4: 0}
 
 
 def test_hilbert_curve_visits_neighbours_and_shards_are_even(docs):
@@ -236,7 +239,10 @@ def test_hilbert_curve_visits_neighbours_and_shards_are_even(docs):
 def test_captures_survive_payloads_that_look_like_records(spark, scratch_dir):
     # Made-up pages whose text holds record separators.
     rows = [(1, "http://a", "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\ny"), (2, None, "\r\n\r\n\r\n"), (3, "b\r\nc", None), (4, "d", "end\r\n"), (5, "e", "end\r\n"), (6, "f", "é\0")]
-    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/warc")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/warc", datetime(2024, 2, 29, 1, 2, 3))
+    records = read_archives(spark, scratch_dir + "/warc").collect()
+    assert {r.headers["warc-date"] for r in records} == {"2024-02-29T01:02:03Z"} and all("content-type" in r.headers for r in records)
+    assert {r.record_type for r in records if "warc-profile" in r.headers} == {"revisit"}
     got = {r.record_id: r for r in captures(read_archives(spark, scratch_dir + "/warc")).collect()}
     assert len(got) == 6 and all(len(r.requests) == 1 and len(r.metadata) == 1 for r in got.values())
     for page, _, html in rows:
@@ -273,6 +279,33 @@ def test_article_keeps_what_only_sounds_like_page_furniture():
     assert Page(f"<article>{kept}{dropped}</article>").text(None) == "A B C D"
 
 
+def test_blocks_that_a_host_repeats_are_left_out(spark):
+    # Made-up blocks of common publishing systems; each page has its own article and links.
+    def page(i):
+        links = "".join(f"<li><a href=/{k}>{prose(1000 + 9 * i + k, 4)}</a>" for k in range(5))
+        return (
+            f"<div id=mw-navigation><ul>{links}</ul></div><div id=cookie-law-info-bar><span>We keep crumbs. Fine?</span></div><div class=post-{i}>"
+            f"<p>{prose(i)}</p><div class='sharedaddy sd-sharing-enabled'><h3>Share this:</h3><ul><li>Print<li>Mail</ul></div><div class=quote><p>{prose(500 + i, 9)}</p></div>"
+            f"<div id=jp-relatedposts class=jp-relatedposts><h3>Related</h3>{links}</div><table class=navbox><tr><td>{links}</table>"
+            f"<ol class=wp-block-latest-comments>{links}</ol></div>"
+        )
+
+    rows = [(i, f"http://wiki.example/{i}", page(i)) for i in range(8)]
+    # The same article at many addresses is no furniture.
+    rows += [(100 + i, f"http://same.example/{i}", f"<div class=post><div class=lead><p>{prose(1)}</p></div><p>{prose(2)}</p></div><div class=x>{prose(i, 5)}</div>") for i in range(8)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"{prose(i)} {prose(500 + i, 9)}" for i in range(8))
+    assert all(got[100 + i].startswith(f"{prose(1)} {prose(2)}") for i in range(8))
+
+
+@pytest.mark.parametrize("part", ["<div>", "<div>x", "<b>", "<ul><li>x", "<b><p>x", "<div></p>x", "<a><i>x"])
+def test_deep_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    ballot(part * 100_000)
+    assert Page(part * 100_000 + "end").text(None).endswith("end")
+    assert time.process_time() - start < 30
+
+
 def test_scores_tell_labelled_junk_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = queries.target_likeness(spark, folder).join(spark.read.parquet(folder + "/labels.parquet"), "doc_id").toPandas()
