@@ -48,6 +48,33 @@ def test_reports(spark, folder):
     assert set(padded.values()) <= {1}  # a final line break is no blank
 
 
+def test_staging_jobs_and_row_counts(spark, folder):
+    flights = jobs.extract_table(spark, folder)
+    assert flights.schema == source_schema("flight_bookings") and sorted(r["price"] or 0 for r in flights.collect()) == [0, 50, 100, 300]
+    views = {"airports": 2, "aircrafts": 1, "airlines": 2, "hotel": 1, "customers": 2, "customer_extracts": 1, "flight_bookings": 4, "hotel_bookings": 2}
+    assert dict(rows_of(jobs.staging_views(spark, folder))) == views
+    assert sorted(r["customer_first_name"] for r in spark.table("customers").collect()) == ["Ann ", "Cy\n"]
+    daily = [(DAY, "flight", 4, 450, 150.0), (DAY, "hotel", 2, 100, 50.0)]
+    for _ in range(2):  # the second call replaces the table
+        assert sorted(rows_of(jobs.materialize_table(spark, folder))) == daily
+    assert dict(rows_of(jobs.table_row_counts(spark, folder))) == {
+        "dim_aircraft": 1, "dim_airline": 2, "dim_airport": 2, "dim_hotel": 1, "dim_customer": 3, "dim_date": 3,
+        "fct_flight_bookings": 4, "fct_hotel_bookings": 2, "fct_daily_bookings": 2,
+    }
+
+
+def test_customer_versions(spark, folder):
+    # Ann moves with the extract of March 2024; Cy is missing from it and stays as before.
+    moved, first = dt.datetime(2024, 3, 1), dt.datetime(2019, 1, 1)
+    assert rows_of(jobs.customer_change_log(spark, folder)) == [(1, moved, "customer_country", "NO", "SE")]
+    then = jobs.customer_as_of(spark, folder).select("customer_key", "customer_id", "customer_country")
+    assert sorted(rows_of(then)) == [(1, 1, "NO"), (3, 2, "NO")]
+    # rows, new, changed, unchanged and absent customers of each batch
+    assert sorted(rows_of(jobs.customer_versions_per_extract(spark, folder))) == [(first, 2, 2, 0, 0, 0), (moved, 1, 0, 1, 0, 1)]
+    booked = jobs.point_in_time_flight_customer(spark, folder).select("trip_id", "customer_key", "customer_country")
+    assert sorted(rows_of(booked)) == [(1, 1, "NO"), (2, 1, "NO"), (3, 1, "NO"), (4, 3, "NO")]
+
+
 def test_streams_read_tables_stored_as_folders(spark, folder):
     assert travel.streaming_ingest_flight_bookings(spark, folder).count() == 4
     sessions = travel.streaming_booking_sessions(spark, folder).filter("customer_id = 1").orderBy("session_start").collect()
