@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from skyledger.sources.catalog import FLIGHT_SEAT_KEY
 PACE_WEEKS = 26
 _HOUR = 3600
 _DAY = 24 * _HOUR
+_SCORES_AT_ONCE = 2_000_000  # of customers and airports, in one task's memory
 
 
 def booking_pace(flights: DataFrame) -> DataFrame:
@@ -85,26 +90,50 @@ def destination_recommendations(flights: DataFrame, airports: DataFrame, k: int
     Two airports are alike by the customers who visited both, over the root of
     the product of each one's visitors.  An airport's score is the sum of its
     likeness to all that the customer visited.  The likeness table has at most
-    one row for two airports, whatever the number of customers.
+    one row for two airports, whatever the number of customers, so every task
+    gets it whole.  A customer stays one row until the best airports are
+    chosen: the scores of all others are never shuffled or sorted.
     """
     visited = flights.select("customer_id", F.col("airport_dst").alias("airport_id")).dropna().distinct().join(
-        airports.select("airport_id").distinct(), "airport_id", "left_semi"
+        F.broadcast(airports.select("airport_id").distinct()), "airport_id", "left_semi"
     )
     lists = visited.groupBy("customer_id").agg(F.sort_array(F.collect_list("airport_id")).alias("seen"))  # at most all airports
     pairs = lists.select(F.explode("seen").alias("a"), "seen").select("a", F.explode("seen").alias("b"))
-    both = pairs.groupBy("a", "b").agg(rows().alias("n"))
-    visitors = both.filter("a = b")
-    likeness = (
-        both.filter("a <> b")
-        .join(visitors.select("a", F.col("n").alias("n_a")), "a")
-        .join(visitors.select("b", F.col("n").alias("n_b")), "b")
-        .select("a", "b", (F.col("n") / F.sqrt(F.col("n_a") * F.col("n_b").cast("double"))).alias("likeness"))
-    )
-    scores = (
-        lists.select("customer_id", "seen", F.explode("seen").alias("a")).join(likeness, "a")
-        .filter(~F.array_contains("seen", F.col("b")))
-        .groupBy("customer_id", F.col("b").alias("airport_id")).agg(F.round(F.sum("likeness"), 6).alias("score"))
-        .filter("score > 0")
-    )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "airport_id")
-    return scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("customer_id", "rank", "airport_id", "score")
+    ids, likeness = _likeness(pairs.groupBy("a", "b").agg(rows().alias("n")).toArrow())
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_once = max(1, _SCORES_AT_ONCE // max(1, len(ids)))
+        for batch in batches:
+            for first in range(0, batch.num_rows, at_once):
+                yield _best_unseen(batch.slice(first, at_once), ids, likeness, k)
+
+    return lists.mapInArrow(best, "customer_id long, rank int, airport_id long, score double")
+
+
+def _likeness(both: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The visited airports' ids, ascending, and the likeness of each two; ``both`` has the visitors ``n`` of ``a`` and ``b``."""
+    ids = np.unique(both["a"].to_numpy())
+    shared = np.zeros((len(ids), len(ids)))
+    shared[np.searchsorted(ids, both["a"].to_numpy()), np.searchsorted(ids, both["b"].to_numpy())] = both["n"].to_numpy()
+    visitors = shared.diagonal()
+    return ids, shared / np.sqrt(np.outer(visitors, visitors))
+
+
+def _best_unseen(customers: pa.RecordBatch, ids: np.ndarray, likeness: np.ndarray, k: int) -> pa.RecordBatch:
+    """Up to ``k`` rows for each customer: the airports not in ``seen`` with the highest scores, ties to the smaller id."""
+    seen = np.zeros((customers.num_rows, len(ids)))
+    row = np.repeat(np.arange(customers.num_rows), customers["seen"].value_lengths().to_numpy())
+    seen[row, np.searchsorted(ids, customers["seen"].flatten().to_numpy())] = 1
+    millionths = np.floor(seen @ likeness * 1e6 + 0.5)
+    millionths[seen > 0] = 0
+    everyone = np.arange(customers.num_rows)
+    found = []
+    for rank in range(1, min(k, len(ids)) + 1):
+        airport = millionths.argmax(axis=1)  # the first of equal ones
+        score = millionths[everyone, airport]
+        there = score > 0
+        found.append((everyone[there], np.full(there.sum(), rank, np.int32), ids[airport[there]], score[there] / 1e6))
+        millionths[everyone, airport] = 0
+    customer, rank, airport, score = (np.concatenate(column) for column in zip(*found))
+    columns = [customers["customer_id"].take(pa.array(customer)), pa.array(rank), pa.array(airport), pa.array(score)]
+    return pa.RecordBatch.from_arrays(columns, ["customer_id", "rank", "airport_id", "score"])

@@ -53,6 +53,24 @@ def test_destination_recommendations(spark):
     assert got == [(1, 1, 3, round(3**-0.5 + 2**-0.5, 6)), (3, 1, 2, round(2 / 6**0.5, 6)), (3, 2, 3, round(3**-0.5, 6))]
 
 
+def test_recommendations_keep_one_row_for_each_customer(spark):
+    visits = [(c, a) for c in range(1, 41) for a in range(1, 31) if (c * a) % 7 < 3]
+    table = flights(spark, *[flight(i, customer=c, dst=a) for i, (c, a) in enumerate(visits)])
+    airports = spark.createDataFrame([(i, "x", None, None, None) for i in range(1, 31)], source_schema("airports"))
+    found = demand.destination_recommendations(table, airports)
+    seen = {c: {a for d, a in visits if d == c} for c, _ in visits}
+    by = {a: {c for c in seen if a in seen[c]} for a in range(1, 31)}
+    expected = set()
+    for c, own in seen.items():
+        scores = {b: round(sum(len(by[a] & by[b]) / (len(by[a]) * len(by[b])) ** 0.5 for a in own), 6) for b in by if b not in own and by[b]}
+        best = sorted((-s, b) for b, s in scores.items() if s > 0)[:3]
+        expected |= {(c, rank, b, -s) for rank, (s, b) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+    # Scores of single airports pass no shuffle: the only ones are of visits and of the customers' lists.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
 def test_reported_revenue_bridge(spark):
     table = flights(
         spark, flight(1, price=10), flight(1, price=10), flight(1, price=7, booked=None),  # a copy and an older fare
