@@ -319,6 +319,17 @@ def test_scores_of_odd_rows(docs):
     assert all((r.score is None) == (r.n_tokens == 0) for r in got)
 
 
+def test_scores_tell_letters_of_every_script_apart(spark):
+    """Made-up texts of the same lengths in two halves of one alphabet; the target has only the first half."""
+    random = np.random.default_rng(3)
+    for letters in ("абвгдежзийклмнопрстуфхцч", "天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏", "𐌰𐌱𐌲𐌳𐌴𐌵𐌶𐌷𐌸𐌹𐌺𐌻𐌼𐌽𐌾𐌿"):
+        half = len(letters) // 2
+        rows = [(i, " ".join("".join(random.choice(list(part), 5)) for _ in range(30))) for i in range(60) for part in [letters[:half] if i % 2 else letters[half:]]]
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        got = {r.doc_id: r.score for r in scored_documents(table, table.filter("doc_id % 2 = 1 and doc_id < 40")).collect()}
+        assert max(s for i, s in got.items() if i % 2) < min(s for i, s in got.items() if i % 2 == 0)
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(900, 24)).round(3)
