@@ -27,6 +27,7 @@ from skyledger.sources.tables import new_version, publish, read_log, table_path
 FIRST_LOAD_TIME = _dt.datetime(2019, 1, 1)
 OPENED = "opened_versions"
 BUCKET_IDS = 1_000_000  # customer ids to a bucket
+BROADCAST_IDS = 1_000_000  # a batch of at most so many rows picks its customers' versions before they are shuffled
 
 
 def extract_times(extracts: DataFrame) -> list[_dt.datetime]:
@@ -80,7 +81,10 @@ def apply_batches(
         raise ValueError(f"batch {pending[0][0]} is not newer than the newest applied batch {max(applied)}")
     for t, batch in pending[:stop_after]:
         if applied:
-            opened = opened_versions(_stored(spark, root, applied, _buckets(batch)), batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
+            versions = _stored(spark, root, applied, _buckets(batch))
+            if batch.count() <= BROADCAST_IDS:
+                versions = versions.join(F.broadcast(batch.select("customer_id").distinct()), "customer_id", "left_semi")
+            opened = opened_versions(versions, batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
         else:
             first = initial_history(batch, "customer_id", CUSTOMER_ATTRIBUTES, t)
             opened = first.select("customer_id", *CUSTOMER_ATTRIBUTES, "valid_from")

@@ -150,3 +150,15 @@ def test_a_batch_reads_only_the_buckets_of_its_customers(spark, scratch_dir, mon
     files = few.select(F.input_file_name().alias("file")).distinct().collect()
     assert all("bucket=11/" in r.file or "bucket=12/" in r.file for r in files)
     assert "PartitionFilters: [bucket" in few._jdf.queryExecution().explainString(few.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_a_batch_is_compared_only_with_versions_of_its_customers(spark, scratch_dir, monkeypatch):
+    people = spark.createDataFrame([(i, f"n{i}", *[None] * 5) for i in range(50)], source_schema("customers"))
+    batch = spark.createDataFrame([(i, "new", *[None] * 5) for i in (3, 3, 7, 99)], source_schema("customers"))
+    times = [dt.datetime(2024, m, 1) for m in (1, 2)]
+    compared, compare = [], hist.opened_versions
+    monkeypatch.setattr(hist, "opened_versions", lambda versions, *rest: compared.append(versions) or compare(versions, *rest))
+    got = hist.apply_batches(spark, scratch_dir, [(times[0], people), (times[1], batch)])
+    first = [r.customer_id for r in compared[0].filter(F.col("valid_from") == F.lit(times[0]).cast("timestamp_ntz")).collect()]
+    assert sorted(first) == [3, 7]
+    assert got.count() == 53 and got.filter("valid_to is not null").count() == 2
