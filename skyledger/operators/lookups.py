@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 #: A frequent id is cut into pieces of at most this part of a task's fair share of the rows.
 PARTS = 8
+#: A dimension of more rows is hashed in pieces, so that the fact is never sorted for the join.
+HASHED_ROWS = 1_000_000
 
 
 def lookup_key(
-    fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, dim_key: str, as_name: str, frequent: DataFrame | None = None
+    fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, dim_key: str, as_name: str, frequent: DataFrame | None = None,
+    large: bool = False,
 ) -> DataFrame:
     """Left-join ``dim`` to add ``as_name`` = the key of the dim row whose ``dim_col`` equals ``fact_col``.
 
     No fact row is dropped: a NULL or unmatched id gives a NULL key.  A dim id
     that occurs on several rows repeats the fact row once per match.  Spark
-    picks the join strategy from the dimension's size (broadcast when it is
-    small, sort-merge otherwise).
+    picks the join strategy from the dimension's size.  With ``large`` (see
+    ``is_large``) both sides are shuffled and only the dimension's parts are hashed.
 
     ``frequent`` (see ``frequent_ids``) names ids that are too frequent for one
     task.  Their rows, those without an id included, are dealt over several
@@ -26,6 +29,7 @@ def lookup_key(
     probe = "__lookup_" + as_name
     right = dim.select(F.col(dim_col).alias(probe), F.col(dim_key).alias(as_name))
     if frequent is None:
+        right = right.hint("shuffle_hash") if large else right
         return fact.join(right, fact[fact_col] == right[probe], "left").drop(probe)
     row = F.xxhash64(*fact.columns)
     pieces = F.broadcast(frequent)  # at most PARTS ids for each shuffle partition
@@ -37,10 +41,16 @@ def lookup_key(
         right.join(pieces, right[probe] == pieces["__id"], "left")
         .select(probe, as_name, F.explode(F.sequence(F.lit(0), F.coalesce("__pieces", F.lit(1)) - 1)).alias("__other"))
     )
+    repeated = repeated.hint("shuffle_hash") if large else repeated
     matches = (dealt[fact_col] == repeated[probe]) & (dealt["__piece"] == repeated["__other"])
     return dealt.join(repeated, matches, "left").drop(probe, "__piece", "__other")
 
 
+def is_large(dim: DataFrame) -> bool:
+    """Whether a dimension, which should be checkpointed as it is counted, has over ``HASHED_ROWS`` rows."""
+    return dim.count() > HASHED_ROWS
+
+
 def frequent_ids(rows: DataFrame, column: str) -> DataFrame | None:
     """Ids of ``column``, NULL included, with more rows than a part of a task's fair share, and into how many pieces to cut them.
 

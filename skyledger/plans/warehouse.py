@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import rows
 from skyledger.operators.dimensions import calendar_dimension, type1_dimension, type2_dimension
 from skyledger.operators.keys import ROW_POSITION, with_bounded_row_number, with_row_position, with_surrogate_key
-from skyledger.operators.lookups import frequent_ids, lookup_key
+from skyledger.operators.lookups import frequent_ids, is_large, lookup_key
 from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES
 
 WAREHOUSE_TABLES: tuple[str, ...] = (
@@ -107,7 +107,8 @@ def flight_fact_rows(
     """Flight bookings with natural ids swapped for surrogate keys, not yet numbered."""
     f = flights
     customers = frequent_ids(f, "customer_id")
-    f = lookup_key(f, current_customers(dim_customer_df), "customer_id", "customer_id", "customer_key", "customer_key", customers)
+    people = current_customers(dim_customer_df)
+    f = lookup_key(f, people, "customer_id", "customer_id", "customer_key", "customer_key", customers, is_large(people))
     f = lookup_key(f, dim_airline_df, "airline_id", "airline_id", "airline_key", "airline_key")
     f = lookup_key(f, dim_aircraft_df, "aircraft_id", "aircraft_id", "aircraft_key", "aircraft_key")
     f = lookup_key(f, dim_airport_df, "airport_src", "airport_id", "airport_key", "airport_src_key")
@@ -137,7 +138,8 @@ HOTEL_FACT_COLUMNS = (
 def hotel_fact_rows(stays: DataFrame, dim_customer_df: DataFrame, dim_hotel_df: DataFrame, dim_date_df: DataFrame):
     s = stays
     customers = frequent_ids(s, "customer_id")
-    s = lookup_key(s, current_customers(dim_customer_df), "customer_id", "customer_id", "customer_key", "customer_key", customers)
+    people = current_customers(dim_customer_df)
+    s = lookup_key(s, people, "customer_id", "customer_id", "customer_key", "customer_key", customers, is_large(people))
     s = lookup_key(s, dim_hotel_df, "hotel_id", "hotel_id", "hotel_key", "hotel_key", frequent_ids(stays, "hotel_id"))
     s = lookup_key(s, dim_date_df, "check_in_date", "full_date", "date_key", "check_in_date_key")
     s = lookup_key(s, dim_date_df, "check_out_date", "full_date", "date_key", "check_out_date_key")

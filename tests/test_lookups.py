@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from skyledger.operators import lookups
 from skyledger.operators.lookups import frequent_ids, lookup_key
 
 
@@ -40,5 +41,20 @@ def test_a_repeated_dimension_id_repeats_the_row_once_per_match(spark):
         assert Counter((r.n, r.key) for r in got) == Counter([(n, k) for n in (1, 2, 3) for k in (10, 11)] + [(4, None), (5, None)])
 
 
+def test_a_fact_is_not_sorted_to_look_up_a_large_dimension(spark, monkeypatch):
+    fact = spark.createDataFrame([(i % 5 if i % 3 else None, i) for i in range(60)], "customer long, n int")
+    dim = spark.createDataFrame([(i, i * 10) for i in range(4)], "customer_id long, customer_key long")
+    assert not lookups.is_large(dim)
+    monkeypatch.setattr(lookups, "HASHED_ROWS", 3)
+    assert lookups.is_large(dim)
+    for frequent in (None, frequent_ids(fact, "customer")):
+        got = lookup_key(fact, dim, "customer", "customer_id", "customer_key", "key", frequent, large=True)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert Counter(tuple(r) for r in got.collect()) == Counter(
+            (c, n, c * 10 if c is not None and c < 4 else None) for n in range(60) for c in [n % 5 if n % 3 else None]
+        )
+
+
 def test_no_rows_have_no_frequent_ids(spark):
     assert frequent_ids(spark.range(0), "id") is None
