@@ -133,7 +133,8 @@ def refresh_fact(
     segments = []
     if chosen is None or chosen:
         tables = [dims[d] for d in (*fact.dimensions, "dim_date")]
-        segments = write_buckets(fact.rows(with_row_position(rows), *tables), f"{root}/{name}", version, width, fact.order_by)
+        size = sum(d[0] for b, d in now.items() if chosen is None or int(b) in chosen)
+        segments = write_buckets(fact.rows(with_row_position(rows), *tables), f"{root}/{name}", version, width, fact.order_by, size)
     segments = replace_buckets(state["segments"] if state else [], segments, chosen)
     return {"width": width, "buckets": now, "dimensions": dimensions, "calendar": days, "segments": segments}
 

@@ -25,6 +25,7 @@ from skyledger.operators.keys import ROW_BITS, numbered_in_order
 from skyledger.sources.tables import note_written
 
 LAST_BUCKET = (1 << 63) - 1  # of rows without a value
+TASK_ROWS = 500_000  # sorted by one task in memory
 Segment = list  # [bucket, part, version, first place, rows], kept in the commit note
 
 
@@ -39,16 +40,18 @@ def bucket_of(column: str, width: int) -> Column:
     return F.coalesce(F.expr(f"{column} div {int(width)}L"), F.lit(LAST_BUCKET)).cast("long")
 
 
-def write_buckets(rows: DataFrame, root: str, version: str, width: int, order_by: Sequence[str]) -> list[Segment]:
+def write_buckets(rows: DataFrame, root: str, version: str, width: int, order_by: Sequence[str], size: int = 0) -> list[Segment]:
     """Store ``rows`` as the buckets they fall into; return their segments.
 
     ``order_by`` starts with the column that decides the bucket; the remaining
-    columns follow it, NULLs last.
+    columns follow it, NULLs last.  ``size`` is about the number of rows: the
+    more there are, the more tasks sort them, so that none spills.
     """
     spark = rows.sparkSession
     folder = f"{root}/version={version}"
     bucketed = rows.withColumn("bucket", bucket_of(order_by[0], width))
-    numbered_in_order(bucketed, ["bucket", *order_by]).write.partitionBy("bucket").parquet(folder)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_ROWS))
+    numbered_in_order(bucketed, ["bucket", *order_by], partitions).write.option("compression", "zstd").partitionBy("bucket").parquet(folder)
     stored = spark.read.schema("_row long, bucket long").parquet(folder)
     segments = stored.groupBy("bucket", F.shiftright("_row", ROW_BITS).alias("part")).agg(
         F.min(F.col("_row").bitwiseAND((1 << ROW_BITS) - 1)).alias("first"), F.count(F.lit(1)).alias("rows")

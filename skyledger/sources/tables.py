@@ -94,7 +94,7 @@ def publish(
         name, df = item
         note_written(f"{root}/{name}/{version}")
         counter = Observation(f"rows of {name} {version}")
-        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{name}/{version}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from skyledger.operators.keys import with_bounded_row_number, with_surrogate_key
+from skyledger.sources import buckets
 
 
 def reference_keys(df, key, order_by):
@@ -61,3 +62,12 @@ def test_keys_property(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b string")
     got = with_surrogate_key(df.repartition(parts), "k", ["b"], partitions=parts)
     assert as_rows(got) == as_rows(reference_keys(df, "k", ["b"]))
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_ROWS", 100)
+    table = spark.range(2_000).select(((F.col("id") * 7) % 2_000).alias("id"))
+    segments = buckets.write_buckets(table, scratch_dir + "/t", "v", 10_000, ["id"], size=2_000)
+    assert len(segments) > 10 and max(s[4] for s in segments) < 400
+    got = buckets.read_buckets(spark, scratch_dir + "/t", segments, table.schema, "key").collect()
+    assert sorted(tuple(r) for r in got) == [(i + 1, i) for i in range(2_000)]
