@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: A frequent id is cut into pieces of at most this part of a task's fair share of the rows.
 PARTS = 8
-#: A dimension of more rows is hashed in pieces, so that the fact is never sorted for the join.
+#: A dimension of more rows is hashed in pieces, so that the fact is never sorted for the join; others are broadcast.
 HASHED_ROWS = 1_000_000
 
 
@@ -46,6 +46,18 @@ def lookup_key(
     return dealt.join(repeated, matches, "left").drop(probe, "__piece", "__other")
 
 
+def lookup_growing_key(fact: DataFrame, source: DataFrame, dim: DataFrame, column: str, key: str) -> DataFrame:
+    """Add ``key`` from a dimension that grows with the business, by the id ``column`` that both tables have.
+
+    Up to ``HASHED_ROWS`` rows the dimension is broadcast and the fact stays
+    where it is.  Beyond that the fact is shuffled, its frequent ids dealt over
+    tasks; they are counted in ``source``, the table that the fact's rows come from.
+    """
+    if is_large(dim):
+        return lookup_key(fact, dim, column, column, key, key, frequent_ids(source, column), large=True)
+    return lookup_key(fact, F.broadcast(dim), column, column, key, key)
+
+
 def is_large(dim: DataFrame) -> bool:
     """Whether a dimension, which should be checkpointed as it is counted, has over ``HASHED_ROWS`` rows."""
     return dim.count() > HASHED_ROWS

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import rows
 from skyledger.operators.dimensions import calendar_dimension, type1_dimension, type2_dimension
 from skyledger.operators.keys import ROW_POSITION, with_bounded_row_number, with_row_position, with_surrogate_key
-from skyledger.operators.lookups import frequent_ids, is_large, lookup_key
+from skyledger.operators.lookups import lookup_growing_key, lookup_key
 from skyledger.sources.catalog import CUSTOMER_ATTRIBUTES
 
 WAREHOUSE_TABLES: tuple[str, ...] = (
@@ -105,15 +105,13 @@ def flight_fact_rows(
     dim_date_df: DataFrame,
 ) -> DataFrame:
     """Flight bookings with natural ids swapped for surrogate keys, not yet numbered."""
-    f = flights
-    customers = frequent_ids(f, "customer_id")
-    people = current_customers(dim_customer_df)
-    f = lookup_key(f, people, "customer_id", "customer_id", "customer_key", "customer_key", customers, is_large(people))
-    f = lookup_key(f, dim_airline_df, "airline_id", "airline_id", "airline_key", "airline_key")
+    f = lookup_key(flights, dim_airline_df, "airline_id", "airline_id", "airline_key", "airline_key")
     f = lookup_key(f, dim_aircraft_df, "aircraft_id", "aircraft_id", "aircraft_key", "aircraft_key")
     f = lookup_key(f, dim_airport_df, "airport_src", "airport_id", "airport_key", "airport_src_key")
     f = lookup_key(f, dim_airport_df, "airport_dst", "airport_id", "airport_key", "airport_dst_key")
     f = lookup_key(f, dim_date_df, "departure_date", "full_date", "date_key", "departure_date_key")
+    # Customers come last: their number grows, and rows that have to be shuffled for them are narrower by now.
+    f = lookup_growing_key(f, flights, current_customers(dim_customer_df), "customer_id", "customer_key")
     return f.select(*FLIGHT_FACT_COLUMNS, *(c for c in f.columns if c == ROW_POSITION))
 
 
@@ -136,13 +134,10 @@ HOTEL_FACT_COLUMNS = (
 
 
 def hotel_fact_rows(stays: DataFrame, dim_customer_df: DataFrame, dim_hotel_df: DataFrame, dim_date_df: DataFrame):
-    s = stays
-    customers = frequent_ids(s, "customer_id")
-    people = current_customers(dim_customer_df)
-    s = lookup_key(s, people, "customer_id", "customer_id", "customer_key", "customer_key", customers, is_large(people))
-    s = lookup_key(s, dim_hotel_df, "hotel_id", "hotel_id", "hotel_key", "hotel_key", frequent_ids(stays, "hotel_id"))
-    s = lookup_key(s, dim_date_df, "check_in_date", "full_date", "date_key", "check_in_date_key")
+    s = lookup_key(stays, dim_date_df, "check_in_date", "full_date", "date_key", "check_in_date_key")
     s = lookup_key(s, dim_date_df, "check_out_date", "full_date", "date_key", "check_out_date_key")
+    s = lookup_growing_key(s, stays, dim_hotel_df, "hotel_id", "hotel_key")
+    s = lookup_growing_key(s, stays, current_customers(dim_customer_df), "customer_id", "customer_key")
     s = s.withColumn("stay_duration_days", F.datediff("check_out_date", "check_in_date").cast("int"))
     return s.select(*HOTEL_FACT_COLUMNS, *(c for c in s.columns if c == ROW_POSITION))
 

@@ -1,11 +1,14 @@
 """Key lookups with frequent and missing ids."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from skyledger.operators import lookups
 from skyledger.operators.lookups import frequent_ids, lookup_key
+from skyledger.plans import warehouse
+from skyledger.sources.catalog import source_schema
 
 
 def test_frequent_and_missing_ids_are_spread_over_tasks(spark):
@@ -56,5 +59,43 @@ def test_a_fact_is_not_sorted_to_look_up_a_large_dimension(spark, monkeypatch):
         )
 
 
+def test_flights_are_shuffled_for_their_customers_only_after_the_small_lookups(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "HASHED_ROWS", 3)
+    day = dt.date(2024, 5, 1)
+    flights = spark.createDataFrame(
+        [(i, "A1", f"{i}C", i % 7 if i % 3 else None, 1, "320", 5, 6, "08:00:00", day, "1h 00m", "economy", i, None) for i in range(60)],
+        source_schema("flight_bookings"),
+    )
+    people = spark.range(5).selectExpr("id AS customer_id", "id * 10 AS customer_key", "true AS is_current")
+    airlines = spark.sql("SELECT * FROM VALUES (1L, 11L), (2L, 21L) AS t(airline_id, airline_key)")
+    aircraft = spark.sql("SELECT * FROM VALUES ('320', 12L), ('321', 22L) AS t(aircraft_id, aircraft_key)")
+    airports = spark.sql("SELECT * FROM VALUES (5L, 13L), (6L, 14L) AS t(airport_id, airport_key)")
+    dates = spark.sql("SELECT * FROM VALUES (DATE'2024-05-01', 20240501), (DATE'2024-05-02', 20240502) AS t(full_date, date_key)")
+    fact = warehouse.flight_fact_rows(flights, people, airlines, aircraft, airports, dates)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Exchange hashpartitioning(customer_id")[2].count("BroadcastHashJoin") >= 5
+    keys = ("customer_key", "airline_key", "aircraft_key", "airport_src_key", "airport_dst_key", "departure_date_key")
+    assert {r.trip_id: tuple(r[k] for k in keys) for r in fact.collect()} == {
+        i: (i % 7 * 10 if i % 3 and i % 7 < 5 else None, 11, 12, 13, 14, 20240501) for i in range(60)
+    }
+
+
+def test_stays_are_not_shuffled_for_dimensions_that_fit_into_memory(spark):
+    day = dt.date(2024, 5, 1)
+    stays = spark.createDataFrame([(i, i % 7 if i % 3 else None, i % 2, day, day, i, True, None) for i in range(60)], source_schema("hotel_bookings"))
+    people = spark.range(500).selectExpr("id AS customer_id", "id * 10 AS customer_key", "true AS is_current")
+    hotels = spark.range(500).selectExpr("id AS hotel_id", "id + 100 AS hotel_key")
+    dates = spark.sql("SELECT * FROM VALUES (DATE'2024-05-01', 20240501), (DATE'2024-05-02', 20240502) AS t(full_date, date_key)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+        fact = warehouse.hotel_fact_rows(stays, people, hotels, dates)
+        assert "Exchange hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+        rows = fact.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.trip_id: (r.customer_key, r.hotel_key) for r in rows} == {i: (i % 7 * 10 if i % 3 else None, i % 2 + 100) for i in range(60)}
+
+
 def test_no_rows_have_no_frequent_ids(spark):
     assert frequent_ids(spark.range(0), "id") is None
