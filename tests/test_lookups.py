@@ -80,6 +80,34 @@ def test_flights_are_shuffled_for_their_customers_only_after_the_small_lookups(s
     }
 
 
+def test_large_dimensions_with_neighbouring_ids_are_packed_and_rows_stay_in_place(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "HASHED_ROWS", 100)
+    # Every third id from below zero on; some have earlier versions, so keys have gaps.
+    ids = range(-900, 2_100, 3)
+    keys = {i: 5_000_000_000 + n + n // 7 for n, i in enumerate(ids)}
+    dim = spark.createDataFrame(list(keys.items()), "customer_id long, customer_key long").checkpoint()
+    asked = [*range(-1_000, 2_200), None, None, 7_000_000_000]
+    fact = spark.createDataFrame([(i, n) for n, i in enumerate(asked)], "customer_id long, n int")
+    got = lookups.lookup_growing_key(fact, fact, dim, "customer_id", "customer_key")
+    assert got.columns == ["customer_id", "n", "customer_key"]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" not in plan and "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 1
+    assert sorted((r.n, r.customer_key) for r in got.collect()) == [(n, keys.get(i)) for n, i in enumerate(asked)]
+
+
+def test_dimensions_that_cannot_be_packed_are_still_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "HASHED_ROWS", 10)
+    near = [(i, i) for i in range(100)]
+    repeated, scattered, far_keys, many = near + [(5, 500)], [(i * 10_000, i) for i in range(100)], [(i, i * 1_000) for i in range(100)], range(400)
+    for rows in (repeated, scattered, far_keys, [(i, i) for i in many]):
+        dim = spark.createDataFrame(rows, "customer_id long, customer_key long").checkpoint()
+        assert lookups.packed_keys(dim, "customer_id", "customer_key") is None
+        fact = spark.createDataFrame([(i,) for i in (5, 10_000, 99, None)], "customer_id long")
+        got = lookups.lookup_growing_key(fact, fact, dim, "customer_id", "customer_key").collect()
+        wanted = [(i, k) for i in (5, 10_000, 99, None) for k in ([k for d, k in rows if d == i] or [None])]
+        assert Counter(tuple(r) for r in got) == Counter(wanted)
+
+
 def test_stays_are_not_shuffled_for_dimensions_that_fit_into_memory(spark):
     day = dt.date(2024, 5, 1)
     stays = spark.createDataFrame([(i, i % 7 if i % 3 else None, i % 2, day, day, i, True, None) for i in range(60)], source_schema("hotel_bookings"))
