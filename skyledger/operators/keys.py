@@ -5,9 +5,9 @@ every row into a single task, which does not survive a large table.
 ``monotonically_increasing_id`` is parallel but leaves gaps.  The operator
 here gives exactly 1..n in sort order while every step stays distributed:
 
-1. Range-partition and sort by all columns, then by the row's position in the
-   input.  The position makes every sort key unique, so any hot key or group of
-   equal rows can be split across tasks.
+1. Range-partition and sort by all columns, then by a remainder of the row's
+   position in the input, so any hot key or group of equal rows can be split
+   across tasks.
 2. Number rows inside each partition with ``monotonically_increasing_id``
    (partition index in the high bits, position in the low bits).
 3. Write the numbered rows to the shared folder, so the numbering is fixed even
@@ -25,13 +25,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.workspace import shared_dir
 
 ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 ROW_POSITION = "_position"
+COPIES_APART = 1 << 10  # equal rows are told apart by this many remainders of their position, which are shorter to shuffle
 
 
 def _sort_columns(df: DataFrame, order_by: Sequence[str]) -> list[str]:
@@ -43,10 +44,13 @@ def with_row_position(source: DataFrame) -> DataFrame:
     return source.withColumn(ROW_POSITION, F.monotonically_increasing_id())
 
 
-def numbered_in_order(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+def numbered_in_order(
+    df: DataFrame, order_by: Sequence[str], partitions: int | None = None, groups: dict[str, Column] | None = None
+) -> DataFrame:
     """Sort across range partitions and add ``_row``: partition index and position, as described above.
 
     Every sort column is ascending with NULLs last; ``order_by`` comes first, then the other columns.
+    ``groups`` adds columns that never fall while the first sort column rises; they are worked out after the shuffle.
     """
     if ROW_POSITION not in df.columns:
         df = with_row_position(df)
@@ -54,7 +58,9 @@ def numbered_in_order(df: DataFrame, order_by: Sequence[str], partitions: int |
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = [c for c in df.columns if c not in order_by and c != ROW_POSITION]
     ordering = [F.col(c).asc_nulls_last() for c in (*order_by, *rest)] + [F.col(ROW_POSITION).asc()]
-    ranged = df.repartitionByRange(max(1, partitions), *ordering).sortWithinPartitions(*ordering)
+    groups = groups or {}
+    apart = df.withColumn(ROW_POSITION, F.pmod(ROW_POSITION, F.lit(COPIES_APART)))
+    ranged = apart.repartitionByRange(max(1, partitions), *ordering).withColumns(groups).sortWithinPartitions(*groups, *ordering)
     return ranged.withColumn("_row", F.monotonically_increasing_id()).drop(ROW_POSITION)
 
 

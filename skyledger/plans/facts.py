@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.codes import Values, few_texts
 from skyledger.operators.keys import with_row_position
 from skyledger.plans import warehouse
 from skyledger.sources.buckets import bucket_of, bucket_width, read_buckets, replace_buckets, write_buckets
@@ -37,6 +38,8 @@ class Fact:
     dates: tuple[str, ...]
     rows: Callable[..., DataFrame]
     ddl: str
+    keys: dict[str, str]  # key column -> its dimension
+    texts: tuple[str, ...] = ()  # columns with few values
 
 
 @dataclass(frozen=True)
@@ -55,12 +58,16 @@ FACTS = {
         "trip_id BIGINT, flight_number STRING, seat_number STRING, customer_key BIGINT, airline_key BIGINT, "
         "aircraft_key BIGINT, airport_src_key BIGINT, airport_dst_key BIGINT, departure_date_key INT, "
         "departure_time STRING, flight_duration STRING, travel_class STRING, price INT",
+        {"customer_key": "dim_customer", "airline_key": "dim_airline", "aircraft_key": "dim_aircraft", "airport_src_key": "dim_airport",
+         "airport_dst_key": "dim_airport", "departure_date_key": "dim_date"},
+        ("departure_time", "flight_duration", "travel_class"),
     ),
     "fct_hotel_bookings": Fact(
         "hotel_bookings", "hotel_booking_key", ("trip_id",), ("dim_customer", "dim_hotel"), ("check_in_date", "check_out_date"),
         warehouse.hotel_fact_rows,
         "trip_id BIGINT, customer_key BIGINT, hotel_key BIGINT, check_in_date_key INT, check_out_date_key INT, "
         "price INT, breakfast_included BOOLEAN, stay_duration_days INT",
+        {"customer_key": "dim_customer", "hotel_key": "dim_hotel", "check_in_date_key": "dim_date", "check_out_date_key": "dim_date"},
     ),
 }
 
@@ -93,6 +100,14 @@ def bucket_digests(bookings: DataFrame, fact: Fact, width: int, bounds: Bounds)
     return {str(r["bucket"]): [r["n"], r["low"], r["high"], r["outside"]] for r in found.collect()}
 
 
+def known_values(fact: Fact, rows: DataFrame, digests: dict[str, list[int]], bounds: Bounds) -> Values:
+    """The values that the fact's keys can have, by the rows of their dimensions, and those of its short texts."""
+    first, last = (int(f"{b:%Y%m%d}") if b else 0 for b in bounds)
+    days = range(first, last + 1) if all(bounds) else range(0)
+    keys = {column: days if d == "dim_date" else range(1, digests[d][0] + 1) for column, d in fact.keys.items()}
+    return {**keys, **few_texts(rows, fact.texts)}
+
+
 def refresh_fact(
     spark: SparkSession,
     root: str,
@@ -134,7 +149,8 @@ def refresh_fact(
     if chosen is None or chosen:
         tables = [dims[d] for d in (*fact.dimensions, "dim_date")]
         size = sum(d[0] for b, d in now.items() if chosen is None or int(b) in chosen)
-        segments = write_buckets(fact.rows(with_row_position(rows), *tables), f"{root}/{name}", version, width, fact.order_by, size)
+        values = known_values(fact, rows, digests, bounds)
+        segments = write_buckets(fact.rows(with_row_position(rows), *tables), f"{root}/{name}", version, width, fact.order_by, size, values)
     segments = replace_buckets(state["segments"] if state else [], segments, chosen)
     return {"width": width, "buckets": now, "dimensions": dimensions, "calendar": days, "segments": segments}
 

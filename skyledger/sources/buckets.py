@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from skyledger.operators.codes import Values, pack
 from skyledger.operators.keys import ROW_BITS, numbered_in_order
 from skyledger.sources.tables import note_written
 
@@ -40,18 +41,22 @@ def bucket_of(column: str, width: int) -> Column:
     return F.coalesce(F.expr(f"{column} div {int(width)}L"), F.lit(LAST_BUCKET)).cast("long")
 
 
-def write_buckets(rows: DataFrame, root: str, version: str, width: int, order_by: Sequence[str], size: int = 0) -> list[Segment]:
+def write_buckets(
+    rows: DataFrame, root: str, version: str, width: int, order_by: Sequence[str], size: int = 0, values: Values | None = None
+) -> list[Segment]:
     """Store ``rows`` as the buckets they fall into; return their segments.
 
     ``order_by`` starts with the column that decides the bucket; the remaining
     columns follow it, NULLs last.  ``size`` is about the number of rows: the
-    more there are, the more tasks sort them, so that none spills.
+    more there are, the more tasks sort them, so that none spills.  ``values``
+    has what is known of columns with few values, which are shuffled packed.
     """
     spark = rows.sparkSession
     folder = f"{root}/version={version}"
-    bucketed = rows.withColumn("bucket", bucket_of(order_by[0], width))
+    narrow, restore = pack(rows, values or {})
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_ROWS))
-    numbered_in_order(bucketed, ["bucket", *order_by], partitions).write.option("compression", "zstd").partitionBy("bucket").parquet(folder)
+    numbered = numbered_in_order(narrow, order_by, partitions, {"bucket": bucket_of(order_by[0], width)})
+    restore(numbered).write.option("compression", "zstd").partitionBy("bucket").parquet(folder)
     stored = spark.read.schema("_row long, bucket long").parquet(folder)
     segments = stored.groupBy("bucket", F.shiftright("_row", ROW_BITS).alias("part")).agg(
         F.min(F.col("_row").bitwiseAND((1 << ROW_BITS) - 1)).alias("first"), F.count(F.lit(1)).alias("rows")
